@@ -14,13 +14,13 @@ from shelfcast.sources.staging import freeze
 ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def stack(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+def stack(frames: Mapping[str | int, DataFrame], column: str) -> DataFrame:
     """The union of named frames, with each row's frame named in a new first column."""
     named = (frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
     return reduce(DataFrame.unionByName, named)
 
 
-def rows_of(column: str, cases: Mapping[object, Iterable[Column]]) -> Column:
+def rows_of(column: str, cases: Mapping[str, Iterable[Column]]) -> Column:
     """A generator that turns one row into a row per case: the case's key in ``column``, then its values."""
     return F.inline(F.array(*(F.struct(F.lit(key).alias(column), *values) for key, values in cases.items())))
 

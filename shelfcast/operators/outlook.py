@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators.features import HISTORY_ROWS, features_from_history, newest_rows, recent_history
-from shelfcast.operators.frames import rows_of
+from shelfcast.operators.frames import stack
 from shelfcast.operators.panel import identified
 from shelfcast.schema import HORIZON, SERIES, SERIES_DAY
+from shelfcast.sources.staging import stage
 
 
 def next_week(features: DataFrame, model: TreeModel) -> DataFrame:
@@ -38,15 +39,16 @@ def recursive_weeks(panel: DataFrame, model: TreeModel, n_weeks: int = 4) -> Dat
     )
     weeks = {}
     for week in range(1, n_weeks + 1):
-        origin, yhat = f"origin_{week}", f"yhat_{week}"
         features = state.withColumns(features_from_history(F.col("recent_units")))
-        predicted = features.withColumns({origin: F.col("ds"), yhat: F.greatest(model.predict(), F.lit(0.0))})
-        state = predicted.withColumns(
-            {
-                "recent_units": F.concat(F.array_repeat(F.col(yhat) / HORIZON, HORIZON), "recent_units"),
-                "ds": F.date_add("ds", HORIZON),
-                "promo_touches": F.lit(0),
-            }
+        yhat = F.greatest(model.predict(), F.lit(0.0)).alias("yhat")
+        # Staged, or every task would keep a Python worker running for each week.
+        predicted = stage(features.select(*state.columns, yhat), f"week-{week}")
+        weeks[week] = predicted.select(*SERIES, F.col("ds").alias("origin_ds"), "yhat")
+        state = predicted.select(
+            *SERIES,
+            F.concat(F.array_repeat(F.col("yhat") / HORIZON, HORIZON), "recent_units").alias("recent_units"),
+            F.date_add("ds", HORIZON).alias("ds"),
+            "avg_price",
+            F.lit(0).alias("promo_touches"),
         )
-        weeks[week] = [F.col(origin).alias("origin_ds"), F.col(yhat).alias("yhat")]
-    return state.select(*SERIES, rows_of("week_no", weeks))
+    return stack(weeks, "week_no").select(*SERIES, "week_no", "origin_ds", "yhat")

@@ -28,9 +28,14 @@ def in_lookback(sales: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> Dat
     return sales.where((sold >= as_of - timedelta(days)) & (sold < as_of + timedelta(1)))
 
 
+def has_ids() -> Column:
+    """Whether a row names both a store and a product."""
+    return F.col("store_id").isNotNull() & F.col("sku_id").isNotNull()
+
+
 def identified(frame: DataFrame) -> DataFrame:
     """The rows that name both a store and a product."""
-    return frame.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
+    return frame.where(has_ids())
 
 
 def daily_totals(sales: DataFrame) -> DataFrame:

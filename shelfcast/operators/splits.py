@@ -37,12 +37,17 @@ def split_by_date(frame: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Split:
     return Split(frame, frame.agg(F.date_sub(F.max("ds"), holdout_days)).first()[0])
 
 
-def holdout_only(frame: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Just the holdout of a daily frame, which is computed once and never stored whole.
+def with_series_tail(frame: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Adds ``in_tail``: whether a row is in the last ``holdout_days`` of its own series.
 
-    A row in the last days of the frame is also in the last days of its own series. Those few rows are picked
-    while the series is at hand and staged, and the common cutoff is then found among them.
+    Only those few rows can be in the holdout, and the latest day is among them. They can be set aside while a
+    series is at hand, which saves computing the whole frame once for the cutoff and again for its rows.
     """
-    series_cutoff = F.date_sub(F.max("ds").over(windows.whole_series()), holdout_days)
-    tails = frame.withColumn("series_cutoff", series_cutoff).where(F.col("ds") > F.col("series_cutoff"))
-    return split_by_date(stage(tails.drop("series_cutoff"), "holdout"), holdout_days).holdout
+    last_day = F.max("ds").over(windows.whole_series())
+    return frame.withColumn("in_tail", F.col("ds") > F.date_sub(last_day, holdout_days))
+
+
+def holdout_only(frame: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Just the holdout of a daily frame, which is computed once and never stored whole."""
+    tails = with_series_tail(frame, holdout_days).where("in_tail").drop("in_tail")
+    return split_by_date(stage(tails, "tails"), holdout_days).holdout

@@ -12,10 +12,11 @@ from shelfcast.operators.features import WAREHOUSE, Convention, feature_table
 from shelfcast.operators.frames import with_row_numbers
 from shelfcast.operators.labels import Label, forward_label, labelled
 from shelfcast.operators.panel import daily_panel
-from shelfcast.operators.splits import Split, split_by_date
+from shelfcast.operators.splits import Split, split_by_date, with_series_tail
 from shelfcast.schema import HOLDOUT_DAYS, HORIZON, LOADED_SALES, LOOKBACK_DAYS, SALES, SERIES
 from shelfcast.sources import files
 from shelfcast.sources.sinks import replace_parquet, replace_table
+from shelfcast.sources.staging import stage
 from shelfcast.sources.tables import read_table
 
 
@@ -75,16 +76,21 @@ def build_frames(
 ) -> Split:
     """Label the features and replace the frames in ``folder/split=train`` and ``folder/split=holdout``.
 
-    The cutoff takes a pass over just the keys and units. Both frames then come out of a single wide pass.
+    The features are read once. Each series' tail first goes to the holdout; when the cutoff is known, the tails
+    of series that ended early are moved over.
     """
-    spark = features.sparkSession
-    split = split_by_date(labelled(features, label, horizon), holdout_days)
-    split.marked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(folder)
-    parts = [f"{folder}/split=train", f"{folder}/split=holdout"]
-    for part in parts:
-        if not files.exists(spark, part):
-            split.rows.limit(0).write.parquet(part)
-    return Split(spark.read.schema(split.rows.schema).parquet(*parts), split.cutoff)
+    rows = labelled(features, label, horizon)
+    train, holdout = f"{folder}/split=train", f"{folder}/split=holdout"
+    part = F.when(F.col("in_tail"), "holdout").otherwise("train")
+    writer = with_series_tail(rows, holdout_days).select(*rows.columns, part.alias("split")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy("split").parquet(folder)
+
+    written = features.sparkSession.read.schema(f"{rows.schema.toDDL()}, split string")
+    tails = stage(written.parquet(folder).where(F.col("split") == "holdout").drop("split"), "tails")
+    split = split_by_date(tails, holdout_days)
+    split.train.write.mode("append").parquet(train)
+    split.holdout.write.mode("overwrite").parquet(holdout)
+    return Split(written.parquet(folder).drop("split"), split.cutoff)
 
 
 def export_sorted_panel(panel: DataFrame, folder: str) -> DataFrame:

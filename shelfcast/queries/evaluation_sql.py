@@ -134,10 +134,10 @@ SELECT measure, count(gap) AS n_pairs, count(*) FILTER (abs(gap) > 1e-9) AS n_di
 FROM measures LEFT JOIN gaps USING (measure) GROUP BY measure"""
 
 LABEL_LEAKAGE_AUDIT = f"""
-WITH pairs AS (
+WITH placeholder AS MATERIALIZED ({PLACEHOLDER_FRAMES}), forward AS MATERIALIZED ({FORWARD_FRAMES}),
+pairs AS (
     SELECT unnest({FEATURE_NAMES}) AS feature, unnest({FEATURE_VECTOR}) AS x, y_units_h7 AS past, ahead
-    FROM ({PLACEHOLDER_FRAMES})
-    JOIN (SELECT store_id, sku_id, ds, y_units_h7 AS ahead FROM ({FORWARD_FRAMES})) USING (store_id, sku_id, ds))
+    FROM placeholder JOIN (SELECT store_id, sku_id, ds, y_units_h7 AS ahead FROM forward) USING (store_id, sku_id, ds))
 SELECT feature, count(x) AS n_rows, nullif(corr(x, past), {NAN}) AS corr_placeholder,
        nullif(corr(x, ahead), {NAN}) AS corr_forward
 FROM (SELECT unnest({FEATURE_NAMES}) AS feature) LEFT JOIN pairs USING (feature) GROUP BY feature"""

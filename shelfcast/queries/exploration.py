@@ -9,7 +9,7 @@ from shelfcast.operators import patterns, profiling, stockouts
 from shelfcast.operators.demand_index import demand_index
 from shelfcast.operators.frames import stack
 from shelfcast.operators.labels import placeholder_label
-from shelfcast.operators.panel import in_lookback
+from shelfcast.operators.panel import has_ids, in_lookback
 from shelfcast.operators.splits import split_by_date
 from shelfcast.queries.snapshot import AS_OF, Snapshot
 from shelfcast.schema import LABEL, MODEL_FEATURES, SERIES, SERIES_DAY
@@ -32,11 +32,13 @@ def total_units_by_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def panel_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Rows, series and days at each stage from raw sales to train and holdout, to show where data is lost."""
     data = Snapshot(spark, data_dir, as_of)
-    split = split_by_date(stage(data.labelled(placeholder_label).select(*SERIES_DAY), "labelled-days"))
+    is_labelled = has_ids() & placeholder_label().isNotNull()
+    features = stage(data.features().select(*SERIES_DAY, is_labelled.alias("is_labelled")), "feature-days")
+    split = split_by_date(features.where("is_labelled"))
     stages = {
         "raw": data.sales().select(*SERIES, F.to_date("sale_date").alias("ds")),
         "daily": data.panel(),
-        "features": data.features(),
+        "features": features,
         "train": split.train,
         "holdout": split.holdout,
     }

@@ -9,12 +9,13 @@ from shelfcast.functions.calendar import wall_clock
 from shelfcast.operators import panel, stockouts
 from shelfcast.operators.features import OFFLINE
 from shelfcast.operators.frames import stack
-from shelfcast.operators.labels import forward_label, labelled, partial_forward_label, placeholder_label
+from shelfcast.operators.labels import forward_label, partial_forward_label, placeholder_label
 from shelfcast.operators.validation import validation_report
 from shelfcast.plans import feature_jobs
 from shelfcast.plans.incremental import StoredFeatures, StoredPanel
 from shelfcast.queries.snapshot import AS_OF, Snapshot
 from shelfcast.schema import HOLDOUT_DAYS, HORIZON, LABEL, SERIES_DAY
+from shelfcast.sources.staging import stage
 from shelfcast.sources.tables import read_daily_frame
 
 # By this time of the next morning, a day's sales have as a rule been loaded.
@@ -112,11 +113,12 @@ def training_frames_forward(
 
 def frame_validation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether the trainer would take the bare features, those with partial labels, and the training frames."""
-    features = Snapshot(spark, data_dir, as_of).features()
+    labels = {"forward": partial_forward_label(), "placeholder": placeholder_label()}
+    rows = stage(Snapshot(spark, data_dir, as_of).features().withColumns(labels), "labelled")
     frames = {
-        "unlabelled": features,
-        "forward": features.withColumn(LABEL, partial_forward_label()),
-        "training": labelled(features, placeholder_label),
+        "unlabelled": rows.drop(*labels),
+        "forward": rows.withColumnRenamed("forward", LABEL),
+        "training": panel.identified(rows).withColumnRenamed("placeholder", LABEL).where(F.col(LABEL).isNotNull()),
     }
     return stack({name: validation_report(frame) for name, frame in frames.items()}, "frame")
 

@@ -44,8 +44,9 @@ def _frames(offsets: range, first_row: int) -> str:
     label = " + ".join(f"lead(units, {offset}) OVER w" for offset in offsets)
     return f"""
     SELECT *, if(ds <= max(ds) OVER () - 28, 'train', 'holdout') AS split
-    FROM (SELECT *, {label} AS y_units_h7 FROM ({FEATURES}) WHERE {IDENTIFIED} WINDOW w AS ({BY_DAY})
-          QUALIFY y_units_h7 IS NOT NULL AND row_number() OVER w >= {first_row})"""
+    FROM (SELECT *, if(row_number() OVER w >= {first_row}, {label}, NULL) AS y_units_h7
+          FROM ({FEATURES}) WHERE {IDENTIFIED} WINDOW w AS ({BY_DAY}))
+    WHERE y_units_h7 IS NOT NULL"""
 
 
 PLACEHOLDER_FRAMES = _frames(range(-5, 2), first_row=7)

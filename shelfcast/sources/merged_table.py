@@ -42,7 +42,7 @@ class MergedTable:
         """The stored rows, or those of some partitions; none before the first merge."""
         if self._is_new():
             return self._empty()
-        rows = self.spark.read.schema(ddl({**self.schema, PART: "int"})).parquet(f"{self.root}/data")
+        rows = self._scan("data")
         return (rows if partitions is None else rows.where(F.col(PART).isin(partitions))).drop(PART)
 
     def merge(self, change_id: str, changes: DataFrame, combine: Combine) -> list[int] | None:
@@ -52,7 +52,7 @@ class MergedTable:
         """
         self.recover()
         if self._is_new():
-            self._write(combine(self._empty(), changes), overwrite="static")
+            self._replace("data", combine(self._empty(), changes))
             self._write_note(f"applied/{change_id}", None)
         elif not self._has_note(f"applied/{change_id}"):
             self._stage(change_id, changes, combine)
@@ -64,30 +64,32 @@ class MergedTable:
         pending = self._read_note("staged/_change") if self._has_note("staged/_change") else None
         if pending is None or self._has_note(f"applied/{pending['change_id']}"):
             return
-        staged = self.spark.read.schema(ddl(self.schema)).parquet(f"{self.root}/staged")
-        self._write(staged, overwrite="dynamic")
-        # A dynamic overwrite passes over a partition that has lost its last row.
-        for emptied in set(pending["partitions"]) - set(self._partitions_of(staged)):
-            self._empty().write.mode("overwrite").parquet(f"{self.root}/data/{PART}={emptied}")
+        self._write("data", self._scan("staged"), overwrite="dynamic")
+        for part in pending["partitions"]:
+            # A dynamic overwrite passes over a partition that has lost its last row.
+            if not files.exists(self.spark, f"{self.root}/staged/{PART}={part}"):
+                self._empty().write.mode("overwrite").parquet(f"{self.root}/data/{PART}={part}")
         self._write_note(f"applied/{pending['change_id']}", pending["partitions"])
 
     def _stage(self, change_id: str, changes: DataFrame, combine: Combine) -> None:
         changes.persist()
         try:
-            touched = self._partitions_of(changes)
-            combine(self.read(touched), changes).write.mode("overwrite").parquet(f"{self.root}/staged")
+            touched = sorted(changes.agg(F.collect_set(self.partition)).first()[0])
+            self._replace("staged", combine(self.read(touched), changes))
         finally:
             changes.unpersist()
         self._write_note("staged/_change", {"change_id": change_id, "partitions": touched})
 
-    def _write(self, rows: DataFrame, overwrite: str) -> None:
+    def _replace(self, folder: str, rows: DataFrame) -> None:
         # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
-        clustered = rows.select(*self.schema, self.partition.alias(PART)).hint("rebalance", PART)
-        writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(PART).parquet(f"{self.root}/data")
+        self._write(folder, rows.select(*self.schema, self.partition.alias(PART)).hint("rebalance", PART), "static")
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return sorted(rows.agg(F.collect_set(self.partition)).first()[0])
+    def _write(self, folder: str, rows: DataFrame, overwrite: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        writer.partitionBy(PART).parquet(f"{self.root}/{folder}")
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl({**self.schema, PART: "int"})).parquet(f"{self.root}/{folder}")
 
     def _empty(self) -> DataFrame:
         return summary_frame(self.spark, [], self.schema)
