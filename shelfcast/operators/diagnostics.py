@@ -75,7 +75,8 @@ def error_quantiles(scores: DataFrame, percentiles: tuple[int, ...] = (50, 90, 9
 
 def absent_feature_impact(holdout: DataFrame, model: TreeModel) -> DataFrame:
     """The errors when each feature in turn, or ``none``, is scored as a request without it would be."""
-    variants = {"none": model.predict()} | {name: model.predict(**{name: F.lit(ABSENT_VALUE)}) for name in MODEL_FEATURES}
+    variants = {name: model.predict(**{name: F.lit(ABSENT_VALUE)}) for name in MODEL_FEATURES}
+    variants["none"] = model.predict()
     predictions = holdout.select(LABEL, *(yhat.alias(name) for name, yhat in variants.items()))
     measured = {
         name: [

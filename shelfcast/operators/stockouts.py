@@ -17,7 +17,7 @@ def with_stockouts(panel: DataFrame, min_days: int = MIN_RUN_DAYS, min_prior_mea
     """The identified panel rows with ``in_stockout`` and, on those days, the run's ``start_ds`` and ``prior_mean``.
 
     A run is a stretch of consecutive calendar days with exactly zero units; a missing or unknown day ends it.
-    It is judged on its first day and the verdict is carried forward, so runs are never joined back to their days.
+    It is assessed on its first day and the result is carried forward, so runs are never joined back to their days.
     """
     order, day, is_zero = windows.by_day(), F.col("ds"), F.col("units").eqNullSafe(0)
 
@@ -28,13 +28,13 @@ def with_stockouts(panel: DataFrame, min_days: int = MIN_RUN_DAYS, min_prior_mea
     for offset in range(1, min_days):
         long_enough &= zero_at(offset)
     prior_mean = windows.over_days("avg(units)", -PRIOR_DAYS, -1)
-    verdict = F.struct(day.alias("start_ds"), prior_mean.alias("prior_mean"), long_enough.alias("long_enough"))
+    assessment = F.struct(day.alias("start_ds"), prior_mean.alias("prior_mean"), long_enough.alias("long_enough"))
 
     run = F.col("run")
     in_stockout = (is_zero & run.long_enough & (run.prior_mean >= min_prior_mean)).eqNullSafe(True)
     return (
         identified(panel)
-        .withColumn("run", F.when(is_zero & ~zero_at(-1), verdict))
+        .withColumn("run", F.when(is_zero & ~zero_at(-1), assessment))
         .withColumn("run", F.last(run, ignorenulls=True).over(windows.rows(Window.unboundedPreceding, 0)))
         .select(
             *panel.columns,

@@ -104,4 +104,5 @@ def export_sorted_panel(panel: DataFrame, folder: str) -> DataFrame:
         .withColumn("series_row_no", F.row_number().over(windows.by_day()))
         .sortWithinPartitions(*series_order, "ds")
     )
-    return replace_parquet(with_row_numbers(ordered, "row_no").select(*panel.columns, "row_no", "series_row_no"), folder)
+    numbered = with_row_numbers(ordered, "row_no")
+    return replace_parquet(numbered.select(*panel.columns, "row_no", "series_row_no"), folder)

@@ -62,7 +62,8 @@ SELECT *, wmape <= 0.35 AS passed FROM (
 
 def _benchmark(kind: str, frames: str) -> str:
     return f"""
-    WITH frames AS ({frames}), predictors(predictor) AS (VALUES ('lag_7'), ('ma_7'), ('ma_28'), ('train_mean'), ('boosted')),
+    WITH frames AS ({frames}),
+    predictors(predictor) AS (VALUES ('lag_7'), ('ma_7'), ('ma_28'), ('train_mean'), ('boosted')),
     forecasts AS (
         SELECT predictor, y_units_h7,
                coalesce(CASE predictor WHEN 'lag_7' THEN 7 * units_lag_7 WHEN 'ma_7' THEN 7 * units_ma_7
@@ -77,7 +78,8 @@ NAIVE_BENCHMARK = f"""
 ({_benchmark("placeholder", PLACEHOLDER_FRAMES)}) UNION ALL ({_benchmark("forward", FORWARD_FRAMES)})"""
 
 SAVED_MODEL_LOSS_CURVE = f"""
-WITH inputs AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id, {FEATURE_VECTOR} AS vector FROM ({FORWARD_FRAMES})),
+WITH inputs AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_id, {FEATURE_VECTOR} AS vector FROM ({FORWARD_FRAMES})),
 errors AS (
     SELECT tree, split, base_score + sum(leaf) OVER (PARTITION BY row_id ORDER BY tree) - y_units_h7 AS error
     FROM inputs JOIN ({leaves(LATEST_MODEL)}) USING (row_id))

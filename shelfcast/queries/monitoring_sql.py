@@ -15,7 +15,8 @@ from shelfcast.queries.snapshot_sql import (
 
 _RUN_ORIGINS = f"""
     FROM (SELECT store_id, sku_id, issued_at, min(ds) - 1 AS ds, max(ds) AS last_ds, count(*) AS n_days,
-                 sum(yhat) AS baseline_yhat, issued_at = max(issued_at) OVER (PARTITION BY store_id, sku_id) AS is_newest
+                 sum(yhat) AS baseline_yhat,
+                 issued_at = max(issued_at) OVER (PARTITION BY store_id, sku_id) AS is_newest
           FROM (SELECT DISTINCT * FROM past_forecasts) GROUP BY store_id, sku_id, issued_at)
     JOIN ({FEATURES}) USING (store_id, sku_id, ds) WHERE n_days = 7 AND last_ds = ds + 7"""
 

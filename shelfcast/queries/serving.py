@@ -54,7 +54,8 @@ def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The status of every request in both logs. The refused ones go, with their bodies, to a quarantine folder."""
     data = Snapshot(spark, data_dir, output_dir=output_dir)
-    outcomes = replace_parquet(requests.outcomes(requests.decode(data.requests(SINGLE, BATCH))), data.output("outcomes"))
+    decoded = requests.decode(data.requests(SINGLE, BATCH))
+    outcomes = replace_parquet(requests.outcomes(decoded), data.output("outcomes"))
     replace_parquet(requests.refused(outcomes), data.output("quarantine"))
     return outcomes.select("route", "request_id", "status", "n_items")
 

@@ -58,7 +58,8 @@ maps AS MATERIALIZED (
            list_reverse(json_keys(holder, 'features')) AS names,
            list_transform(list_reverse(json_extract_string(holder, '$.features.*')),
                           lambda v: if(regexp_full_match(v, '{_JSON_NUMBER}'), try_cast(v AS DOUBLE), NULL)) AS numbers
-    FROM (SELECT route, request_id, unnest(holders) AS holder, unnest(range(len(holders)))::INT AS item_no FROM requests)),
+    FROM (SELECT route, request_id, unnest(holders) AS holder, unnest(range(len(holders)))::INT AS item_no
+          FROM requests)),
 faults AS (
     SELECT DISTINCT route, request_id, true AS has_fault FROM maps
     WHERE is_map IS NOT true

@@ -35,5 +35,5 @@ def tiny(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def small(data_root) -> str:
-    """Tables with enough series to judge a model's accuracy."""
+    """Tables with enough series to measure a model's accuracy."""
     return str(data_root / "sf0.01")

@@ -1,6 +1,6 @@
 """Builders of small inputs, and comparisons of results, that the test modules share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -61,6 +61,19 @@ def column(result: DataFrame, name: str, order: str = "ds") -> list:
     return [row[name] for row in result.orderBy(order).collect()]
 
 
+def stop_once(monkeypatch, owner: type, method: str, when: Callable[..., bool]) -> None:
+    """Make the first call of a method whose arguments satisfy ``when`` fail, as if the job had been stopped."""
+    original = getattr(owner, method)
+
+    def stopping(*args):
+        if not when(*args):
+            return original(*args)
+        monkeypatch.setattr(owner, method, original)
+        raise InterruptedError(method)
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with each Parquet file in the folder as a view."""
     with duckdb.connect() as connection:
