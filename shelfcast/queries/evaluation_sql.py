@@ -104,14 +104,17 @@ FROM (SELECT store_id, sku_id, sum(abs(yhat - y_units_h7)) AS abs_error, sum(abs
       FROM ({scored(_FORWARD_HOLDOUT)}) GROUP BY ALL)
 QUALIFY error_rank <= 5"""
 
-_WITH_ABSENT = f"SELECT *, unnest({FEATURE_NAMES} || ['none']) AS absent_feature FROM ({_FORWARD_HOLDOUT})"
+_ABSENT_FEATURE = f"unnest({FEATURE_NAMES} || ['none']) AS absent_feature"
+_WITH_ABSENT = f"SELECT *, {_ABSENT_FEATURE} FROM ({_FORWARD_HOLDOUT})"
 _ZEROED = f"list_transform({FEATURE_VECTOR}, lambda x, slot: if({FEATURE_NAMES}[slot] = absent_feature, 0, x))"
 
 ABSENT_FEATURE_IMPACT = f"""
-SELECT absent_feature, count(*) FILTER (abs(yhat - plain) > 1e-9) AS changed_rows, {shares()}
-FROM (SELECT *, max(yhat) FILTER (absent_feature = 'none') OVER (PARTITION BY store_id, sku_id, ds) AS plain
-      FROM ({scored(_WITH_ABSENT, vector=_ZEROED)}))
-GROUP BY ALL"""
+WITH scores AS (
+    SELECT *, max(yhat) FILTER (absent_feature = 'none') OVER (PARTITION BY store_id, sku_id, ds) AS plain
+    FROM ({scored(_WITH_ABSENT, vector=_ZEROED)}))
+SELECT * REPLACE (coalesce(wmape, {NAN}) AS wmape, coalesce(bias, {NAN}) AS bias) FROM (
+    SELECT absent_feature, count(*) FILTER (abs(yhat - plain) > 1e-9) AS changed_rows, {shares()}
+    FROM (SELECT {_ABSENT_FEATURE}) LEFT JOIN scores USING (absent_feature) GROUP BY ALL)"""
 
 _RUN_OF_SERIES = "FROM runs r WHERE r.store_id = s.store_id AND r.sku_id = s.sku_id"
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, time, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -11,11 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.trees import TreeModel, collect_models
+from shelfcast.queries.catalog import QUERIES
 from shelfcast.schema import LOADED_SALES, MODEL_NAME, MODELS, PANEL, Schema
 from shelfcast.sources.tables import summary_frame
 
 FIRST_DAY = date(2025, 1, 1)
 
+# The DuckDB statement of each query that has one, from the module beside the query's own.
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if find_spec(f"{query.__module__}_sql")
+    and (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+
 
 def day(number: int) -> date:
     return FIRST_DAY + timedelta(number)

@@ -1,19 +1,11 @@
 """Every query with one exact result gives the rows of its DuckDB statement."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from shelfcast.queries.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
-
-
-def statement_for(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+from tests.support import STATEMENTS, assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_for(name)])
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, tiny, name):
-    assert_same_rows(QUERIES[name](spark, tiny), run_sql(tiny, statement_for(name)))
+    assert_same_rows(QUERIES[name](spark, tiny), run_sql(tiny, STATEMENTS[name]))

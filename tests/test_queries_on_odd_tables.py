@@ -1,0 +1,71 @@
+"""Every exact query on tables built to be awkward, and on tables with no rows at all."""
+
+import random
+import shutil
+from datetime import datetime, timedelta
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from shelfcast.queries.catalog import QUERIES
+from tests.support import STATEMENTS, assert_same_rows, run_sql
+
+LAST_DAY = datetime(2025, 6, 30)
+GROWING_TABLES = ["pos_daily", "past_forecasts", "predict_requests", "batch_requests"]
+
+# Made-up ids that differ only in case, spacing or Unicode form, or whose order differs between UTF-8 and UTF-16.
+STORES = ["S0000", "s0000", "S0000 ", "", None]
+SKUS = ["K00001", "é", "é", "\U0001f600", "～", "", "a/b=c", None]
+
+
+def odd_sales(rng: random.Random):
+    for store in STORES:
+        for sku in SKUS:
+            last, sparse = rng.choice([0, 0, 0, 10, 200]), rng.random() < 0.3
+            amounts = rng.choice([[0], [2.5], [None], [-1, 1], [0, 0, 0, 40], [*range(60), None, 0.25, -3, 1e6]])
+            for back in range(last, last + rng.choice([1, 28, 29, 45, 90, 90, 760])):
+                for _ in range(rng.choice([0, 0, 1] if sparse else [1, 1, 2])):
+                    sold = LAST_DAY - timedelta(back, microseconds=-rng.choice([0, 86_399_999_999]))
+                    loaded = sold + timedelta(rng.choice([0, 1, 1, 1, 2, 30]))
+                    price, promo = rng.choice([0.0, 1.5, 7.25, None]), rng.choice([0, 0, 0, 1, 2, -1, None])
+                    yield store, sku, sold, rng.choice(amounts), price, promo, loaded
+    for sold in (None, datetime(1, 1, 1), datetime(9999, 12, 31), LAST_DAY + timedelta(1)):
+        yield "S0000", "K00001", sold, 5.0, 1.0, 0, LAST_DAY
+
+
+def odd_forecasts(rng: random.Random):
+    for store in STORES[:-1]:
+        for sku in SKUS[:-1]:
+            for back in rng.sample(range(40), 6):
+                issued, lower = LAST_DAY - timedelta(back, hours=1), rng.choice([None, 0.0, 2.5])
+                for ahead in rng.choice([range(1, 8), range(1, 8), range(-300, -293), range(1, 15, 2), range(8)]):
+                    row = store, sku, (issued + timedelta(ahead)).date(), rng.randint(-4, 40) / 4, lower, 2.5, issued
+                    yield from [row] * rng.choice([1, 1, 3])
+
+
+def copy_tables(source: str, folder: Path, rows: dict[str, list[tuple]]) -> str:
+    """Copy the project's tables, giving some of them other rows."""
+    for table in (*GROWING_TABLES, "saved_models", "us_holidays"):
+        path = f"{source}/{table}.parquet"
+        if table in rows:
+            schema = pq.read_schema(path)
+            records = [dict(zip(schema.names, row, strict=True)) for row in rows[table]]
+            pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
+        else:
+            shutil.copy(path, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["odd", "empty"])
+def tables(request, tiny, tmp_path_factory) -> str:
+    rng = random.Random(3)
+    odd = {"pos_daily": list(odd_sales(rng)), "past_forecasts": list(odd_forecasts(rng))}
+    rows = odd if request.param == "odd" else dict.fromkeys(GROWING_TABLES, [])
+    return copy_tables(tiny, tmp_path_factory.mktemp(request.param), rows)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, tables, name):
+    assert_same_rows(QUERIES[name](spark, tables), run_sql(tables, STATEMENTS[name]))
