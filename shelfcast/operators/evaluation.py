@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import calendar, metrics, windows
@@ -10,7 +10,7 @@ from shelfcast.models.trees import TreeModel
 from shelfcast.operators.frames import rows_of, stack
 from shelfcast.operators.labels import LABELS, complete_sum, with_all_labels
 from shelfcast.operators.splits import split_by_date
-from shelfcast.schema import HOLDOUT_DAYS, HORIZON, LABEL, MODEL_FEATURES, SERIES, SERIES_DAY, WMAPE_THRESHOLD
+from shelfcast.schema import HOLDOUT_DAYS, HORIZON, LABEL, MODEL_FEATURES, MODELS, SERIES, SERIES_DAY, WMAPE_THRESHOLD
 from shelfcast.sources.staging import stage
 
 BOOSTED, BASELINE = "boosted", "baseline"
@@ -79,39 +79,37 @@ def head_to_head(compared: DataFrame, threshold: float = WMAPE_THRESHOLD) -> Dat
     return compared.select(rows_of("model", measured)).withColumn("passed", passed)
 
 
-def _with_predictions(frame: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
-    """Score with all the models in one visit to the Python workers."""
-    return frame.withColumn("predictions", F.array(*(model.predict() for model in models)).cast("array<double>"))
+def _score_with_each(frame: DataFrame, models: Sequence[TreeModel]) -> tuple[DataFrame, list[Column]]:
+    """The frame scored by all the models in one visit to the Python workers, and each model's prediction column."""
+    predictions = {f"yhat_{position}": model.predict() for position, model in enumerate(models)}
+    return frame.withColumns(predictions), [F.col(name) for name in predictions]
 
 
-def _by_model(frame: DataFrame, models: Sequence[TreeModel], *measures: Column) -> DataFrame:
-    """Aggregates of the label and ``yhat``, for each model by its ``position`` in the list."""
-    scored = _with_predictions(frame, models).select(LABEL, F.posexplode("predictions").alias("position", "yhat"))
-    return scored.groupBy("position").agg(*measures)
-
-
-def _model_field(models: Sequence[TreeModel], name: str, sql_type: str) -> Column:
-    return F.array(*(F.lit(getattr(model, name)) for model in models))[F.col("position")].cast(sql_type).alias(name)
+def _described(model: TreeModel, *fields: str) -> list[Column]:
+    return [F.lit(getattr(model, name)).cast(MODELS[name]).alias(name) for name in fields]
 
 
 def gate_errors(holdout: DataFrame, models: Sequence[TreeModel]) -> list[float]:
     """The gate's WMAPE of each model, from one pass over the holdout; NaN if that is empty."""
-    errors = dict(_by_model(holdout, models, metrics.gate_wmape(F.col(LABEL), F.col("yhat"))).collect())
-    return [errors.get(position, float("nan")) for position in range(len(models))]
+    scores, predictions = _score_with_each(holdout, models)
+    return list(scores.agg(*(metrics.gate_wmape(F.col(LABEL), yhat) for yhat in predictions)).first()) if models else []
 
 
 def leaderboard(holdout: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
-    """All five measures of each model on the same holdout, ranked by MAE. The ranking sees one row per model."""
-    errors = metrics.error_measures(F.col(LABEL), F.col("yhat"))
-    board = _by_model(holdout, models, F.count("*").alias("n_rows"), *errors).select(
-        _model_field(models, "model_id", "bigint"),
-        _model_field(models, "display_name", "string"),
-        _model_field(models, "model_version", "int"),
-        "n_rows",
-        *metrics.MEASURES,
+    """All five measures of each model on the same holdout, ranked by MAE and then by id; no rows if it is empty."""
+    y = F.col(LABEL)
+    scores, predictions = _score_with_each(holdout, models)
+    entries = (
+        F.struct(
+            F.round(metrics.mae(y, yhat), RANKING_DECIMALS).alias("ranked_by"),
+            *_described(model, "model_id", "display_name", "model_version"),
+            F.count("*").alias("n_rows"),
+            *metrics.error_measures(y, yhat),
+        )
+        for model, yhat in zip(models, predictions)
     )
-    ranking = Window.orderBy(F.round("mae", RANKING_DECIMALS), "model_id")
-    return board.withColumn("model_rank", F.row_number().over(ranking))
+    ranked = scores.select(F.posexplode(F.sort_array(F.array(*entries))).alias("place", "entry"))
+    return ranked.select("entry.*", (F.col("place") + 1).alias("model_rank")).drop("ranked_by").where("n_rows > 0")
 
 
 def weekly_gate(frame: DataFrame, models: Sequence[TreeModel], threshold: float = WMAPE_THRESHOLD) -> DataFrame:
@@ -120,22 +118,25 @@ def weekly_gate(frame: DataFrame, models: Sequence[TreeModel], threshold: float
     Errors are added up per series and week first, where the rows lie, which also counts the distinct series.
     """
     y = F.col(LABEL)
-    errors = (F.col("predictions")[position] - y for position in range(len(models)))
-    totals = (F.struct(F.sum(F.abs(error)).alias("absolute"), F.sum(error).alias("signed")) for error in errors)
-    series_weeks = (
-        _with_predictions(frame, models)
-        .groupBy(*SERIES, calendar.week_start("ds").alias("week_start"))
-        .agg(F.count("*").alias("n_rows"), F.sum(F.abs(y)).alias("demand"), F.array(*totals).alias("errors"))
-        .select("week_start", "n_rows", "demand", F.posexplode("errors").alias("position", "error"))
+    scores, predictions = _score_with_each(frame, models)
+    totals = (
+        F.struct(
+            *_described(model, "model_id", "model_version"),
+            F.sum(F.abs(yhat - y)).alias("abs_error"),
+            F.sum(yhat - y).alias("error"),
+        )
+        for model, yhat in zip(models, predictions)
+    )
+    series_weeks = scores.groupBy(*SERIES, calendar.week_start("ds").alias("week_start")).agg(
+        F.count("*").alias("n_rows"), F.sum(F.abs(y)).alias("demand"), F.inline(F.array(*totals))
     )
-    weeks = series_weeks.groupBy("position", "week_start").agg(
+    weeks = series_weeks.groupBy("model_id", "model_version", "week_start").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_series"),
-        metrics.floored_share(F.col("error.absolute"), F.col("demand")).alias("wmape"),
-        metrics.floored_share(F.col("error.signed"), F.col("demand")).alias("bias"),
+        metrics.floored_share(F.col("abs_error"), F.col("demand")).alias("wmape"),
+        metrics.floored_share(F.col("error"), F.col("demand")).alias("bias"),
     )
-    identity = [_model_field(models, "model_id", "bigint"), _model_field(models, "model_version", "int")]
-    return weeks.select(*identity, "*", metrics.passes(F.col("wmape"), threshold).alias("passed")).drop("position")
+    return weeks.withColumn("passed", metrics.passes(F.col("wmape"), threshold))
 
 
 def naive_benchmark(features: DataFrame, model: TreeModel, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:

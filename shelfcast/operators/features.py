@@ -52,7 +52,7 @@ def calendar_features(convention: Convention = WAREHOUSE) -> dict[str, Column]:
 
 
 def with_features(panel: DataFrame, convention: Convention = WAREHOUSE) -> DataFrame:
-    """Every panel row with its features, in one shuffle and one sort."""
+    """Every panel row with its features, all from one pass over each series."""
     return panel.withColumns(lag_features() | moving_averages(convention) | calendar_features(convention))
 
 

@@ -65,6 +65,16 @@ def daily_panel(sales: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> Dat
     return panel_from_totals(daily_totals(in_lookback(sales, as_of, days)))
 
 
+def by_series(frame: DataFrame) -> DataFrame:
+    """The same rows of a daily frame, laid out for windows over each series. This affects only their speed."""
+    return frame.repartition(*SERIES).sortWithinPartitions(windows.series_day_code())
+
+
+def daily_series(sales: DataFrame, as_of: date) -> DataFrame:
+    """The daily panel, laid out for windows over each series."""
+    return by_series(daily_panel(sales, as_of))
+
+
 def observed_units(panel: DataFrame) -> DataFrame:
     """The days on which an identified series has known units."""
     return identified(panel).where(F.col("units").isNotNull())

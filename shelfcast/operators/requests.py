@@ -19,10 +19,13 @@ TRAFFIC_COUNTS = ["n_requests", *(f"n_{status}" for status in STATUSES), "n_item
 def decode(log: DataFrame) -> DataFrame:
     """Each request of a log with a ``route`` column, once, with its status, ids, ``items`` and ``n_items``.
 
-    Rows with the same id are copies. They collapse before the shuffle, and each body is decoded once.
+    Rows with the same id are copies. They collapse before the shuffle, and each body is decoded once. It is kept
+    only if the request is refused.
     """
     requests = log.distinct().withColumn("decoded", decode_body(F.col("route"), F.col("body")))
-    return requests.select(*log.columns, "decoded.*", F.zeroifnull(F.array_size("decoded.items")).alias("n_items"))
+    return requests.select(*log.columns, "decoded.*").withColumns(
+        {"body": F.when(F.col("status") != OK, F.col("body")), "n_items": F.zeroifnull(F.array_size("items"))}
+    )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -35,12 +38,6 @@ def refused(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") != OK).select("route", "request_id", "received_at", "status", "body")
 
 
-def outcomes(decoded: DataFrame) -> DataFrame:
-    """What became of each request, keeping the body only where it was refused."""
-    body = F.when(F.col("status") != OK, F.col("body")).alias("body")
-    return decoded.select("route", "request_id", "received_at", "status", "n_items", body)
-
-
 def items(decoded: DataFrame) -> DataFrame:
     """One row per item of the accepted requests: ``item_no`` from 0, and its ``features`` as they were sent."""
     return decoded.select("*", F.posexplode("items").alias("item_no", "features")).drop("items", "body")

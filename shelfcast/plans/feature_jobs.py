@@ -11,7 +11,7 @@ from shelfcast.functions import windows
 from shelfcast.operators.features import WAREHOUSE, Convention, feature_table
 from shelfcast.operators.frames import with_row_numbers
 from shelfcast.operators.labels import Label, forward_label, labelled
-from shelfcast.operators.panel import daily_panel
+from shelfcast.operators.panel import daily_series
 from shelfcast.operators.splits import Split, split_by_date, with_series_tail
 from shelfcast.schema import HOLDOUT_DAYS, HORIZON, LOADED_SALES, LOOKBACK_DAYS, SALES, SERIES
 from shelfcast.sources import files
@@ -39,7 +39,7 @@ def build_features(
 
     ``source`` and ``destination`` are catalog tables or Parquet locations.
     """
-    panel = daily_panel(read_table(spark, source, SALES), as_of)
+    panel = daily_series(read_table(spark, source, SALES), as_of)
     return _publish(feature_table(panel, convention), destination, export_folder)
 
 
@@ -101,6 +101,7 @@ def export_sorted_panel(panel: DataFrame, folder: str) -> DataFrame:
     series_order = [F.asc_nulls_last(name) for name in SERIES]
     ordered = (
         panel.repartitionByRange(*series_order)
+        .sortWithinPartitions(windows.series_day_code())
         .withColumn("series_row_no", F.row_number().over(windows.by_day()))
         .sortWithinPartitions(*series_order, "ds")
     )

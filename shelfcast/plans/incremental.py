@@ -13,7 +13,7 @@ from shelfcast.functions.numeric import differs
 from shelfcast.operators import forecast_runs
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.frames import same_key
-from shelfcast.operators.panel import TOTALS, add_totals, daily_panel, daily_totals, in_lookback, panel_from_totals
+from shelfcast.operators.panel import TOTALS, add_totals, daily_series, daily_totals, in_lookback, panel_from_totals
 from shelfcast.schema import FEATURE_TABLE, FORECAST_RUNS, SERIES, SERIES_DAY, SERIES_DAY_KEY
 from shelfcast.sources.merged_table import MergedTable, by_month
 from shelfcast.sources.staging import stage
@@ -63,6 +63,15 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return pairs.select(*row, change_type.alias("change_type")).where(F.col("change_type").isNotNull())
 
 
+def _touched_series(rows: DataFrame, touched: DataFrame, *conditions: Column) -> DataFrame:
+    same_series = same_key("rows", "touched", SERIES)
+    return rows.alias("rows").join(touched.alias("touched"), [*same_series, *conditions], "left_semi")
+
+
+def _touched_days(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    return _touched_series(rows, touched, F.col("ds") >= F.col("since"))
+
+
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     kept = stored.alias("old").join(changes.alias("new"), same_key("old", "new", SERIES_DAY), "left_anti")
     return kept.unionByName(changes.where(F.col("change_type") != "delete").drop("change_type"))
@@ -76,7 +85,7 @@ class StoredFeatures:
 
     def create(self, sales: DataFrame, as_of: date) -> None:
         """Write the table for the first time. Later calls do nothing."""
-        self._table.merge("created", feature_table(daily_panel(sales, as_of)), lambda _, features: features)
+        self._table.merge("created", feature_table(daily_series(sales, as_of)), lambda _, features: features)
 
     def refresh(self, loaded_sales: DataFrame, as_of: date, loaded_since: datetime | None = None) -> DataFrame:
         """Make the table equal to a rebuild from all the sales, and return the rows that this changed.
@@ -85,19 +94,14 @@ class StoredFeatures:
         with later rows are recomputed and compared, each from its earliest such day on.
         """
         self._table.recover()
-        old, panel = self.read(), daily_panel(loaded_sales, as_of)
+        old, panel = self.read(), daily_series(loaded_sales, as_of)
         if loaded_since is None:
             new = feature_table(panel)
         else:
             arrivals = in_lookback(loaded_sales, as_of).where(F.col("loaded_at") >= wall_clock(loaded_since))
             touched = stage(arrivals.groupBy(*SERIES).agg(F.to_date(F.min("sale_date")).alias("since")), "touched")
-            same_series = same_key("rows", "touched", SERIES)
-
-            def affected(rows: DataFrame, *conditions: Column) -> DataFrame:
-                return rows.alias("rows").join(touched.alias("touched"), [*same_series, *conditions], "left_semi")
-
-            from_then_on = F.col("ds") >= F.col("since")
-            old, new = affected(old, from_then_on), affected(feature_table(affected(panel)), from_then_on)
+            old = _touched_days(old.where(F.col("ds") >= touched.agg(F.min("since")).first()[0]), touched)
+            new = _touched_days(feature_table(_touched_series(panel, touched)), touched)
 
         changes = stage(feature_changes(old, new), "feature-changes")
         self._table.merge(f"refresh-{uuid.uuid4().hex}", changes, _apply_changes)

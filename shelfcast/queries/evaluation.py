@@ -118,13 +118,13 @@ def absent_feature_impact(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def stockout_forecast_bias(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How stock-outs just before or after a forecast day bias the latest model."""
     data = Snapshot(spark, data_dir, as_of)
-    return diagnostics.stockout_bias(data.panel(), data.latest_model())
+    return diagnostics.stockout_bias(data.series(), data.latest_model())
 
 
 def feature_convention_gap(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How far the warehouse and offline features disagree, and what that does to predictions."""
     data = Snapshot(spark, data_dir, as_of)
-    return diagnostics.convention_gap(data.panel(), data.latest_model())
+    return diagnostics.convention_gap(data.series(), data.latest_model())
 
 
 def label_leakage_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

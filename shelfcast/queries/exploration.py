@@ -9,7 +9,7 @@ from shelfcast.operators import patterns, profiling, stockouts
 from shelfcast.operators.demand_index import demand_index
 from shelfcast.operators.frames import stack
 from shelfcast.operators.labels import placeholder_label
-from shelfcast.operators.panel import has_ids, in_lookback
+from shelfcast.operators.panel import by_series, has_ids, in_lookback
 from shelfcast.operators.splits import split_by_date
 from shelfcast.queries.snapshot import AS_OF, Snapshot
 from shelfcast.schema import LABEL, MODEL_FEATURES, SERIES, SERIES_DAY
@@ -53,12 +53,12 @@ def pos_quality_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def series_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each series' span, gaps, days without sales and mean demand."""
-    return profiling.series_coverage(Snapshot(spark, data_dir, as_of).observed())
+    return profiling.series_coverage(by_series(Snapshot(spark, data_dir, as_of).observed()))
 
 
 def assortment_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Per store and per product, the series and demand that the tree model and the baseline can cover."""
-    return profiling.assortment_coverage(Snapshot(spark, data_dir, as_of).panel())
+    return profiling.assortment_coverage(Snapshot(spark, data_dir, as_of).series())
 
 
 def approx_series_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -84,17 +84,17 @@ def yearly_seasonality(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def lag_autocorrelation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each series' autocorrelation at lags of 1 to 28 rows, which shows the lags that carry signal."""
-    return patterns.autocorrelation(Snapshot(spark, data_dir, as_of).observed())
+    return patterns.autocorrelation(by_series(Snapshot(spark, data_dir, as_of).observed()))
 
 
 def demand_outliers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Days far from their series' median, such as bulk orders."""
-    return patterns.outliers(Snapshot(spark, data_dir, as_of).observed())
+    return patterns.outliers(by_series(Snapshot(spark, data_dir, as_of).observed()))
 
 
 def stockout_runs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Runs of three or more days without sales in a series that usually sells, and the demand lost in them."""
-    return stockouts.stockout_runs(Snapshot(spark, data_dir, as_of).panel())
+    return stockouts.stockout_runs(Snapshot(spark, data_dir, as_of).series())
 
 
 def holiday_lift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

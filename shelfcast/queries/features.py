@@ -29,7 +29,7 @@ def daily_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 def series_date_grid(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each series on consecutive days, so that the days it misses show up as rows."""
-    return panel.date_grid(Snapshot(spark, data_dir, as_of).observed())
+    return panel.date_grid(panel.by_series(Snapshot(spark, data_dir, as_of).observed()))
 
 
 def series_sorted_export(
@@ -72,7 +72,7 @@ def forward_label_table(
 ) -> DataFrame:
     """For every row of the stored feature table, the units of the next rows of its series, as far as they exist."""
     features = read_daily_frame(spark, Snapshot(spark, data_dir, as_of, output_dir).store_features())
-    return features.select(*SERIES_DAY, partial_forward_label(horizon).alias(LABEL))
+    return panel.by_series(features).select(*SERIES_DAY, partial_forward_label(horizon).alias(LABEL))
 
 
 def multi_horizon_labels(
@@ -93,7 +93,7 @@ def training_frames(
 ) -> DataFrame:
     """Write train and holdout frames with the placeholder label, from the exported feature files."""
     data = Snapshot(spark, data_dir, as_of, output_dir)
-    features = read_daily_frame(spark, data.store_features())
+    features = panel.by_series(read_daily_frame(spark, data.store_features()))
     return feature_jobs.build_frames(features, data.output("frames"), placeholder_label, horizon, holdout_days).marked
 
 
@@ -125,7 +125,7 @@ def frame_validation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def stockout_masked_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Moving averages that skip stock-out days, whose zeros would drag forecasts down, beside the plain ones."""
-    return stockouts.masked_features(Snapshot(spark, data_dir, as_of).panel())
+    return stockouts.masked_features(Snapshot(spark, data_dir, as_of).series())
 
 
 def daily_rollup_upsert(

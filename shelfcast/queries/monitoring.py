@@ -19,7 +19,7 @@ def forecast_sanity_check(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def model_vs_baseline_weekly(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The latest model against the stored baseline on the same seven-day totals, for slow and fast movers."""
     data = Snapshot(spark, data_dir, as_of)
-    return monitoring.weekly_comparison(data.panel(), data.latest_model(), data.forecasts())
+    return monitoring.weekly_comparison(data.series(), data.latest_model(), data.forecasts())
 
 
 def baseline_error_by_lead(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

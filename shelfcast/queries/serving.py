@@ -25,7 +25,7 @@ def next_week_demand(
 def recursive_weekly_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A four-week outlook from the seven-day model, with each week's forecast fed back as history."""
     data = Snapshot(spark, data_dir, as_of)
-    return outlook.recursive_weeks(data.panel(), data.latest_model())
+    return outlook.recursive_weeks(data.series(), data.latest_model())
 
 
 def score_with_rollback(
@@ -55,7 +55,7 @@ def request_decode(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The status of every request in both logs. The refused ones go, with their bodies, to a quarantine folder."""
     data = Snapshot(spark, data_dir, output_dir=output_dir)
     decoded = requests.decode(data.requests(SINGLE, BATCH))
-    outcomes = replace_parquet(requests.outcomes(decoded), data.output("outcomes"))
+    outcomes = replace_parquet(decoded.drop(*SERIES, "items"), data.output("outcomes"))
     replace_parquet(requests.refused(outcomes), data.output("quarantine"))
     return outcomes.select("route", "request_id", "status", "n_items")
 

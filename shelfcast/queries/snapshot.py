@@ -13,7 +13,7 @@ from shelfcast.models.trees import TreeModel
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.frames import stack
 from shelfcast.operators.labels import Label, labelled
-from shelfcast.operators.panel import daily_panel, in_lookback, observed_units
+from shelfcast.operators.panel import daily_panel, daily_series, in_lookback, observed_units
 from shelfcast.operators.splits import Split, holdout_only, split_by_date
 from shelfcast.plans.feature_jobs import build_features
 from shelfcast.sources.staging import scratch_folder, stage
@@ -81,11 +81,15 @@ class Snapshot:
     def panel(self, days: int = schema.LOOKBACK_DAYS) -> DataFrame:
         return daily_panel(self.sales(), self.as_of, days)
 
+    def series(self) -> DataFrame:
+        """The panel for queries that go on to use windows."""
+        return daily_series(self.sales(), self.as_of)
+
     def observed(self) -> DataFrame:
         return observed_units(self.panel())
 
     def features(self) -> DataFrame:
-        return feature_table(self.panel())
+        return feature_table(self.series())
 
     def store_features(self) -> str:
         """Build the feature files for a job that reads them, and return their location."""

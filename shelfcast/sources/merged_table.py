@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.schema import Schema, ddl
 from shelfcast.sources import files
+from shelfcast.sources.sinks import replace_parquet
 from shelfcast.sources.tables import summary_frame
 
 PART = "part"
@@ -72,12 +73,9 @@ class MergedTable:
         self._write_note(f"applied/{pending['change_id']}", pending["partitions"])
 
     def _stage(self, change_id: str, changes: DataFrame, combine: Combine) -> None:
-        changes.persist()
-        try:
-            touched = sorted(changes.agg(F.collect_set(self.partition)).first()[0])
-            self._replace("staged", combine(self.read(touched), changes))
-        finally:
-            changes.unpersist()
+        changes = replace_parquet(changes, f"{self.root}/incoming")
+        touched = sorted(changes.agg(F.collect_set(self.partition)).first()[0])
+        self._replace("staged", combine(self.read(touched), changes))
         self._write_note("staged/_change", {"change_id": change_id, "partitions": touched})
 
     def _replace(self, folder: str, rows: DataFrame) -> None:

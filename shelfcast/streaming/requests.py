@@ -11,6 +11,7 @@ from shelfcast.models.trees import TreeModel
 from shelfcast.operators import requests
 from shelfcast.schema import Schema
 from shelfcast.sources.merged_table import MergedTable, by_month
+from shelfcast.sources.sinks import replace_parquet
 from shelfcast.streaming.runner import RequestLedger, StreamJob, weeks_received
 
 RECEIPT: Schema = {"request_id": "bigint", "received_at": "timestamp_ntz"}
@@ -39,12 +40,10 @@ class _Scoring(StreamJob):
         return RequestLedger(f"{self.root}/refused", REFUSAL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        weeks, decoded = weeks_received(batch), requests.decode(batch).persist()
-        try:
-            self.responses.append(self.answer(requests.accepted(decoded)), batch_id, weeks)
-            self.refused.append(requests.refused(decoded), batch_id, weeks)
-        finally:
-            decoded.unpersist()
+        decoded = replace_parquet(requests.decode(batch), f"{self.root}/incoming")
+        weeks = weeks_received(decoded)
+        self.responses.append(self.answer(requests.accepted(decoded)), batch_id, weeks)
+        self.refused.append(requests.refused(decoded), batch_id, weeks)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.responses.read(spark).select(*self.response)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.trees import TreeModel
+from shelfcast.operators import panel
 from shelfcast.operators.features import features_from_history, is_warmed_up, recent_history
 from shelfcast.operators.monitoring import daily_store_errors
-from shelfcast.operators.panel import TOTALS, add_totals, daily_totals, identified, observed_units, panel_from_totals
 from shelfcast.plans.incremental import StoredPanel
 from shelfcast.schema import FEATURE_TABLE, SERIES, SERIES_DAY, SERIES_DAY_KEY, WMAPE_THRESHOLD, Schema, ddl
 from shelfcast.sources.merged_table import MergedTable, by_month
 from shelfcast.streaming.runner import StreamJob
 
-LIVE_FORECAST: Schema = {**FEATURE_TABLE, "yhat": "double", "history": f"array<struct<ds date, {ddl(TOTALS)}>>"}
+LIVE_FORECAST: Schema = {**FEATURE_TABLE, "yhat": "double", "history": f"array<struct<ds date, {ddl(panel.TOTALS)}>>"}
 MATCHED: Schema = {**SERIES_DAY_KEY, "units": "double", "yhat": "double"}
 STORE_ERRORS: Schema = {
     "store_id": "string",
@@ -55,14 +55,15 @@ class LiveForecast(StreamJob):
     def _advance(self, stored: DataFrame, totals: DataFrame) -> DataFrame:
         touched = totals.select(*SERIES).distinct()
         known_days = stored.join(touched, SERIES, "left_semi").select(*SERIES, F.inline("history"))
-        series = recent_history(add_totals(known_days.unionByName(totals)), *TOTALS)
+        series = recent_history(panel.add_totals(panel.by_series(known_days.unionByName(totals))), *panel.TOTALS)
         newest = series.withColumn("newest", F.col("history")[0]).select(*SERIES, "newest.*", "history")
-        features = panel_from_totals(newest, "history").withColumns(features_from_history(F.col("history.units")))
+        features = panel.panel_from_totals(newest, "history").withColumns(features_from_history(newest.history.units))
         updated = features.withColumn("yhat", F.when(is_warmed_up(), self.model.predict()))
         return stored.join(touched, SERIES, "left_anti").unionByName(updated)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._current(batch.sparkSession).merge(f"batch-{batch_id}", daily_totals(identified(batch)), self._advance)
+        totals = panel.daily_totals(panel.identified(batch))
+        self._current(batch.sparkSession).merge(f"batch-{batch_id}", totals, self._advance)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._current(spark).read().drop("history")
@@ -89,7 +90,7 @@ class ForecastErrors(StreamJob):
 
         spark, change_id = batch.sparkSession, f"batch-{batch_id}"
         matched = MergedTable(spark, f"{self.root}/matched", MATCHED, by_month("ds"))
-        arrivals = observed_units(daily_totals(batch)).join(self.forecast, SERIES_DAY).select(*MATCHED)
+        arrivals = panel.observed_units(panel.daily_totals(batch)).join(self.forecast, SERIES_DAY).select(*MATCHED)
         months = matched.merge(change_id, arrivals, add_units)
         errors = daily_store_errors(matched.read(months), self.threshold)
         self._errors(spark).merge(change_id, errors, lambda _, recomputed: recomputed)

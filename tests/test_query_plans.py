@@ -9,6 +9,10 @@ from shelfcast.queries.catalog import QUERIES
 from shelfcast.queries.snapshot import Snapshot
 
 
+# The rollup and the move to series; the radix sort and the windows' own.
+SHUFFLES, SORTS = 2, 2
+
+
 @pytest.fixture
 def plan_of(capsys):
     def plan(frame) -> str:
@@ -22,12 +26,12 @@ def nodes(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_features_and_label_share_one_sort_after_a_pruned_scan_and_a_partial_rollup(spark, tiny, plan_of):
+def test_features_and_label_share_their_order_after_a_pruned_scan_and_a_partial_rollup(spark, tiny, plan_of):
     plan = plan_of(Snapshot(spark, tiny).labelled(forward_label))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sale_date.*LessThan\(sale_date", plan)
     assert "loaded_at" not in plan
     assert plan.index("partial_sum") < plan.index("hashpartitioning")
-    assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (2, 1)
+    assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (SHUFFLES, SORTS)
     assert "Python" not in plan
 
 
@@ -36,10 +40,12 @@ def test_features_and_label_share_one_sort_after_a_pruned_scan_and_a_partial_rol
 )
 def test_series_work_needs_no_join_and_no_further_shuffle(spark, tiny, plan_of, name):
     plan = plan_of(QUERIES[name](spark, tiny))
-    assert (nodes(plan, "Exchange"), nodes(plan, "Sort"), nodes(plan, "Scan")) == (2, 1, 1)
+    assert (nodes(plan, "Exchange"), nodes(plan, "Sort"), nodes(plan, "Scan")) == (SHUFFLES, SORTS, 1)
 
 
-@pytest.mark.parametrize("name", ["weekly_gate_backtest", "absent_feature_impact", "baseline_components"])
+@pytest.mark.parametrize(
+    "name", ["model_leaderboard", "weekly_gate_backtest", "absent_feature_impact", "baseline_components"]
+)
 def test_rows_visit_the_python_workers_once(spark, tiny, plan_of, name):
     plan = plan_of(QUERIES[name](spark, tiny))
     assert (nodes(plan, "ArrowEvalPython"), nodes(plan, "BatchEvalPython")) == (1, 0)
