@@ -45,7 +45,7 @@ def errors_by_level(scores: DataFrame) -> DataFrame:
     )
     errors = metrics.error_measures(F.col("y"), F.col("yhat"))
     levels = cells.groupBy("grain").agg(F.count("*").alias("n_cells"), *errors)
-    return with_every_group(levels, "grain", LEVELS, count="n_cells")
+    return with_every_group(levels, "grain", LEVELS, counts=["n_cells"])
 
 
 def worst_series(scores: DataFrame, per_store: int = 5) -> DataFrame:
@@ -128,4 +128,4 @@ def label_leakage(features: DataFrame) -> DataFrame:
     values = rows.unpivot(list(LABELS), MODEL_FEATURES, "feature", "value").where(F.col("value").isNotNull())
     correlations = (correlation(F.col("value"), F.col(kind)).alias(f"corr_{kind}") for kind in LABELS)
     summary = values.groupBy("feature").agg(F.count("*").alias("n_rows"), *correlations)
-    return with_every_group(summary, "feature", MODEL_FEATURES, count="n_rows")
+    return with_every_group(summary, "feature", MODEL_FEATURES, counts=["n_rows"])

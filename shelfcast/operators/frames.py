@@ -25,10 +25,10 @@ def rows_of(column: str, cases: Mapping[str, Iterable[Column]]) -> Column:
     return F.inline(F.array(*(F.struct(F.lit(key).alias(column), *values) for key, values in cases.items())))
 
 
-def with_every_group(summary: DataFrame, column: str, groups: Iterable[str], count: str) -> DataFrame:
-    """Give the listed groups that had no rows a summary row too: 0 in ``count`` and null elsewhere."""
+def with_every_group(summary: DataFrame, column: str, groups: Iterable[str], counts: list[str]) -> DataFrame:
+    """Give the listed groups that had no rows a summary row too: 0 in the ``counts`` and null elsewhere."""
     expected = summary.sparkSession.tvf.explode(F.lit(list(groups))).toDF(column)
-    return expected.join(summary, column, "left").fillna(0, count)
+    return expected.join(summary, column, "left").fillna(0, counts)
 
 
 def same_key(left: str, right: str, key: Iterable[str]) -> list[Column]:

@@ -11,6 +11,7 @@ from shelfcast.models.trees import TreeModel
 from shelfcast.operators import forecast_runs
 from shelfcast.operators.evaluation import BASELINE, BOOSTED, RANKING_DECIMALS
 from shelfcast.operators.features import feature_table
+from shelfcast.operators.frames import with_every_group
 from shelfcast.operators.panel import observed_units
 from shelfcast.schema import HORIZON, MODEL_FEATURES, SERIES, SERIES_DAY, WMAPE_THRESHOLD
 from shelfcast.sources.staging import stage
@@ -18,6 +19,9 @@ from shelfcast.sources.staging import stage
 FAST_MOVER_UNITS = 2.0
 RANGE_TOLERANCE = 1e-6
 
+# Callers send features to three decimals.
+SENT_PRECISION = 1e-3
+
 
 def sanity_check(features: DataFrame, model: TreeModel, forecasts: DataFrame, limit: float = 0.35) -> DataFrame:
     """Flag series whose tree forecast is far from their newest baseline run, both made on the same day."""
@@ -127,3 +131,27 @@ def feature_drift(items: DataFrame, train: DataFrame) -> DataFrame:
         train_mean.alias("train_mean"),
         F.try_divide(F.avg(value) - train_mean, spread).alias("shift"),
     )
+
+
+def feature_skew(items: DataFrame, features: DataFrame) -> DataFrame:
+    """Per feature, how far callers' values are from the feature table's for the same series and day.
+
+    Unlike drift, this shows a caller that computes a feature differently even while the distributions agree.
+    """
+    asked = stage(items.select(*SERIES, F.to_date("received_at").alias("ds"), "features"), "sent-features")
+    stored = F.array(*(F.col(name).cast("double") for name in MODEL_FEATURES)).alias("stored")
+    known = features.join(asked.select(*SERIES_DAY).distinct(), SERIES_DAY, "left_semi").select(*SERIES_DAY, stored)
+    # Both sides of this join are plain scans, which lets adaptive execution split a much-asked series and day.
+    pairs = asked.join(stage(known, "stored-features"), SERIES_DAY).withColumn("feature", F.lit(MODEL_FEATURES))
+    gap = F.col("features") - F.col("stored")
+    summary = (
+        pairs.select(F.inline(F.arrays_zip("feature", "features", "stored")))
+        .groupBy("feature")
+        .agg(
+            F.count(gap).alias("n_pairs"),
+            F.count_if(F.abs(gap) > SENT_PRECISION).alias("n_different"),
+            F.avg(gap).alias("mean_gap"),
+            F.avg(F.abs(gap)).alias("mean_abs_gap"),
+        )
+    )
+    return with_every_group(summary, "feature", MODEL_FEATURES, counts=["n_pairs", "n_different"])

@@ -1,15 +1,30 @@
 """Forecasts of coming weeks from the newest sales of each series."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.trees import TreeModel
-from shelfcast.operators.features import HISTORY_ROWS, features_from_history, newest_rows, recent_history
+from shelfcast.operators.features import (
+    HISTORY_ROWS,
+    features_from_history,
+    is_warmed_up,
+    newest_rows,
+    recent_history,
+    with_features,
+)
 from shelfcast.operators.frames import stack
 from shelfcast.operators.panel import identified
-from shelfcast.schema import HORIZON, SERIES, SERIES_DAY
+from shelfcast.schema import HORIZON, LABEL, SERIES, SERIES_DAY
 from shelfcast.sources.staging import stage
 
+MIN_BAND_ROWS = 50
+RECENT_DAYS = 28
+
+# For a new series, its product's mean counts as this many days of its own sales.
+PRODUCT_WEIGHT = 2
+
 
 def next_week(features: DataFrame, model: TreeModel) -> DataFrame:
     """Each series' demand over the week after its newest feature row, however old that is."""
@@ -17,6 +32,45 @@ def next_week(features: DataFrame, model: TreeModel) -> DataFrame:
     return newest_rows(identified(features)).select(*SERIES_DAY, version, model.predict().alias("yhat"))
 
 
+def with_intervals(forecast: DataFrame, scored_holdout: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """Adds bounds to ``yhat`` from the model's relative holdout errors on forecasts of about the same size.
+
+    Sizes are banded by powers of two, so there are at most 1,024 bands to collect. A band with too few holdout
+    rows takes the errors of all; without any, the bounds are null.
+    """
+    yhat = F.col("yhat")
+    scale = F.greatest(F.abs(yhat), F.lit(1.0))
+    band = F.floor(F.log2(scale))
+    tails = F.percentile_approx((F.col(LABEL) - yhat) / scale, [(1 - coverage) / 2, (1 + coverage) / 2])
+    bands = scored_holdout.withColumn("band", band).rollup("band").agg(tails.alias("tails"), F.count("*").alias("n"))
+    errors = dict(bands.where(F.isnull("band") | (F.col("n") >= MIN_BAND_ROWS)).drop("n").collect())
+
+    error = F.lit(errors.pop(None, None)).cast("array<double>")
+    if errors:
+        by_band = F.map_from_arrays(F.lit(list(errors)), F.lit(list(errors.values())))
+        error = F.coalesce(by_band[band.cast("int")], error)
+    return forecast.withColumns({"yhat_lower": yhat + scale * error[0], "yhat_upper": yhat + scale * error[1]})
+
+
+def cold_start(panel: DataFrame, as_of: date) -> DataFrame:
+    """A week's demand for series that have sales in the last four weeks but no feature row for the model yet.
+
+    Their own daily mean in those weeks is blended with their product's across all stores.
+    """
+    recent_units = F.when(F.col("ds") > as_of - timedelta(RECENT_DAYS), F.col("units"))
+    days = with_features(identified(panel))
+    series = days.groupBy(*SERIES).agg(
+        F.bool_or(is_warmed_up()).alias("has_features"),
+        F.count(recent_units).alias("n_days"),
+        F.sum(recent_units).alias("units"),
+    )
+    selling = stage(series.where(F.col("n_days") > 0), "recent-series")
+    products = selling.groupBy("sku_id").agg((F.sum("units") / F.sum("n_days")).alias("product_mean"))
+    daily = (F.col("units") + PRODUCT_WEIGHT * F.col("product_mean")) / (F.col("n_days") + PRODUCT_WEIGHT)
+    new = selling.where(~F.col("has_features")).join(products, "sku_id")
+    return new.select(*SERIES, "n_days", "units", "product_mean", (HORIZON * daily).alias("yhat"))
+
+
 def side_by_side(features: DataFrame, **models: TreeModel) -> DataFrame:
     """Each row's predictions by several named models, with their versions."""
     scores = {}

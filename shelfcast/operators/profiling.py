@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import calendar, windows
@@ -47,6 +47,17 @@ def feed_quality(loaded_sales: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def arrival_curve(loaded_sales: DataFrame) -> DataFrame:
+    """Per store and number of days from sale to load, the rows that took so long and the share loaded by then.
+
+    A row loaded before its own sale date has a wrong clock and counts as on time.
+    """
+    days_late = F.greatest(F.datediff(F.to_date("loaded_at"), F.to_date("sale_date")), F.lit(0))
+    delays = loaded_sales.groupBy("store_id", days_late.alias("days_late")).agg(F.count("*").alias("n_rows"))
+    store, n_rows = Window.partitionBy("store_id"), F.sum("n_rows")
+    return delays.withColumn("share_loaded", n_rows.over(store.orderBy("days_late")) / n_rows.over(store))
+
+
 def frame_extent(frame: DataFrame) -> DataFrame:
     """One row with a frame's number of rows and series, and its first and last day."""
     series = frame.groupBy(*SERIES).agg(

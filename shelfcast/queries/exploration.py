@@ -51,6 +51,11 @@ def pos_quality_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return profiling.feed_quality(Snapshot(spark, data_dir).sales(), as_of)
 
 
+def sales_arrival_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How soon each store's sales reach the warehouse, which says how long a day's features keep changing."""
+    return profiling.arrival_curve(in_lookback(Snapshot(spark, data_dir).sales(), as_of))
+
+
 def series_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each series' span, gaps, days without sales and mean demand."""
     return profiling.series_coverage(by_series(Snapshot(spark, data_dir, as_of).observed()))

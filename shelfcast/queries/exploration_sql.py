@@ -27,6 +27,13 @@ SELECT store_id, count(*) AS n_rows,
        count(*) FILTER (loaded_at::DATE - sale_date::DATE >= 2) AS late_rows
 FROM pos_daily GROUP BY store_id"""
 
+SALES_ARRIVAL_CURVE = """
+SELECT store_id, days_late, count(*) AS n_rows, max(share) AS share_loaded
+FROM (SELECT store_id, greatest(loaded_at::DATE - sale_date::DATE, 0)::INT AS days_late,
+             cume_dist() OVER (PARTITION BY store_id ORDER BY days_late) AS share
+      FROM pos_daily WHERE sale_date::DATE BETWEEN '2023-07-01' AND '2025-06-30')
+GROUP BY ALL"""
+
 SERIES_COVERAGE = f"""
 SELECT store_id, sku_id, min(ds) AS first_ds, max(ds) AS last_ds, count(*) AS n_days,
        last_ds - first_ds + 1 - n_days AS missing_days, coalesce(max(step) - 1, 0)::INT AS longest_gap,

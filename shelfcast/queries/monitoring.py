@@ -46,3 +46,9 @@ def request_feature_drift(spark: SparkSession, data_dir: str, as_of: date = AS_O
     data = Snapshot(spark, data_dir, as_of)
     items = requests.items(requests.decode(data.requests(SINGLE, BATCH)))
     return monitoring.feature_drift(items, data.frames(placeholder_label).train)
+
+
+def request_feature_skew(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The features in single requests against the feature table's own for that series and day."""
+    data = Snapshot(spark, data_dir, as_of)
+    return monitoring.feature_skew(requests.items(requests.decode(data.requests(SINGLE))), data.features())

@@ -69,3 +69,12 @@ SELECT received_at::DATE - dayofweek(received_at)::INT AS week_start, feature, c
        avg(x) AS request_mean, train_mean, avg(if(low < high, (x - train_mean) / spread, NULL)) AS shift
 FROM (SELECT received_at, unnest({FEATURE_NAMES}) AS feature, unnest(sent) AS x FROM items)
 LEFT JOIN trained USING (feature) GROUP BY ALL"""
+
+REQUEST_FEATURE_SKEW = f"""
+WITH {DECODED},
+gaps AS (
+    SELECT unnest({FEATURE_NAMES}) AS feature, unnest(sent) - unnest({FEATURE_VECTOR}) AS gap
+    FROM items JOIN ({FEATURES}) USING (store_id, sku_id) WHERE route = 'single' AND ds = received_at::DATE)
+SELECT feature, count(gap) AS n_pairs, count(*) FILTER (abs(gap) > 1e-3) AS n_different, avg(gap) AS mean_gap,
+       avg(abs(gap)) AS mean_abs_gap
+FROM (SELECT unnest({FEATURE_NAMES}) AS feature) LEFT JOIN gaps USING (feature) GROUP BY feature"""

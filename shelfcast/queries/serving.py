@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.request_body import BATCH, SINGLE
 from shelfcast.models.registry import pinned_model
 from shelfcast.operators import outlook, requests
+from shelfcast.operators.diagnostics import scored
+from shelfcast.operators.labels import forward_label
 from shelfcast.operators.splits import holdout_only
 from shelfcast.queries.snapshot import AS_OF, Snapshot
 from shelfcast.schema import SERIES
@@ -22,6 +24,18 @@ def next_week_demand(
     return replace_parquet(outlook.next_week(data.features(), data.latest_model()), data.output("next_week"))
 
 
+def next_week_intervals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The replenishment forecast with 80% intervals from the model's holdout errors, to size safety stock."""
+    data = Snapshot(spark, data_dir, as_of)
+    model = data.latest_model()
+    return outlook.with_intervals(outlook.next_week(data.features(), model), scored(data.holdout(forward_label), model))
+
+
+def cold_start_demand(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """A seven-day forecast for series too new for the model, which would otherwise get no stock."""
+    return outlook.cold_start(Snapshot(spark, data_dir, as_of).series(), as_of)
+
+
 def recursive_weekly_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A four-week outlook from the seven-day model, with each week's forecast fed back as history."""
     data = Snapshot(spark, data_dir, as_of)

@@ -4,6 +4,7 @@ from shelfcast.queries.snapshot_sql import (
     FEATURE_NAMES,
     FEATURES,
     IDENTIFIED,
+    OBSERVED,
     PANEL,
     VERSIONS,
     scored,
@@ -18,6 +19,12 @@ def newest(rows: str) -> str:
 
 NEXT_WEEK_DEMAND = f"SELECT store_id, sku_id, ds, model_version, yhat FROM ({scored(newest(FEATURES))})"
 
+COLD_START_DEMAND = f"""
+SELECT *, 7 * (units + 2 * product_mean) / (n_days + 2) AS yhat FROM (
+    SELECT store_id, sku_id, count(*) AS n_days, sum(units) AS units, max(product_mean) AS product_mean
+    FROM (SELECT *, avg(units) OVER (PARTITION BY sku_id) AS product_mean FROM ({OBSERVED}) WHERE ds > '2025-06-02')
+    ANTI JOIN ({FEATURES}) USING (store_id, sku_id) GROUP BY ALL)"""
+
 _WEEKS = ", ".join(
     f"""
 week_{week} AS MATERIALIZED (
