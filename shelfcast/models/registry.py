@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.trees import ModelNotFoundError, TreeModel, collect_models, models_frame
-from shelfcast.schema import MODEL_NAME, MODELS, ddl
+from shelfcast.schema import MODEL_NAME, MODELS
 from shelfcast.sources import files
+from shelfcast.sources.sinks import replace_partitions
+from shelfcast.sources.tables import read_parquet
 
 
 def versions(models: DataFrame, name: str = MODEL_NAME) -> DataFrame:
@@ -59,12 +61,12 @@ class Registry:
         """All registered models."""
         if not files.exists(self.spark, self.folder):
             return models_frame(self.spark, [])
-        return self.spark.read.schema(ddl(MODELS)).parquet(self.folder).select(*MODELS)
+        return read_parquet(self.spark, self.folder, MODELS).select(*MODELS)
 
     def adopt(self, models: DataFrame) -> None:
         """Take over the registered versions of another model table, as far as they are not here yet."""
         registered = models.where(F.col("model_version").isNotNull())
-        self._append(registered.join(self.models(), "model_id", "left_anti"))
+        self._add(registered.join(self.models(), "model_id", "left_anti"))
 
     def register(self, model: TreeModel, name: str = MODEL_NAME) -> int:
         """Add a model as the next version of a name, unless it has one already, and return its version."""
@@ -74,8 +76,9 @@ class Registry:
         if known is not None:
             return known
         entry = replace(model, display_name=name, model_version=(highest or 0) + 1, is_default=False)
-        self._append(models_frame(self.spark, [entry]))
+        self._add(models_frame(self.spark, [entry]))
         return entry.model_version
 
-    def _append(self, models: DataFrame) -> None:
-        models.write.mode("append").partitionBy("model_version").parquet(self.folder)
+    def _add(self, models: DataFrame) -> None:
+        # Each model gets a new folder of its own. A plain append would also publish the leftovers of a stopped one.
+        replace_partitions(models, self.folder, "model_version", "model_id", keep_others=True)

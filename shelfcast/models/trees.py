@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.schema import LABEL, MODEL_FEATURES, MODELS
 from shelfcast.sources import files
 from shelfcast.sources.sinks import replace_parquet
-from shelfcast.sources.tables import read_table, summary_frame
+from shelfcast.sources.tables import read_parquet, summary_frame
 
 # Models are sent to every executor. Their size follows from tree count and depth, not from the data; this many
 # nodes, 48 bytes each, is over thirty times a model of 600 trees of depth 8.
@@ -180,7 +180,7 @@ def save_model(spark: SparkSession, model: TreeModel, folder: str) -> None:
 
 def load_model(spark: SparkSession, folder: str) -> TreeModel:
     """Load the model that ``save_model`` stored."""
-    found = collect_models(read_table(spark, f"{folder}/", MODELS)) if files.exists(spark, folder) else []
+    found = collect_models(read_parquet(spark, folder, MODELS)) if files.exists(spark, folder) else []
     if len(found) != 1:
         raise ModelNotFoundError(f"expected one model at {folder}, found {len(found)}")
     return found[0]

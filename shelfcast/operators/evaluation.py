@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import calendar, metrics, windows
 from shelfcast.models.trees import TreeModel
+from shelfcast.operators.forecast_runs import newest_per_day
 from shelfcast.operators.frames import rows_of, stack
 from shelfcast.operators.labels import LABELS, complete_sum, with_all_labels
 from shelfcast.operators.splits import split_by_date
@@ -28,8 +29,10 @@ def naive_forecast(feature: str, horizon: int = HORIZON) -> Column:
 def with_both_forecasts(holdout: DataFrame, model: TreeModel, forecast: DataFrame) -> DataFrame:
     """Every holdout row with the tree model's prediction and, if it has one, the baseline's ``yhat`` of that day.
 
-    The forecast must be unique per series and day. It may be empty.
+    Of a forecast with several runs, told apart by ``issued_at``, the newest counts. It may be empty.
     """
+    if "issued_at" in forecast.columns:
+        forecast = newest_per_day(forecast)
     baseline = forecast.select(*SERIES_DAY, F.col("yhat").alias(BASELINE))
     return holdout.select(*SERIES_DAY, LABEL, model.predict().alias(BOOSTED)).join(baseline, SERIES_DAY, "left")
 

@@ -15,13 +15,13 @@ from shelfcast.operators.panel import daily_series
 from shelfcast.operators.splits import Split, split_by_date, with_series_tail
 from shelfcast.schema import HOLDOUT_DAYS, HORIZON, LOADED_SALES, LOOKBACK_DAYS, SALES, SERIES
 from shelfcast.sources import files
-from shelfcast.sources.sinks import replace_parquet, replace_table
+from shelfcast.sources.sinks import file_count, replace_parquet, replace_partitions, replace_table
 from shelfcast.sources.staging import stage
 from shelfcast.sources.tables import read_table
 
 
 def _publish(features: DataFrame, destination: str, export_folder: str | None) -> DataFrame:
-    table = replace_table(features, destination)
+    table = replace_table(features, destination, bucket_by=SERIES)
     if export_folder:
         replace_parquet(table, export_folder)
     return table
@@ -37,7 +37,8 @@ def build_features(
 ) -> DataFrame:
     """Replace the feature table with one built from raw sales, export it if asked, and return its rows.
 
-    ``source`` and ``destination`` are catalog tables or Parquet locations.
+    ``source`` and ``destination`` are catalog tables or Parquet locations. A catalog table is bucketed by series,
+    so that labels and baselines can be made from it without a shuffle.
     """
     panel = daily_series(read_table(spark, source, SALES), as_of)
     return _publish(feature_table(panel, convention), destination, export_folder)
@@ -80,16 +81,15 @@ def build_frames(
     of series that ended early are moved over.
     """
     rows = labelled(features, label, horizon)
-    train, holdout = f"{folder}/split=train", f"{folder}/split=holdout"
     part = F.when(F.col("in_tail"), "holdout").otherwise("train")
-    writer = with_series_tail(rows, holdout_days).select(*rows.columns, part.alias("split")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy("split").parquet(folder)
+    provisional = with_series_tail(rows, holdout_days).select(*rows.columns, part.alias("split"))
+    replace_partitions(provisional, folder, "split", keep_others=False)
 
-    written = features.sparkSession.read.schema(f"{rows.schema.toDDL()}, split string")
+    written = features.sparkSession.read.schema(provisional.schema)
     tails = stage(written.parquet(folder).where(F.col("split") == "holdout").drop("split"), "tails")
     split = split_by_date(tails, holdout_days)
-    split.train.write.mode("append").parquet(train)
-    split.holdout.write.mode("overwrite").parquet(holdout)
+    split.train.write.mode("append").parquet(f"{folder}/split=train")
+    replace_parquet(split.holdout, f"{folder}/split=holdout")
     return Split(written.parquet(folder).drop("split"), split.cutoff)
 
 
@@ -100,7 +100,7 @@ def export_sorted_panel(panel: DataFrame, folder: str) -> DataFrame:
     """
     series_order = [F.asc_nulls_last(name) for name in SERIES]
     ordered = (
-        panel.repartitionByRange(*series_order)
+        panel.repartitionByRange(file_count(panel.sparkSession), *series_order)
         .sortWithinPartitions(windows.series_day_code())
         .withColumn("series_row_no", F.row_number().over(windows.by_day()))
         .sortWithinPartitions(*series_order, "ds")

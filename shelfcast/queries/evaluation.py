@@ -28,7 +28,7 @@ def quality_gate(
 ) -> DataFrame:
     """Decide whether the latest model's holdout error is acceptable, and record it beside the baseline's."""
     data = Snapshot(spark, data_dir, as_of, output_dir)
-    model, forecast = data.latest_model(), newest_per_day(data.forecasts())
+    model, forecast = data.latest_model(), data.forecasts()
     return model_jobs.run_gate(data.holdout(placeholder_label), model, forecast, data.output("gate.json"), threshold)
 
 
@@ -41,7 +41,7 @@ def evaluation_report(
 ) -> DataFrame:
     """MAE, RMSE, WMAPE, MAPE and bias of the latest model and the stored baseline, also written as JSON."""
     data = Snapshot(spark, data_dir, as_of, output_dir)
-    labelled, forecast = data.labelled(placeholder_label), newest_per_day(data.forecasts())
+    labelled, forecast = data.labelled(placeholder_label), data.forecasts()
     return model_jobs.write_report(labelled, data.latest_model(), forecast, data.output("report.json"), holdout_days)
 
 

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rows that a window has already grouped by series can be joined on series and day where they lie.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Most jobs start with the same rollup and windows. Their generated code stays compiled from one to the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

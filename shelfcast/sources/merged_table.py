@@ -8,10 +8,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.schema import Schema, ddl
+from shelfcast.schema import Schema
 from shelfcast.sources import files
-from shelfcast.sources.sinks import replace_parquet
-from shelfcast.sources.tables import summary_frame
+from shelfcast.sources.sinks import replace_parquet, replace_partitions
+from shelfcast.sources.tables import read_parquet, summary_frame
 
 PART = "part"
 
@@ -65,7 +65,7 @@ class MergedTable:
         pending = self._read_note("staged/_change") if self._has_note("staged/_change") else None
         if pending is None or self._has_note(f"applied/{pending['change_id']}"):
             return
-        self._write("data", self._scan("staged"), overwrite="dynamic")
+        replace_partitions(self._scan("staged"), f"{self.root}/data", PART, keep_others=True)
         for part in pending["partitions"]:
             # A dynamic overwrite passes over a partition that has lost its last row.
             if not files.exists(self.spark, f"{self.root}/staged/{PART}={part}"):
@@ -80,14 +80,11 @@ class MergedTable:
 
     def _replace(self, folder: str, rows: DataFrame) -> None:
         # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
-        self._write(folder, rows.select(*self.schema, self.partition.alias(PART)).hint("rebalance", PART), "static")
-
-    def _write(self, folder: str, rows: DataFrame, overwrite: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        clustered = rows.select(*self.schema, self.partition.alias(PART)).hint("rebalance", PART)
+        replace_partitions(clustered, f"{self.root}/{folder}", PART, keep_others=False)
 
     def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(ddl({**self.schema, PART: "int"})).parquet(f"{self.root}/{folder}")
+        return read_parquet(self.spark, f"{self.root}/{folder}", {**self.schema, PART: "int"})
 
     def _empty(self) -> DataFrame:
         return summary_frame(self.spark, [], self.schema)

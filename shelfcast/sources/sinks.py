@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,24 @@ def replace_parquet(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def replace_table(frame: DataFrame, destination: str) -> DataFrame:
-    """Replace a catalog table or a Parquet folder and return its rows, read back."""
+def replace_partitions(frame: DataFrame, folder: str, *columns: str, keep_others: bool) -> None:
+    """Replace the partitions that the frame has rows for, or the whole folder, whatever the session's default is."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.partitionBy(*columns).parquet(folder)
+
+
+def file_count(spark: SparkSession) -> int:
+    """As many files as the session has shuffle partitions, as far as Spark can number them in five digits."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+
+
+def replace_table(frame: DataFrame, destination: str, bucket_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a catalog table, which can be bucketed, or a Parquet folder, and return its rows, read back."""
     if is_path(destination):
         return replace_parquet(frame, destination)
-    frame.write.mode("overwrite").saveAsTable(destination)
-    return frame.sparkSession.table(destination)
+    spark, writer = frame.sparkSession, frame.write.mode("overwrite")
+    (writer.bucketBy(file_count(spark), *bucket_by) if bucket_by else writer).saveAsTable(destination)
+    return spark.table(destination)
 
 
 def _defined(value: Any) -> Any:

@@ -18,10 +18,15 @@ def is_path(location: str) -> bool:
     return "/" in location or location.endswith(".parquet")
 
 
+def read_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
+    """The schema's columns from Parquet files, without a job to infer them."""
+    return spark.read.schema(ddl(schema)).parquet(location)
+
+
 def read_table(spark: SparkSession, source: str, schema: Schema) -> DataFrame:
     """The schema's columns from Parquet files, or cast to its types from a catalog table or view."""
     if is_path(source):
-        return spark.read.schema(ddl(schema)).parquet(source)
+        return read_parquet(spark, source, schema)
     return spark.table(source).select(*(F.col(name).cast(sql_type) for name, sql_type in schema.items()))
 
 

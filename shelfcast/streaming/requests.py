@@ -86,9 +86,10 @@ class Traffic(StreamJob):
             sums = (F.sum(name).alias(name) for name in requests.TRAFFIC_COUNTS)
             return stored.unionByName(new).groupBy("route", "hour_start").agg(*sums)
 
-        spark, seen = batch.sparkSession, RequestLedger(f"{self.root}/seen", OUTCOME)
-        seen.append(requests.decode(batch), batch_id, weeks_received(batch))
-        first_seen = seen.read(spark).where(F.col("batch_id") == batch_id)
+        spark, weeks = batch.sparkSession, weeks_received(batch)
+        seen = RequestLedger(f"{self.root}/seen", OUTCOME)
+        seen.append(requests.decode(batch), batch_id, weeks)
+        first_seen = seen.read(spark, weeks).where(F.col("batch_id") == batch_id)
         self._hourly(spark).merge(f"batch-{batch_id}", requests.hourly_traffic(first_seen), add_counts)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.functions.calendar import week_start
 from shelfcast.schema import Schema, ddl
 from shelfcast.sources import files
+from shelfcast.sources.sinks import replace_partitions
 from shelfcast.sources.tables import summary_frame
 
 
@@ -46,7 +47,7 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class RequestLedger:
-    """An append-only Parquet folder that holds the rows of each request once, by week received and batch.
+    """An append-only Parquet folder that holds one row for each request, by week received and batch.
 
     Copies of a request share its ``received_at``. However late one arrives, only its own week has to be searched.
     """
@@ -54,24 +55,24 @@ class RequestLedger:
     folder: str
     schema: Schema
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with the partition columns ``week`` and ``batch_id``."""
+    def read(self, spark: SparkSession, weeks: list[date] | None = None) -> DataFrame:
+        """All rows, or those of some weeks without listing the others, with ``week`` and ``batch_id``."""
         stored = {**self.schema, "week": "date", "batch_id": "bigint"}
-        if not files.exists(spark, self.folder):
-            return summary_frame(spark, [], stored)
-        return spark.read.schema(ddl(stored)).parquet(self.folder)
+        wanted = [self.folder] if weeks is None else [f"{self.folder}/week={week}" for week in weeks]
+        if folders := [folder for folder in wanted if files.exists(spark, folder)]:
+            return spark.read.schema(ddl(stored)).option("basePath", self.folder).parquet(*folders)
+        return summary_frame(spark, [], stored)
 
     def append(self, rows: DataFrame, batch_id: int, weeks: list[date]) -> None:
         """Add the rows, received in the given weeks, of requests that no earlier batch held.
 
-        A replay overwrites what the same batch wrote before. A request's rows stay together in one file.
+        A replay overwrites what the same batch wrote before.
         """
         key = [name for name in ("route", "request_id") if name in self.schema]
-        earlier = self.read(rows.sparkSession).where(F.col("week").isin(weeks) & (F.col("batch_id") < batch_id))
+        earlier = self.read(rows.sparkSession, weeks).where(F.col("batch_id") < batch_id)
         fresh = rows.join(earlier.select(*key), key, "left_anti")
         placed = fresh.select(*self.schema, week_start("received_at").alias("week"), F.lit(batch_id).alias("batch_id"))
-        writer = placed.hint("rebalance", "week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("week", "batch_id").parquet(self.folder)
+        replace_partitions(placed.hint("rebalance", "week"), self.folder, "week", "batch_id", keep_others=True)
 
 
 def weeks_received(batch: DataFrame) -> list[date]:

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from shelfcast.operators.labels import forward_label
+from shelfcast.operators.labels import forward_label, labelled
+from shelfcast.operators.panel import by_series
+from shelfcast.plans.feature_jobs import build_features
 from shelfcast.queries.catalog import QUERIES
-from shelfcast.queries.snapshot import Snapshot
+from shelfcast.queries.snapshot import AS_OF, Snapshot
 
 
 # The rollup and the move to series; the radix sort and the windows' own.
@@ -35,6 +37,11 @@ def test_features_and_label_share_their_order_after_a_pruned_scan_and_a_partial_
     assert "Python" not in plan
 
 
+def test_a_catalog_feature_table_is_labelled_without_a_shuffle(spark, tiny, plan_of):
+    table = build_features(spark, Snapshot(spark, tiny).sales_path, AS_OF, "bucketed_features")
+    assert nodes(plan_of(labelled(by_series(table), forward_label)), "Exchange") == 0
+
+
 @pytest.mark.parametrize(
     "name", ["series_date_grid", "stockout_runs", "stockout_masked_features", "lag_autocorrelation", "demand_outliers"]
 )

@@ -64,8 +64,10 @@ STATUSES = {
 @pytest.mark.parametrize("route", STATUSES)
 def test_each_request_gets_one_status(spark, route):
     decoded = requests.decode(log(spark, route, STATUSES[route]))
-    assert decoded.count() == len(STATUSES[route])
-    assert dict(decoded.select("body", "status").collect()) == STATUSES[route]
+    statuses = column(decoded, "status", "request_id")
+    assert dict(zip(STATUSES[route], statuses, strict=True)) == STATUSES[route]
+    refused = {body: status for body, status in STATUSES[route].items() if status != "ok"}
+    assert dict(requests.refused(decoded).select("body", "status").collect()) == refused
 
 
 def test_features_are_ordered_and_absent_ones_are_zero(spark):
