@@ -38,14 +38,15 @@ def identified(frame: DataFrame) -> DataFrame:
     return frame.where(has_ids())
 
 
-def daily_totals(sales: DataFrame) -> DataFrame:
-    """The additive totals of each series and day. Null is an id like any other."""
+def daily_totals(sales: DataFrame, *extra: Column) -> DataFrame:
+    """The additive totals of each series and day, with any extra aggregates. Null is an id like any other."""
     return sales.groupBy(*SERIES, F.to_date("sale_date").alias("ds")).agg(
         F.sum("units_sold").alias("units"),
         F.sum("unit_price").alias("price_sum"),
         F.count("unit_price").alias("price_count"),
         F.sum("promo_flag").alias("promo_touches"),
         F.count("*").alias("n_rows"),
+        *extra,
     )
 
 

@@ -5,36 +5,40 @@ from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions import windows
 from shelfcast.functions.calendar import wall_clock
 from shelfcast.functions.numeric import differs
-from shelfcast.operators import forecast_runs
+from shelfcast.operators import forecast_runs, panel
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.frames import same_key
-from shelfcast.operators.panel import TOTALS, add_totals, daily_series, daily_totals, in_lookback, panel_from_totals
 from shelfcast.schema import FEATURE_TABLE, FORECAST_RUNS, SERIES, SERIES_DAY, SERIES_DAY_KEY
 from shelfcast.sources.merged_table import MergedTable, by_month
 from shelfcast.sources.staging import stage
 
 
+def _add_load(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
+    return panel.add_totals(stored.unionByName(totals), *loads)
+
+
 class StoredPanel:
     """The daily panel, stored as additive totals so that a late row can be added to any day."""
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = {**SERIES_DAY_KEY, **TOTALS, "first_load": "int", "last_load": "int"}
+        schema = {**SERIES_DAY_KEY, **panel.TOTALS, "first_load": "int", "last_load": "int"}
         self._table = MergedTable(spark, root, schema, by_month("ds"))
 
     def merge(self, sales: DataFrame, load: int) -> None:
         """Add the sales of a numbered load. A load that is already in the panel is skipped."""
-        totals = daily_totals(sales).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-        loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
-        self._table.merge(f"load-{load}", totals, lambda stored, new: add_totals(stored.unionByName(new), *loads))
+        totals = panel.daily_totals(sales).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+        self._table.merge(f"load-{load}", totals, _add_load)
 
     def read(self, *extra: str) -> DataFrame:
         """The panel, with any of ``n_rows``, ``first_load`` and ``last_load``."""
-        return panel_from_totals(self._table.read(), *extra)
+        return panel.panel_from_totals(self._table.read(), *extra)
 
 
 class StoredForecasts:
@@ -63,13 +67,19 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return pairs.select(*row, change_type.alias("change_type")).where(F.col("change_type").isNotNull())
 
 
-def _touched_series(rows: DataFrame, touched: DataFrame, *conditions: Column) -> DataFrame:
-    same_series = same_key("rows", "touched", SERIES)
-    return rows.alias("rows").join(touched.alias("touched"), [*same_series, *conditions], "left_semi")
+def _stored_rows_affected(stored: DataFrame, new_sales: DataFrame) -> DataFrame:
+    """The stored feature rows of each series from its earliest day with a new sale on."""
+    touched = stage(new_sales.groupBy(*SERIES).agg(F.to_date(F.min("sale_date")).alias("since")), "touched")
+    recent = stored.where(F.col("ds") >= touched.agg(F.min("since")).first()[0])
+    affected = [*same_key("stored", "touched", SERIES), F.col("ds") >= F.col("since")]
+    return recent.alias("stored").join(touched.alias("touched"), affected, "left_semi")
 
 
-def _touched_days(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return _touched_series(rows, touched, F.col("ds") >= F.col("since"))
+def _rebuilt_rows_affected(sales: DataFrame, is_new: Column) -> DataFrame:
+    """The same days of a rebuilt feature table. A flag is carried along each series, which takes no join."""
+    days = panel.panel_from_totals(panel.daily_totals(sales, F.bool_or(is_new).alias("affected")), "affected")
+    from_then_on = F.bool_or("affected").over(windows.rows(Window.unboundedPreceding, 0))
+    return feature_table(panel.by_series(days).withColumn("affected", from_then_on)).where("affected").drop("affected")
 
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -85,23 +95,20 @@ class StoredFeatures:
 
     def create(self, sales: DataFrame, as_of: date) -> None:
         """Write the table for the first time. Later calls do nothing."""
-        self._table.merge("created", feature_table(daily_series(sales, as_of)), lambda _, features: features)
+        self._table.merge("created", feature_table(panel.daily_series(sales, as_of)), lambda _, features: features)
 
     def refresh(self, loaded_sales: DataFrame, as_of: date, loaded_since: datetime | None = None) -> DataFrame:
         """Make the table equal to a rebuild from all the sales, and return the rows that this changed.
 
         If the table already reflects the same ``as_of`` and every row loaded before ``loaded_since``, only series
-        with later rows are recomputed and compared, each from its earliest such day on.
+        with later rows are compared, each from its earliest such day on.
         """
         self._table.recover()
-        old, panel = self.read(), daily_series(loaded_sales, as_of)
         if loaded_since is None:
-            new = feature_table(panel)
+            old, new = self.read(), feature_table(panel.daily_series(loaded_sales, as_of))
         else:
-            arrivals = in_lookback(loaded_sales, as_of).where(F.col("loaded_at") >= wall_clock(loaded_since))
-            touched = stage(arrivals.groupBy(*SERIES).agg(F.to_date(F.min("sale_date")).alias("since")), "touched")
-            old = _touched_days(old.where(F.col("ds") >= touched.agg(F.min("since")).first()[0]), touched)
-            new = _touched_days(feature_table(_touched_series(panel, touched)), touched)
+            sales, is_new = panel.in_lookback(loaded_sales, as_of), F.col("loaded_at") >= wall_clock(loaded_since)
+            old, new = _stored_rows_affected(self.read(), sales.where(is_new)), _rebuilt_rows_affected(sales, is_new)
 
         changes = stage(feature_changes(old, new), "feature-changes")
         self._table.merge(f"refresh-{uuid.uuid4().hex}", changes, _apply_changes)
