@@ -10,6 +10,7 @@ from shelfcast.session import get_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
