@@ -79,6 +79,12 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     return model_jobs.write_report(labelled, load_model(spark, args.model), forecast, args.json_file, args.holdout_days)
 
 
+def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Decide whether a saved model passes on a holdout frame."""
+    holdout, forecast = read_daily_frame(spark, args.holdout), read_daily_frame(spark, args.forecast)
+    return model_jobs.run_gate(holdout, load_model(spark, args.model), forecast, args.json_file, args.threshold)
+
+
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the whole flow, from raw sales to a registered model."""
     run = forecast_run.ForecastRun(
@@ -106,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         "--label": {"choices": LABELS, "default": "forward"},
         "--horizon": {"type": int, "default": schema.HORIZON},
         "--holdout-days": {"type": int, "default": schema.HOLDOUT_DAYS},
+        "--threshold": {"type": float, "default": schema.WMAPE_THRESHOLD, "help": "highest WMAPE that passes"},
         "--overrides": {"help": "JSON file with training parameters"},
     }
 
@@ -142,10 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--holidays", help="table of ds and holiday")
 
     command("report", _report, "labelled", "model", "forecast", "json_file", "--holdout-days")
+    command("gate", _gate, "holdout", "model", "forecast", "json_file", "--threshold")
 
-    locations = ("sales", "feature_table", "folder", "registry")
-    add = command("run", _run, *locations, "--as-of", "--label", "--horizon", "--holdout-days", "--overrides")
-    add("--threshold", type=float, default=schema.WMAPE_THRESHOLD)
+    options = ("--as-of", "--label", "--horizon", "--holdout-days", "--overrides", "--threshold")
+    add = command("run", _run, "sales", "feature_table", "folder", "registry", *options)
     add("--model-name", default=schema.MODEL_NAME)
     return parser
 

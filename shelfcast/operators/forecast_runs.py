@@ -7,7 +7,8 @@ from shelfcast.schema import FORECAST_RUNS, HORIZON, SERIES, SERIES_DAY, Schema
 
 VALUES = ["yhat", "yhat_lower", "yhat_upper"]
 
-# The newest forecast of a series-day, with the issue time of every run that has forecast it.
+# The newest forecast of a series-day, with the issue time of every run that has forecast it. That list grows with
+# the number of runs, not with the number of rows.
 MERGED_RUNS: Schema = {**FORECAST_RUNS, "runs": "array<timestamp_ntz>"}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import array_literal
-from shelfcast.sources.staging import freeze
+from shelfcast.sources.staging import freeze, stage
 
 # monotonically_increasing_id numbers the rows of a partition in its lower 33 bits.
 ROW_IN_PARTITION = (1 << 33) - 1
@@ -36,6 +36,15 @@ def same_key(left: str, right: str, key: Iterable[str]) -> list[Column]:
     return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key]
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join rows, a large share of which may have one key, to a computed frame with one row per key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle. An
+    aggregate on the same key would share the join's shuffle and prevent that, so the lookup is staged first.
+    """
+    return rows.join(stage(lookup, "lookup"), key, how)
+
+
 def with_row_numbers(ordered: DataFrame, column: str) -> DataFrame:
     """Number a range-partitioned, sorted frame from 1 without moving it to one task.
 

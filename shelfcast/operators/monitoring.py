@@ -11,7 +11,7 @@ from shelfcast.models.trees import TreeModel
 from shelfcast.operators import forecast_runs
 from shelfcast.operators.evaluation import BASELINE, BOOSTED, RANKING_DECIMALS
 from shelfcast.operators.features import feature_table
-from shelfcast.operators.frames import with_every_group
+from shelfcast.operators.frames import join_lookup, with_every_group
 from shelfcast.operators.panel import observed_units
 from shelfcast.schema import HORIZON, MODEL_FEATURES, SERIES, SERIES_DAY, WMAPE_THRESHOLD
 from shelfcast.sources.staging import stage
@@ -99,8 +99,7 @@ def served_accuracy(responses: DataFrame, panel: DataFrame, as_of: date) -> Data
     days = asked.select(*question).distinct().withColumn("ds", F.explode(week))
     outcomes = days.join(sales, SERIES_DAY).groupBy(*question).agg(F.sum("units").alias("y"))
     errors = metrics.error_measures(F.col("y"), F.col("yhat"), ["wmape", "bias"], where=F.col("y").isNotNull())
-    # Both sides of this join are plain scans, which lets adaptive execution split a much-asked series and day.
-    answered = asked.join(stage(outcomes, "outcomes"), question, "left")
+    answered = join_lookup(asked, outcomes, question, "left")
     return answered.groupBy("store_id").agg(F.count("*").alias("n_requests"), F.count("y").alias("n_matched"), *errors)
 
 
@@ -141,8 +140,7 @@ def feature_skew(items: DataFrame, features: DataFrame) -> DataFrame:
     asked = stage(items.select(*SERIES, F.to_date("received_at").alias("ds"), "features"), "sent-features")
     stored = F.array(*(F.col(name).cast("double") for name in MODEL_FEATURES)).alias("stored")
     known = features.join(asked.select(*SERIES_DAY).distinct(), SERIES_DAY, "left_semi").select(*SERIES_DAY, stored)
-    # Both sides of this join are plain scans, which lets adaptive execution split a much-asked series and day.
-    pairs = asked.join(stage(known, "stored-features"), SERIES_DAY).withColumn("feature", F.lit(MODEL_FEATURES))
+    pairs = join_lookup(asked, known, SERIES_DAY).withColumn("feature", F.lit(MODEL_FEATURES))
     gap = F.col("features") - F.col("stored")
     summary = (
         pairs.select(F.inline(F.arrays_zip("feature", "features", "stored")))

@@ -14,7 +14,7 @@ from shelfcast.operators.features import (
     recent_history,
     with_features,
 )
-from shelfcast.operators.frames import stack
+from shelfcast.operators.frames import join_lookup, stack
 from shelfcast.operators.panel import identified
 from shelfcast.schema import HORIZON, LABEL, SERIES, SERIES_DAY
 from shelfcast.sources.staging import stage
@@ -67,7 +67,7 @@ def cold_start(panel: DataFrame, as_of: date) -> DataFrame:
     selling = stage(series.where(F.col("n_days") > 0), "recent-series")
     products = selling.groupBy("sku_id").agg((F.sum("units") / F.sum("n_days")).alias("product_mean"))
     daily = (F.col("units") + PRODUCT_WEIGHT * F.col("product_mean")) / (F.col("n_days") + PRODUCT_WEIGHT)
-    new = selling.where(~F.col("has_features")).join(products, "sku_id")
+    new = join_lookup(selling.where(~F.col("has_features")), products, ["sku_id"])
     return new.select(*SERIES, "n_days", "units", "product_mean", (HORIZON * daily).alias("yhat"))
 
 

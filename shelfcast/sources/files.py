@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +11,14 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def _resolve_text(spark: SparkSession, location: str):
+    """On a local disk, Hadoop keeps a checksum beside each file and would refuse one that was edited by hand."""
+    file_system, path = _resolve(spark, location)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    return file_system, path
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, location)
@@ -34,7 +43,7 @@ def holds(spark: SparkSession, folder: str, suffix: str) -> bool:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a UTF-8 file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _resolve_text(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -44,7 +53,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a UTF-8 file, replacing an earlier one."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _resolve_text(spark, location)
     stream = file_system.create(path, True)
     try:
         stream.write(text.encode())

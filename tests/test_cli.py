@@ -4,6 +4,7 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.models.registry import Registry
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -21,6 +22,14 @@ def test_steps_chain_from_generated_demand_to_a_report(shelfcast, tmp_path):
     shelfcast("baseline {out}/features {out}/forecast --holidays {data}/us_holidays.parquet")
     shelfcast("report {out}/frames {out}/model {out}/forecast {out}/report.json")
     assert json.loads((tmp_path / "report.json").read_text())["boosted"]["wmape"] < 0.35
+    shelfcast("gate {out}/frames/split=holdout {out}/model {out}/forecast {out}/gate.json --threshold 0.001")
+    assert json.loads((tmp_path / "gate.json").read_text())["passed"] is False
+
+
+def test_a_backfill_that_knows_all_sales_equals_the_feature_build(spark, shelfcast, tmp_path):
+    shelfcast("features {data}/pos_daily.parquet {out}/built --as-of 2024-06-30")
+    shelfcast("backfill {data}/pos_daily.parquet {out}/backfilled --as-of 2024-06-30 --loaded-before 2030-01-01")
+    assert_same_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("built", "backfilled")))
 
 
 def test_whole_flow_registers_under_the_given_name(spark, shelfcast, tmp_path):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shelfcast.operators.frames import join_lookup
 from shelfcast.operators.labels import forward_label, labelled
 from shelfcast.operators.panel import by_series
 from shelfcast.plans.feature_jobs import build_features
@@ -62,3 +63,14 @@ def test_rows_visit_the_python_workers_once(spark, tiny, plan_of, name):
 def test_a_body_is_decoded_once_and_shuffled_once(spark, tiny, plan_of, name):
     plan = plan_of(QUERIES[name](spark, tiny))
     assert (plan.count("decode("), nodes(plan, "Exchange")) == (1, 1)
+
+
+def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = session.range(100_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(joined)

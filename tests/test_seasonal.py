@@ -90,8 +90,13 @@ def test_independence_day_lifts_the_forecast(spark, small):
 
 
 def test_backtest_is_accurate_and_its_intervals_hold(spark, small):
-    days = baseline.baseline_holdout_backtest(spark, small).toPandas()
-    assert (days.ds.min(), days.ds.max()) == (date(2025, 6, 3), date(2025, 6, 30))
+    held_out = f"""
+        SELECT store_id, sku_id, ds, units
+        FROM (SELECT *, ds > max(ds) OVER () - 28 AS late FROM ({FEATURES}) WHERE {IDENTIFIED} AND units IS NOT NULL)
+        QUALIFY late AND count(*) FILTER (NOT late) OVER (PARTITION BY store_id, sku_id) >= 180"""
+    backtest = baseline.baseline_holdout_backtest(spark, small).toArrow()
+    assert_same_rows(backtest.select([*SERIES, "ds", "units"]), run_sql(small, held_out))
+    days = backtest.to_pandas()
     assert (days.yhat - days.units).abs().sum() <= days.units.abs().sum() / 2
     assert 0.65 <= days.units.between(days.yhat_lower, days.yhat_upper).mean() <= 0.92
 
