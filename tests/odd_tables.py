@@ -1,4 +1,4 @@
-"""Every exact query on tables built to be awkward, and on tables with no rows at all."""
+"""Tables built to be awkward: nulls, copies, gaps, returns, constant series, look-alike ids and wrong clocks."""
 
 import random
 import shutil
@@ -7,10 +7,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
-
-from shelfcast.queries.catalog import QUERIES
-from tests.support import STATEMENTS, assert_same_rows, run_sql
 
 LAST_DAY = datetime(2025, 6, 30)
 GROWING_TABLES = ["pos_daily", "past_forecasts", "predict_requests", "batch_requests"]
@@ -56,16 +52,3 @@ def copy_tables(source: str, folder: Path, rows: dict[str, list[tuple]]) -> str:
         else:
             shutil.copy(path, folder)
     return str(folder)
-
-
-@pytest.fixture(scope="module", params=["odd", "empty"])
-def tables(request, tiny, tmp_path_factory) -> str:
-    rng = random.Random(3)
-    odd = {"pos_daily": list(odd_sales(rng)), "past_forecasts": list(odd_forecasts(rng))}
-    rows = odd if request.param == "odd" else dict.fromkeys(GROWING_TABLES, [])
-    return copy_tables(tiny, tmp_path_factory.mktemp(request.param), rows)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables), run_sql(tables, STATEMENTS[name]))

@@ -1,11 +1,31 @@
-"""Every query with one exact result gives the rows of its DuckDB statement."""
+"""Every query with one exact result gives the rows of its DuckDB statement, on usual, awkward and empty tables."""
+
+import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfcast.queries.catalog import QUERIES
+from tests.odd_tables import GROWING_TABLES, copy_tables, odd_forecasts, odd_sales
 from tests.support import STATEMENTS, assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def datasets(tiny, tmp_path_factory) -> dict[str, str]:
+    rng = random.Random(3)
+    variants = {
+        "odd": {"pos_daily": list(odd_sales(rng)), "past_forecasts": list(odd_forecasts(rng))},
+        "empty": dict.fromkeys(GROWING_TABLES, []),
+    }
+    built = {kind: copy_tables(tiny, tmp_path_factory.mktemp(kind), rows) for kind, rows in variants.items()}
+    return {"usual": tiny, **built}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, tiny, name):
-    assert_same_rows(QUERIES[name](spark, tiny), run_sql(tiny, STATEMENTS[name]))
+def test_query_matches_its_sql(spark, datasets, subtests, name):
+    # On tables this small a query is mostly planning, so the three runs overlap well.
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda folder: QUERIES[name](spark, folder).toArrow(), datasets.values())
+    for (kind, folder), result in zip(datasets.items(), results):
+        with subtests.test(tables=kind):
+            assert_same_rows(result, run_sql(folder, STATEMENTS[name]))
