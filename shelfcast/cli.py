@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfcast COMMAND ...``, or ``spark-submit shelfcast/__main__.py COMMAND ...``."""
+"""The command line: ``python -m shelfcast COMMAND ...``."""
 
 import argparse
 import inspect
@@ -7,9 +7,12 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast import schema
+from shelfcast.functions.request_body import BATCH, SINGLE
 from shelfcast.models import boosting
+from shelfcast.models.registry import Registry, pinned_model
 from shelfcast.models.trees import load_model
 from shelfcast.operators.features import OFFLINE, WAREHOUSE, feature_table
 from shelfcast.operators.labels import LABELS
@@ -19,7 +22,8 @@ from shelfcast.queries.catalog import QUERIES
 from shelfcast.session import get_session
 from shelfcast.sources.sinks import replace_table
 from shelfcast.sources.synthetic import synthetic_panel
-from shelfcast.sources.tables import read_daily_frame, read_table
+from shelfcast.sources.tables import read_daily_frame, read_stream, read_table
+from shelfcast.streaming.requests import BatchScoring, SingleScoring
 
 Arguments = argparse.Namespace
 
@@ -103,6 +107,22 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return flow(spark, run)
 
 
+def _pin(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Mark a registered version as the default, to roll serving back or forward to it."""
+    registry = Registry(spark, args.registry)
+    registry.mark_default(args.version, args.model_name)
+    return registry.models().drop("nodes").orderBy("display_name", "model_version")
+
+
+def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer the requests that arrive in a folder with the default version, or the latest if none is marked."""
+    model = pinned_model(Registry(spark, args.registry).models(), args.model_name)
+    job = (BatchScoring if args.route == BATCH else SingleScoring)(args.folder, model)
+    log = read_stream(spark, args.requests, schema.REQUEST_LOG, args.files_per_batch)
+    job.start(log.withColumn("route", F.lit(args.route)), args.interval).awaitTermination()
+    return job.read(spark)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand forecasting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -113,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         "--horizon": {"type": int, "default": schema.HORIZON},
         "--holdout-days": {"type": int, "default": schema.HOLDOUT_DAYS},
         "--threshold": {"type": float, "default": schema.WMAPE_THRESHOLD, "help": "highest WMAPE that passes"},
+        "--model-name": {"default": schema.MODEL_NAME},
         "--overrides": {"help": "JSON file with training parameters"},
     }
 
@@ -151,9 +172,16 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "labelled", "model", "forecast", "json_file", "--holdout-days")
     command("gate", _gate, "holdout", "model", "forecast", "json_file", "--threshold")
 
-    options = ("--as-of", "--label", "--horizon", "--holdout-days", "--overrides", "--threshold")
-    add = command("run", _run, "sales", "feature_table", "folder", "registry", *options)
-    add("--model-name", default=schema.MODEL_NAME)
+    options = ("--as-of", "--label", "--horizon", "--holdout-days", "--overrides", "--threshold", "--model-name")
+    command("run", _run, "sales", "feature_table", "folder", "registry", *options)
+
+    add = command("pin", _pin, "registry", "--model-name")
+    add("version", type=int)
+
+    add = command("serve", _serve, "requests", "registry", "folder", "--model-name")
+    add("--route", choices=(SINGLE, BATCH), default=SINGLE)
+    add("--interval", help="keep running, with a batch every so often, such as '1 minute'")
+    add("--files-per-batch", type=int)
     return parser
 
 

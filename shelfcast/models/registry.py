@@ -1,5 +1,6 @@
 """Model versions under a stable name: finding the one to serve, and adding new ones."""
 
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from shelfcast.models.trees import ModelNotFoundError, TreeModel, collect_models, models_frame
 from shelfcast.schema import MODEL_NAME, MODELS
 from shelfcast.sources import files
-from shelfcast.sources.sinks import replace_partitions
+from shelfcast.sources.sinks import replace_partitions, write_json
 from shelfcast.sources.tables import read_parquet
 
+DEFAULTS_FILE = "_defaults.json"
+
 
 def versions(models: DataFrame, name: str = MODEL_NAME) -> DataFrame:
     """The registered rows of a name."""
@@ -61,7 +64,10 @@ class Registry:
         """All registered models."""
         if not files.exists(self.spark, self.folder):
             return models_frame(self.spark, [])
-        return read_parquet(self.spark, self.folder, MODELS).select(*MODELS)
+        is_default = F.col("is_default")
+        for name, model_id in self._defaults().items():
+            is_default = F.when(F.col("display_name") == name, F.col("model_id") == model_id).otherwise(is_default)
+        return read_parquet(self.spark, self.folder, MODELS).withColumn("is_default", is_default).select(*MODELS)
 
     def adopt(self, models: DataFrame) -> None:
         """Take over the registered versions of another model table, as far as they are not here yet."""
@@ -79,6 +85,15 @@ class Registry:
         self._add(models_frame(self.spark, [entry]))
         return entry.model_version
 
+    def mark_default(self, version: int, name: str = MODEL_NAME) -> None:
+        """Make a version the one that ``pinned_model`` finds. The mark is kept apart from the stored versions."""
+        marks = {**self._defaults(), name: pinned_model(self.models(), name, version).model_id}
+        write_json(self.spark, marks, f"{self.folder}/{DEFAULTS_FILE}")
+
+    def _defaults(self) -> dict[str, int]:
+        location = f"{self.folder}/{DEFAULTS_FILE}"
+        return json.loads(files.read_text(self.spark, location)) if files.exists(self.spark, location) else {}
+
     def _add(self, models: DataFrame) -> None:
         # Each model gets a new folder of its own. A plain append would also publish the leftovers of a stopped one.
         replace_partitions(models, self.folder, "model_version", "model_id", keep_others=True)

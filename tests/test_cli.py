@@ -4,7 +4,8 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.models.registry import Registry
-from tests.support import assert_same_rows
+from shelfcast.schema import MODELS
+from tests.support import assert_same_rows, column, frame, model_row
 
 
 @pytest.fixture
@@ -38,6 +39,16 @@ def test_whole_flow_registers_under_the_given_name(spark, shelfcast, tmp_path):
     assert Registry(spark, str(tmp_path / "registry")).models().first()[1:3] == ("outlets", 1)
 
 
+def test_serving_follows_a_rollback(spark, shelfcast, tmp_path):
+    versions = [model_row(1, 1, base=10.0), model_row(2, 2, base=20.0)]
+    Registry(spark, str(tmp_path / "registry")).adopt(frame(spark, MODELS, versions))
+    shelfcast("serve {data}/predict_requests.parquet {out}/registry {out}/before")
+    shelfcast("pin {out}/registry 1")
+    shelfcast("serve {data}/predict_requests.parquet {out}/registry {out}/after --files-per-batch 1")
+    for folder, yhat in {"before": 20, "after": 10}.items():
+        assert set(column(spark.read.parquet(str(tmp_path / folder / "responses")), "yhat", "request_id")) == {yhat}
+
+
 def test_query_saves_its_result(spark, shelfcast, tmp_path):
     shelfcast("query total_units_by_day {data} --as-of 2025-01-31 --save {out}/totals")
     assert str(spark.read.parquet(str(tmp_path / "totals")).agg({"ds": "max"}).first()[0]) == "2025-01-31"

@@ -96,6 +96,15 @@ def test_registry_numbers_versions_and_takes_a_model_once(spark, tmp_path):
     assert column(rows.withColumn("yhat", pinned_model(registry.models(), version=1).predict()), "yhat") == [3, 1]
 
 
+def test_the_default_mark_moves_within_its_name_only(spark, models, tmp_path):
+    registry = Registry(spark, str(tmp_path))
+    registry.adopt(models)
+    registry.mark_default(2)
+    with pytest.raises(ModelNotFoundError):
+        registry.mark_default(7)
+    assert column(registry.models().where("is_default"), "model_id", "model_id") == [20, 60]
+
+
 def test_promotion_registers_passing_candidates_once_and_leaves_earlier_files_alone(spark, models, tmp_path):
     registry = Registry(spark, str(tmp_path))
     holdout = with_features(series(spark, [1, 1])).withColumn(LABEL, F.lit(10.0))
