@@ -1,7 +1,7 @@
 """Boosted-tree models, stored as one table row each and applied as columns.
 
-Trees are walked with NumPy over Arrow batches. Written out as CASE expressions, even 60 trees outgrow what the
-JVM will compile to machine code and score about ten times slower.
+Trees are walked with NumPy over Arrow batches. Written out as a SQL expression, 60 shallow trees already score
+about ten times slower, and a full model has two hundred times as many nodes.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
