@@ -70,11 +70,24 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise OSError(f"could not create {location}")
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder unless it is there, and return its full URI."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.mkdirs(path):
+        raise OSError(f"could not create {location}")
+    return qualified(spark, location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder. That folder, and nothing else, is removed when the application ends."""
     location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    make_folder(spark, location)
     file_system, path = _resolve(spark, location)
-    if not file_system.mkdirs(path):
-        raise OSError(f"could not create {location}")
     file_system.deleteOnExit(path)
     return location
