@@ -1,16 +1,40 @@
 """The corpus operators with their production settings, each over the whole of its table in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import read, texts
+from shelfcast.llm.decontamination import contamination_report
 from shelfcast.llm.jaccard_join import similarity_classes
 from shelfcast.llm.line_dedup import drop_common_lines
+from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.pseudonyms import pseudonymise
+from shelfcast.llm.substring_dedup import remove_repeated_strings
+from shelfcast.llm.token_store import read_tokens, write_tokens
+from shelfcast.llm.toxicity import ToxicityModel, train_toxicity
+from shelfcast.sources.staging import scratch_folder
 
 # Spark hides settings with "secret" in their name from its logs. The fallback is public, and so protects nothing.
 KEY_SETTING, DEMONSTRATION_KEY = "spark.shelfcast.pseudonyms.secret", "a public key, for demonstration only"
 
+END_ID = 2
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model of the labelled documents that are not held out."""
+    return train_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, the verdict, and whether its label was held out."""
+    scored = toxicity_model(spark, sf_dir).score(texts(read(spark, sf_dir, "documents")))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with pseudonyms for its personal values, under the key in the session's ``KEY_SETTING``."""
@@ -19,12 +43,41 @@ def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rewritten.withColumn("n_replaced", F.size("pii_spans"))
 
 
+def token_store_round_trip(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents to a token store and read it back: each one's place, length and checksum."""
+    folder = output_dir or scratch_folder(spark, "token-store")
+    write_tokens(read(spark, sf_dir, "documents"), folder, END_ID)
+    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its class and its number of links at a five-word Jaccard similarity of 0.8 or more."""
+    return similarity_classes(read(spark, sf_dir, "documents"), ngram=5, threshold=0.8)
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the lines dropped because five or more documents hold them, and a digest of the rest."""
     kept = drop_common_lines(texts(read(spark, sf_dir, "documents")), min_chars=40, min_docs=5)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its class and its number of links at a five-word Jaccard similarity of 0.8 or more."""
-    return similarity_classes(read(spark, sf_dir, "documents"), ngram=5, threshold=0.8)
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, word for word or with other numbers, names or units."""
+    return contamination_report(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the bytes removed as 50-byte strings of an earlier document, and a digest of the rest."""
+    cut = remove_repeated_strings(read(spark, sf_dir, "documents"), match_bytes=50)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def length_bucket_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens, in pieces of up to 4,096, assigned to batches of up to 65,536 padded tokens."""
+    return pack_documents(read(spark, sf_dir, "documents"), max_length=4096, n_buckets=16, token_budget=65_536)
