@@ -16,7 +16,7 @@ PUNCTUATION = string.punctuation + "«»‘’‚“”„…¡¿"
 MIN_MATCH = 6
 
 # zstandard stores a block raw if it barely shrinks, which would hide a small saving. These bytes always shrink.
-FILLER = "\0" * 16
+FILLER = "\0" * 32
 
 
 def word_windows(column: pa.Array, size: int) -> tuple[pa.DictionaryArray, np.ndarray]:
