@@ -5,6 +5,8 @@ items' windows, which says where an item may lie in a document. Only those docum
 words one by one and to check that the slots were refilled consistently.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +71,13 @@ def _side_by_side(corpus: DataFrame, items: DataFrame, alignments: DataFrame) ->
     return aligned.select("doc_id", "item_id", "shift", F.transform("item_words", pair).alias("pairs"))
 
 
-def _in_fitting_windows(window: int) -> Column:
-    """The pairs that lie in a whole window of pairs that fit."""
+def _in_windows_of(window: int, holds: Callable[[Column], Column]) -> Column:
+    """A generator of one array: the pairs that lie in a whole window of pairs for which a condition holds.
+
+    As a plain column, the optimiser would copy the expression into every condition on it.
+    """
     windows = F.transform(F.sequence(F.lit(1), F.size("pairs") - window + 1), lambda at: F.slice("pairs", at, window))
-    return F.array_distinct(F.flatten(F.filter(windows, lambda pairs: F.forall(pairs, lambda pair: pair["fits"]))))
+    return F.explode(F.array(F.array_distinct(F.flatten(F.filter(windows, lambda pairs: F.forall(pairs, holds))))))
 
 
 def _is_consistent(slots: Column) -> Column:
@@ -91,8 +96,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 8,
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. An occurrence is made of
     runs of ``window`` or more words that fit the item's template, ``n_words`` in all, of which ``n_changed`` are slots
-    with another value. It counts if ``min_words`` of them, or all of a shorter item, are unchanged. It also counts if
-    that many fit, at least half of them are not slots, and the slots are consistent.
+    with another value. It counts if ``min_words`` of them, or all of a shorter item, lie in runs without any change.
+    It also counts if that many fit, at least half of them are not slots, and the slots are consistent.
 
     Items with fewer than ``window`` words, null and empty ones too, cannot be told from common phrases and match
     nothing. Documents with a null id are not searched; null and empty texts hold nothing; long ones are searched
@@ -101,13 +106,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 8,
     """
     corpus, items = texts(docs).where(F.col("doc_id").isNotNull()), _items(benchmark, window)
     found = _side_by_side(corpus, items, stage(_alignments(corpus, items, window), "benchmark-alignments"))
-    # A generator keeps the optimiser from copying this expression into every condition on it.
-    found = found.withColumn("covered", F.explode(F.array(_in_fitting_windows(window))))
+    found = found.withColumn("covered", _in_windows_of(window, lambda pair: pair["fits"]))
+    found = found.withColumn("verbatim", _in_windows_of(window, lambda pair: pair["found"] == pair["original"]))
     slots = F.filter("covered", lambda pair: pair["token"] != pair["original"])
     n_words, n_changed = F.size("covered"), F.size(F.filter("covered", lambda pair: pair["found"] != pair["original"]))
     needed = F.least(F.lit(min_words), F.size("pairs"))
     refilled = (n_words >= needed) & (2 * F.size(slots) <= n_words) & _is_consistent(slots)
-    return found.where((n_words - n_changed >= needed) | refilled).select(
+    return found.where((F.size("verbatim") >= needed) | refilled).select(
         "doc_id",
         "item_id",
         (F.col("shift") + F.get("covered", 0)["place"]).alias("start_word"),
