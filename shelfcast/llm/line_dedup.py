@@ -175,7 +175,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_docs: int, task_prob
         pairs = zip(lines.rows.tolist(), lines.hashes[:, 1].tolist())
         return lines.without(np.array([fingerprint in doomed[row] for row, fingerprint in pairs], bool))
 
-    paired = probes.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
+    paired = probes.drop("copies").groupBy("shard", "copy").cogroup(shards.drop("copies").groupBy("shard", "copy"))
     verdicts = f"verdicts_{uuid.uuid4().hex}"
     hits = paired.applyInArrow(probe, "doc_id bigint, low bigint")
     judged = docs.join(hits.groupBy("doc_id").agg(F.collect_list("low").alias(verdicts)), "doc_id", "left")
