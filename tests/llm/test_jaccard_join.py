@@ -56,7 +56,7 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 
 def test_odd_rows_and_a_group_cut_into_tiles_match_brute_force(spark):
     rng = random.Random(2)
-    base, edge, long = words(rng, 100), words(rng, 55), prose(rng, 40_000)
+    base, edge, long = words(rng, 100), words(rng, 60), prose(rng, 40_000)
     docs = {}
     for doc_id in range(60):
         edited = list(base)
