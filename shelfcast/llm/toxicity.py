@@ -32,7 +32,7 @@ STEM_CHARS = range(5, 11)
 MIN_EVIDENCE = 7.0
 
 # There is one threshold for each of these shares of ordinary windows that may exceed it.
-FALSE_ALARM_RATES = (1e-2, 1e-3, 1e-4, 1e-5)
+FALSE_ALARM_RATES = (1e-2, 3e-3, 1e-3, 3e-4, 1e-4, 3e-5, 1e-5)
 
 # Savings are tallied from 0 bytes or less up to this many or more.
 TOP_SAVING = 15
