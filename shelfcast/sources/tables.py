@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from shelfcast.schema import Schema, ddl
 from shelfcast.sources import files
 
+MICROS_PER_DAY = 86_400 * 10**6
+
 
 def is_path(location: str) -> bool:
     """Whether a location names Parquet files. Anything without a slash or that suffix is a catalog table."""
@@ -23,21 +26,50 @@ def read_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFram
     return spark.read.schema(ddl(schema)).parquet(location)
 
 
+def _stored_schema(spark: SparkSession, location: str) -> StructType:
+    """The columns that Parquet files really have. Nanosecond timestamps, which Spark lacks, appear as integers."""
+    try:
+        return spark.read.parquet(location).schema
+    except AnalysisException as error:
+        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
+            raise
+    tolerant = spark.newSession()
+    tolerant.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return tolerant.read.parquet(location).schema
+
+
+def _require_columns(source: str, present: Iterable[str], schema: Schema) -> None:
+    """Parquet that is read under a declared schema would give nulls for an absent column."""
+    known = {name.lower() for name in present}
+    if absent := [name for name in schema if name not in known]:
+        raise ValueError(f"{source} lacks the columns {', '.join(absent)}")
+
+
 def read_table(spark: SparkSession, source: str, schema: Schema) -> DataFrame:
-    """The schema's columns from Parquet files, or cast to its types from a catalog table or view."""
+    """The schema's columns from Parquet files, or cast to its types from a catalog table or view. All must exist."""
     if is_path(source):
+        _require_columns(source, _stored_schema(spark, source).names, schema)
         return read_parquet(spark, source, schema)
+    _require_columns(source, spark.table(source).columns, schema)
     return spark.table(source).select(*(F.col(name).cast(sql_type) for name, sql_type in schema.items()))
 
 
 def read_daily_frame(spark: SparkSession, source: str) -> DataFrame:
-    """A feature, training or forecast frame. Other tools store ``ds`` as a timestamp; it becomes a date."""
-    frame = spark.read.parquet(source) if is_path(source) else spark.table(source)
-    return frame.withColumn("ds", F.col("ds").cast("date"))
+    """A feature, training or forecast frame, with ``ds`` as a date that does not depend on the session's time zone.
+
+    Other tools store it as a timestamp, also in nanoseconds. An instant's day is taken in UTC.
+    """
+    frame = spark.read.schema(_stored_schema(spark, source)).parquet(source) if is_path(source) else spark.table(source)
+    micros = {"timestamp": "unix_micros(ds)", "bigint": "ds div 1000"}.get(dict(frame.dtypes).get("ds"))
+    if micros is None:
+        return frame.withColumn("ds", F.col("ds").cast("date"))
+    return frame.withColumn("ds", F.date_from_unix_date(F.floor(F.expr(micros) / MICROS_PER_DAY).cast("int")))
 
 
 def read_stream(spark: SparkSession, source: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single file, as a stream."""
+    """The Parquet files that arrive in a folder, or a single file, as a stream. Those there must have all columns."""
+    if files.is_file(spark, source) or files.holds(spark, source, ".parquet"):
+        _require_columns(source, _stored_schema(spark, source).names, schema)
     reader = spark.readStream.schema(ddl(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
