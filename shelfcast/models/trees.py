@@ -4,7 +4,7 @@ Trees are walked with NumPy over Arrow batches. Written out as a SQL expression,
 about ten times slower, and a full model has two hundred times as many nodes.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
@@ -30,7 +30,7 @@ class ModelNotFoundError(LookupError):
     """A job needs a model that is not there."""
 
 
-class _TreeArrays:
+class TreeArrays:
     """The nodes of all trees as flat arrays. Every branch of a leaf leads back to it, so rows can walk in step."""
 
     def __init__(self, base_score: float, nodes: pa.StructArray):
@@ -43,7 +43,7 @@ class _TreeArrays:
         order = np.argsort(key)
         targets = np.stack([np.where(is_leaf, node, numbers(branch, np.int64)) for branch in BRANCHES], axis=1)
 
-        self.base_score = base_score
+        self.base_score, self.is_leaf = base_score, is_leaf
         self.children = order[np.searchsorted(key, (tree[:, None] << 32) + targets, sorter=order)]
         self.slot = np.array([MODEL_FEATURES.index(name) if name else 0 for name in nodes.field("feature").to_pylist()])
         self.threshold = numbers("threshold", np.float64)
@@ -56,18 +56,24 @@ class _TreeArrays:
             self.depths += np.isin(tree[self.roots], tree[level])
             level = np.unique(self.children[level])
 
-    def staged_predictions(self, features: np.ndarray) -> Iterator[np.ndarray]:
-        """The running prediction after each tree, for a matrix with one row per feature and NaN for null."""
+    def paths(self, features: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For each tree, the node of every column of a feature matrix at each depth, from the root on."""
         n_rows = features.shape[1]
         cells, column, children = features.ravel(), np.arange(n_rows), self.children.ravel()
         row_start = self.slot * n_rows
-        prediction = np.full(n_rows, self.base_score)
         for at, depth in zip(self.roots, self.depths):
+            path = [np.broadcast_to(at, n_rows)]
             for _ in range(depth):
                 value = cells.take(row_start.take(at) + column)
                 branch = (value >= self.threshold.take(at)).view(np.int8) + 2 * np.isnan(value).view(np.int8)
-                at = children.take(at * len(BRANCHES) + branch)
-            prediction += self.leaf.take(at)
+                path.append(at := children.take(at * len(BRANCHES) + branch))
+            yield path
+
+    def staged_predictions(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """The running prediction after each tree."""
+        prediction = np.full(features.shape[1], self.base_score)
+        for path in self.paths(features):
+            prediction += self.leaf.take(path[-1])
             yield prediction
 
     def predict(self, features: np.ndarray) -> np.ndarray:
@@ -75,11 +81,13 @@ class _TreeArrays:
         return prediction
 
 
-def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """One row per feature, with NaN for null."""
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def _inputs(replaced: Mapping[str, Column]) -> list[Column]:
+def feature_columns(**replaced: Column) -> list[Column]:
+    """The model features of a frame as doubles, any of which can be replaced."""
     return [replaced.get(name, F.col(name)).cast("double") for name in MODEL_FEATURES]
 
 
@@ -97,26 +105,26 @@ class TreeModel:
     nodes: pa.StructArray = field(repr=False)
 
     @cached_property
-    def _trees(self) -> _TreeArrays:
-        return _TreeArrays(self.base_score, self.nodes)
+    def trees(self) -> TreeArrays:
+        return TreeArrays(self.base_score, self.nodes)
 
     @property
     def n_trees(self) -> int:
-        return len(self._trees.roots)
+        return len(self.trees.roots)
 
     def predict(self, **replaced: Column) -> Column:
         """The prediction from a frame's feature columns, any of which can be replaced. Nulls take their own branch."""
-        trees = self._trees
+        trees = self.trees
 
         @F.arrow_udf("double")
         def predict(*columns: pa.Array) -> pa.Array:
-            return pa.array(trees.predict(_matrix(columns)))
+            return pa.array(trees.predict(feature_matrix(columns)))
 
-        return predict(*_inputs(replaced))
+        return predict(*feature_columns(**replaced))
 
     def predict_each(self, vectors: Column, fill: float) -> Column:
         """The predictions for an array of feature vectors, in order, with ``fill`` in place of null features."""
-        trees = self._trees
+        trees = self.trees
 
         @F.arrow_udf("array<double>")
         def predict_each(lists: pa.Array) -> pa.Array:
@@ -131,21 +139,21 @@ class TreeModel:
 
         Every task adds up its own squared errors, so rows are not multiplied by trees.
         """
-        trees, n_trees = self._trees, self.n_trees
+        trees, n_trees = self.trees, self.n_trees
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, loss = np.zeros(2, dtype=np.int64), np.zeros((n_trees, 2))
             for batch in batches:
                 split, label = batch["split"].to_numpy(), batch[LABEL].to_numpy(zero_copy_only=False)
                 rows += np.bincount(split, minlength=2)
-                for tree, prediction in enumerate(trees.staged_predictions(_matrix(batch.columns[2:]))):
+                for tree, prediction in enumerate(trees.staged_predictions(feature_matrix(batch.columns[2:]))):
                     loss[tree] += np.bincount(split, (prediction - label) ** 2, minlength=2)
             yield pa.record_batch(
                 {"n_trees": np.arange(1, n_trees + 1, dtype=np.int32), "rows": [rows] * n_trees, "loss": list(loss)}
             )
 
         in_holdout = (F.col("split") == "holdout").cast("int").alias("split")
-        inputs = marked.select(in_holdout, F.col(LABEL).cast("double"), *_inputs({}))
+        inputs = marked.select(in_holdout, F.col(LABEL).cast("double"), *feature_columns())
         partials = inputs.mapInArrow(add_up, "n_trees int, rows array<bigint>, loss array<double>")
         every_size = marked.sparkSession.range(1, n_trees + 1).select(F.col("id").cast("int").alias("n_trees"))
         rows, loss = ([F.sum(F.col(name)[part]) for part in (0, 1)] for name in ("rows", "loss"))

@@ -29,9 +29,13 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return replace_parquet(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
 
 
-def freeze(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep its partitions and their row order, which ``stage`` does not."""
-    spark = frame.sparkSession
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark and MLlib write their checkpoints to the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+
+
+def freeze(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and keep its partitions and their row order, which ``stage`` does not."""
+    enable_checkpoints(frame.sparkSession)
     return frame.checkpoint()
