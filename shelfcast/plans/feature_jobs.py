@@ -12,7 +12,7 @@ from shelfcast.operators.features import WAREHOUSE, Convention, feature_table
 from shelfcast.operators.frames import with_row_numbers
 from shelfcast.operators.labels import Label, forward_label, labelled
 from shelfcast.operators.panel import daily_series
-from shelfcast.operators.splits import Split, split_by_date, with_series_tail
+from shelfcast.operators.splits import Split, split_by_date
 from shelfcast.schema import HOLDOUT_DAYS, HORIZON, LOADED_SALES, LOOKBACK_DAYS, SALES, SERIES
 from shelfcast.sources import files
 from shelfcast.sources.sinks import file_count, replace_parquet, replace_partitions, replace_table
@@ -77,20 +77,15 @@ def build_frames(
 ) -> Split:
     """Label the features and replace the frames in ``folder/split=train`` and ``folder/split=holdout``.
 
-    The features are read once. Each series' tail first goes to the holdout; when the cutoff is known, the tails
-    of series that ended early are moved over.
+    The labelled rows are staged until the cutoff is known, so no row is ever published in the wrong part.
     """
-    rows = labelled(features, label, horizon)
-    part = F.when(F.col("in_tail"), "holdout").otherwise("train")
-    provisional = with_series_tail(rows, holdout_days).select(*rows.columns, part.alias("split"))
-    replace_partitions(provisional, folder, "split", keep_others=False)
-
-    written = features.sparkSession.read.schema(provisional.schema)
-    tails = stage(written.parquet(folder).where(F.col("split") == "holdout").drop("split"), "tails")
-    split = split_by_date(tails, holdout_days)
-    split.train.write.mode("append").parquet(f"{folder}/split=train")
-    replace_parquet(split.holdout, f"{folder}/split=holdout")
-    return Split(written.parquet(folder).drop("split"), split.cutoff)
+    split = split_by_date(stage(labelled(features, label, horizon), "labelled"), holdout_days)
+    replace_partitions(split.marked, folder, "split", keep_others=False)
+    spark = features.sparkSession
+    for part in (f"{folder}/split=train", f"{folder}/split=holdout"):
+        if not files.exists(spark, part):
+            replace_parquet(split.rows.limit(0), part)
+    return Split(spark.read.schema(split.marked.schema).parquet(folder).drop("split"), split.cutoff)
 
 
 def export_sorted_panel(panel: DataFrame, folder: str) -> DataFrame:

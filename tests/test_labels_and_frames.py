@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import labels, splits, validation
 from shelfcast.operators.features import OFFLINE, feature_table
+from shelfcast.plans import feature_jobs
 from shelfcast.plans.feature_jobs import build_frames
 from shelfcast.schema import FEATURE_TABLE, LABEL, MODEL_FEATURES, SERIES
 from shelfcast.sources.synthetic import synthetic_panel
-from tests.support import assert_same_rows, column, day, frame, series
+from tests.support import assert_same_rows, column, day, frame, series, stop_once
 
 
 @pytest.mark.parametrize(
@@ -54,6 +55,15 @@ def test_frames_are_written_to_two_folders_and_replaced(spark, uneven_series, tm
     assert_same_rows(spark.read.parquet(str(tmp_path / "split=holdout")), expected.holdout)
 
 
+def test_a_stop_before_the_cutoff_is_known_leaves_the_earlier_frames(spark, uneven_series, tmp_path, monkeypatch):
+    build_frames(uneven_series, str(tmp_path))
+    published = set(tmp_path.rglob("*.parquet"))
+    stop_once(monkeypatch, feature_jobs, "split_by_date", lambda *_: True)
+    with pytest.raises(InterruptedError):
+        build_frames(uneven_series, str(tmp_path), holdout_days=10)
+    assert set(tmp_path.rglob("*.parquet")) == published
+
+
 def test_frames_without_labels_are_empty_but_readable(spark, tmp_path):
     frames = build_frames(series(spark, [1, 2]), str(tmp_path))
     assert (frames.cutoff, frames.marked.count()) == (None, 0)
