@@ -36,6 +36,14 @@ def same_key(left: str, right: str, key: Iterable[str]) -> list[Column]:
     return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key]
 
 
+def overlay(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """For each key, the changed row of the highest ``batch`` if there is one, and else the stored row."""
+    values = F.struct(*(name for name in changes.columns if name not in key))
+    newest = changes.groupBy(*key).agg(F.max_by(values, "batch").alias("newest")).select(*key, "newest.*")
+    unchanged = stored.alias("stored").join(changes.alias("changes"), same_key("stored", "changes", key), "left_anti")
+    return unchanged.unionByName(newest)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
     """Join rows, a large share of which may have one key, to a computed frame with one row per key.
 

@@ -28,6 +28,11 @@ def in_lookback(sales: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> Dat
     return sales.where((sold >= as_of - timedelta(days)) & (sold < as_of + timedelta(1)))
 
 
+def days_in_lookback(frame: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The rows of a daily frame for the same days as ``in_lookback``."""
+    return frame.where(F.col("ds").between(as_of - timedelta(days), as_of))
+
+
 def has_ids() -> Column:
     """Whether a row names both a store and a product."""
     return F.col("store_id").isNotNull() & F.col("sku_id").isNotNull()

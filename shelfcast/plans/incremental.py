@@ -1,7 +1,7 @@
 """Jobs that keep stored tables up to date. Each can be repeated, or rerun after a stop, with the same outcome."""
 
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -12,33 +12,59 @@ from shelfcast.functions import windows
 from shelfcast.functions.calendar import wall_clock
 from shelfcast.functions.numeric import differs
 from shelfcast.operators import forecast_runs, panel
-from shelfcast.operators.features import feature_table
-from shelfcast.operators.frames import same_key
-from shelfcast.schema import FEATURE_TABLE, FORECAST_RUNS, SERIES, SERIES_DAY, SERIES_DAY_KEY
+from shelfcast.operators.features import LAGS, feature_table
+from shelfcast.operators.frames import overlay, same_key
+from shelfcast.schema import FEATURE_TABLE, FORECAST_RUNS, LOOKBACK_DAYS, SERIES, SERIES_DAY, SERIES_DAY_KEY, Schema
+from shelfcast.sources.batch_log import BatchLog
 from shelfcast.sources.merged_table import MergedTable, by_month
 from shelfcast.sources.staging import stage
 
+STORED_PANEL: Schema = {**SERIES_DAY_KEY, **panel.TOTALS, "first_load": "int", "last_load": "int"}
 
-def _add_load(stored: DataFrame, totals: DataFrame) -> DataFrame:
+# ``reaches_back`` is the day of a row's longest lag. Once that day leaves the lookback, so does the row.
+STORED_FEATURES: Schema = {**FEATURE_TABLE, "reaches_back": "date", "batch": "int", "is_deleted": "boolean"}
+
+# A refresh first looks this far back for the rows before a change, and further only for series that lack some.
+RECENT_DAYS = 90
+
+
+def _add_loads(stored: DataFrame, totals: DataFrame) -> DataFrame:
     loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
     return panel.add_totals(stored.unionByName(totals), *loads)
 
 
 class StoredPanel:
-    """The daily panel, stored as additive totals so that a late row can be added to any day."""
+    """The daily panel of all sale days, stored as additive totals so that a load only writes its own."""
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = {**SERIES_DAY_KEY, **panel.TOTALS, "first_load": "int", "last_load": "int"}
-        self._table = MergedTable(spark, root, schema, by_month("ds"))
+        self.log = BatchLog(MergedTable(spark, root, STORED_PANEL, by_month("ds")), _add_loads)
+
+    def merge(self, sales: DataFrame, load: int, note: str | None = None) -> None:
+        """Add the sales of the next load. A load that is already in the panel is skipped."""
+        totals = panel.daily_totals(sales.where(F.col("sale_date").isNotNull()))
+        self.log.append(totals.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}), load, note)
 
-    def merge(self, sales: DataFrame, load: int) -> None:
-        """Add the sales of a numbered load. A load that is already in the panel is skipped."""
-        totals = panel.daily_totals(sales).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-        self._table.merge(f"load-{load}", totals, _add_load)
+    def catch_up(self, loaded_sales: DataFrame, loaded_before: datetime | None = None) -> None:
+        """Add, as one load, the rows that were loaded after all earlier loads, and before a moment if one is given.
+
+        Each load notes how far it reached, so ``loaded_at`` must be the time at which a row really arrived.
+        """
+        self.log.recover()
+        reached = datetime.fromisoformat(note) if (note := self.log.last_note()) else None
+        new = loaded_sales.where(F.col("loaded_at") >= wall_clock(reached)) if reached else loaded_sales
+        if loaded_before is None and (latest := new.agg(F.max("loaded_at").cast("string")).first()[0]):
+            loaded_before = datetime.fromisoformat(latest) + timedelta(microseconds=1)
+        if loaded_before and not (reached and loaded_before <= reached):
+            in_load = F.col("loaded_at") < wall_clock(loaded_before)
+            self.merge(new.where(in_load), self.log.count(), loaded_before.isoformat())
+
+    def totals(self) -> DataFrame:
+        """The stored totals, of which a series-day can have several."""
+        return DataFrame.unionByName(*self.log.parts())
 
     def read(self, *extra: str) -> DataFrame:
         """The panel, with any of ``n_rows``, ``first_load`` and ``last_load``."""
-        return panel.panel_from_totals(self._table.read(), *extra)
+        return panel.panel_from_totals(self.log.read(), *extra)
 
 
 class StoredForecasts:
@@ -56,64 +82,99 @@ class StoredForecasts:
         return self._table.read().select(*FORECAST_RUNS, F.size("runs").cast("bigint").alias("n_runs"))
 
 
-def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows in which two feature tables differ, with a ``change_type``; a deleted row keeps its old values."""
+def _feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows in which two feature tables differ. A deleted row keeps its old values.
+
+    ``change_type`` is null for a row whose values stay although its longest lag falls on another day.
+    """
     pairs = old.alias("old").join(new.alias("new"), same_key("old", "new", SERIES_DAY), "full")
     values = (name for name in FEATURE_TABLE if name not in SERIES_DAY)
     changed = reduce(or_, (differs(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in values))
-    deleted = F.col("new.ds").isNull()
+    deleted, moved = F.col("new.ds").isNull(), F.col("old.reaches_back") != F.col("new.reaches_back")
     change_type = F.when(deleted, "delete").when(F.col("old.ds").isNull(), "insert").when(changed, "update")
     row = (F.when(deleted, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name) for name in FEATURE_TABLE)
-    return pairs.select(*row, change_type.alias("change_type")).where(F.col("change_type").isNotNull())
+    different = pairs.where(change_type.isNotNull() | moved)
+    return different.select(*row, "new.reaches_back", change_type.alias("change_type"))
+
 
+def _features_of(totals: DataFrame) -> DataFrame:
+    days = panel.panel_from_totals(panel.add_totals(totals.repartition(*SERIES)))
+    return feature_table(days.withColumn("reaches_back", F.lag("ds", max(LAGS)).over(windows.by_day())))
 
-def _stored_rows_affected(stored: DataFrame, new_sales: DataFrame) -> DataFrame:
-    """The stored feature rows of each series from its earliest day with a new sale on."""
-    touched = stage(new_sales.groupBy(*SERIES).agg(F.to_date(F.min("sale_date")).alias("since")), "touched")
-    recent = stored.where(F.col("ds") >= touched.agg(F.min("since")).first()[0])
-    affected = [*same_key("stored", "touched", SERIES), F.col("ds") >= F.col("since")]
-    return recent.alias("stored").join(touched.alias("touched"), affected, "left_semi")
 
+def _of_series(rows: DataFrame, touched: DataFrame, *conditions: Column) -> DataFrame:
+    """The rows of the touched series that meet some conditions, each with its series' ``since``."""
+    joined = rows.alias("rows").join(touched.alias("touched"), [*same_key("rows", "touched", SERIES), *conditions])
+    return joined.select("rows.*", "since")
 
-def _rebuilt_rows_affected(sales: DataFrame, is_new: Column) -> DataFrame:
-    """The same days of a rebuilt feature table. A flag is carried along each series, which takes no join."""
-    days = panel.panel_from_totals(panel.daily_totals(sales, F.bool_or(is_new).alias("affected")), "affected")
-    from_then_on = F.bool_or("affected").over(windows.rows(Window.unboundedPreceding, 0))
-    return feature_table(panel.by_series(days).withColumn("affected", from_then_on)).where("affected").drop("affected")
+
+def _totals_around_changes(totals: DataFrame, touched: DataFrame, recent_from: date) -> DataFrame:
+    """The totals of each touched series from as many rows before ``since`` as its longest lag spans, or more."""
+    is_before = F.col("ds") < F.col("since")
+    recent = stage(_of_series(totals.where(F.col("ds") >= recent_from), touched), "recent-totals")
+    supplied = recent.where(is_before).groupBy(*SERIES).agg(F.count_distinct("ds").alias("n_days"))
+    supplied = supplied.where(F.col("n_days") >= max(LAGS)).alias("supplied")
+    lacking = touched.alias("touched").join(supplied, same_key("touched", "supplied", SERIES), "left_anti")
+
+    older = _of_series(totals.where(F.col("ds") < recent_from), stage(lacking, "series-lacking-rows"))
+    rows_back = F.dense_rank().over(Window.partitionBy(*SERIES, is_before).orderBy(F.desc("ds")))
+    needed = older.withColumn("rows_back", rows_back).where(~is_before | (F.col("rows_back") <= max(LAGS)))
+    return recent.unionByName(needed.drop("rows_back"))
 
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    kept = stored.alias("old").join(changes.alias("new"), same_key("old", "new", SERIES_DAY), "left_anti")
-    return kept.unionByName(changes.where(F.col("change_type") != "delete").drop("change_type"))
+    return overlay(stored, changes, SERIES_DAY).where(~F.col("is_deleted"))
 
 
 class StoredFeatures:
-    """The feature table, of which a refresh rewrites only the months that changed."""
+    """The feature table, with the daily panel that it is made from and a note of the day and loads that it reflects.
+
+    A refresh reads only the new sales, applies windows only around the days that they change, and writes only the
+    rows that differ.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = MergedTable(spark, root, FEATURE_TABLE, by_month("ds"))
+        self.panel = StoredPanel(spark, f"{root}/panel")
+        self.log = BatchLog(MergedTable(spark, f"{root}/features", STORED_FEATURES, by_month("ds")), _apply_changes)
 
-    def create(self, sales: DataFrame, as_of: date) -> None:
+    def create(self, loaded_sales: DataFrame, as_of: date, loaded_before: datetime | None = None) -> None:
         """Write the table for the first time. Later calls do nothing."""
-        self._table.merge("created", feature_table(panel.daily_series(sales, as_of)), lambda _, features: features)
-
-    def refresh(self, loaded_sales: DataFrame, as_of: date, loaded_since: datetime | None = None) -> DataFrame:
-        """Make the table equal to a rebuild from all the sales, and return the rows that this changed.
-
-        If the table already reflects the same ``as_of`` and every row loaded before ``loaded_since``, only series
-        with later rows are compared, each from its earliest such day on.
-        """
-        self._table.recover()
-        if loaded_since is None:
-            old, new = self.read(), feature_table(panel.daily_series(loaded_sales, as_of))
+        if not self.log.count():
+            self.panel.catch_up(loaded_sales, loaded_before)
+            self._append(_features_of(panel.days_in_lookback(self.panel.totals(), as_of)), F.lit(False), as_of)
+
+    def refresh(self, loaded_sales: DataFrame, as_of: date, loaded_before: datetime | None = None) -> DataFrame:
+        """Make the table equal to a rebuild for any ``as_of``, and return the rows that this changed."""
+        self.log.recover()
+        self.panel.catch_up(loaded_sales, loaded_before)
+        totals, note = panel.days_in_lookback(self.panel.totals(), as_of), self.log.last_note()
+        if note and note["as_of"] <= as_of.isoformat():
+            old, new = self._rows_affected(totals, as_of, date.fromisoformat(note["as_of"]), note["loads"])
         else:
-            sales, is_new = panel.in_lookback(loaded_sales, as_of), F.col("loaded_at") >= wall_clock(loaded_since)
-            old, new = _stored_rows_affected(self.read(), sales.where(is_new)), _rebuilt_rows_affected(sales, is_new)
-
-        changes = stage(feature_changes(old, new), "feature-changes")
-        self._table.merge(f"refresh-{uuid.uuid4().hex}", changes, _apply_changes)
-        return changes
+            old, new = self.log.read(), _features_of(totals)
+        changes = stage(_feature_changes(old, new), "feature-changes")
+        self._append(changes, F.col("change_type").eqNullSafe("delete"), as_of)
+        return changes.where(F.col("change_type").isNotNull()).drop("reaches_back")
 
     def read(self) -> DataFrame:
         """The stored feature rows."""
-        return self._table.read()
+        return self.log.read().select(*FEATURE_TABLE)
+
+    def _rows_affected(
+        self, totals: DataFrame, as_of: date, stored_as_of: date, stored_loads: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored and the rebuilt rows of each series from its first changed day on, and those that expire."""
+        unseen = totals.where((F.col("last_load") >= stored_loads) | (F.col("ds") > stored_as_of))
+        touched = stage(unseen.groupBy(*SERIES).agg(F.min("ds").alias("since")), "touched-series")
+        recent_from, is_affected = as_of - timedelta(RECENT_DAYS), F.col("ds") >= F.col("since")
+        changed_long_ago = stage(touched.where(F.col("since") < recent_from), "series-changed-long-ago")
+
+        stored, expires = self.log.read(), F.col("reaches_back") < as_of - timedelta(LOOKBACK_DAYS)
+        recent = _of_series(stored.where(~expires & (F.col("ds") >= recent_from)), touched, is_affected)
+        older = _of_series(stored.where(~expires & (F.col("ds") < recent_from)), changed_long_ago, is_affected)
+        old = recent.unionByName(older).drop("since").unionByName(stored.where(expires))
+        return old, _of_series(_features_of(_totals_around_changes(totals, touched, recent_from)), touched, is_affected)
+
+    def _append(self, rows: DataFrame, is_deleted: Column, as_of: date) -> None:
+        number, note = self.log.count(), {"as_of": as_of.isoformat(), "loads": self.panel.log.count()}
+        self.log.append(rows.withColumns({"batch": F.lit(number), "is_deleted": is_deleted}), number, note)

@@ -5,7 +5,6 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import wall_clock
 from shelfcast.operators import panel, stockouts
 from shelfcast.operators.features import OFFLINE
 from shelfcast.operators.frames import stack
@@ -22,6 +21,10 @@ from shelfcast.sources.tables import read_daily_frame
 NIGHTLY_LOAD_DONE = time(6)
 
 
+def _weeks_ago(as_of: date, weeks: int) -> datetime:
+    return datetime.combine(as_of + timedelta(days=1, weeks=-weeks), time.min)
+
+
 def daily_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Units, mean price and promotion count per store, product and day over the last two years."""
     return Snapshot(spark, data_dir, as_of).panel()
@@ -131,13 +134,12 @@ def stockout_masked_features(spark: SparkSession, data_dir: str, as_of: date = A
 def daily_rollup_upsert(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the panel as it stood two weeks ago, then merge each of the two weekly loads since."""
+    """Store the panel as it stood two weeks ago, then merge the weekly loads since that it does not have yet."""
     data = Snapshot(spark, data_dir, as_of, output_dir)
-    sales, stored = panel.in_lookback(data.sales(), as_of), StoredPanel(spark, data.output("stored_panel"))
-    last_two_weeks, last_week = (F.col("loaded_at") >= wall_clock(as_of - timedelta(days - 1)) for days in (14, 7))
-    for load, in_load in enumerate([~last_two_weeks, last_two_weeks & ~last_week, last_week]):
-        stored.merge(sales.where(in_load), load)
-    return stored.read("first_load", "last_load")
+    sales, stored = data.sales(), StoredPanel(spark, data.output("stored_panel"))
+    for loaded_before in (_weeks_ago(as_of, 2), _weeks_ago(as_of, 1), None):
+        stored.catch_up(sales, loaded_before)
+    return panel.days_in_lookback(stored.read("first_load", "last_load"), as_of)
 
 
 def feature_table_refresh(
@@ -145,7 +147,6 @@ def feature_table_refresh(
 ) -> DataFrame:
     """Store the features without the last week's loads, refresh them with those, and list the rows that changed."""
     data = Snapshot(spark, data_dir, as_of, output_dir)
-    stored = StoredFeatures(spark, data.output("stored_features"))
-    week_began = datetime.combine(as_of - timedelta(6), time.min)
-    stored.create(data.sales().where(F.col("loaded_at") < wall_clock(week_began)), as_of)
-    return stored.refresh(data.sales(), as_of, loaded_since=week_began)
+    sales, stored = data.sales(), StoredFeatures(spark, data.output("stored_features"))
+    stored.create(sales, as_of, loaded_before=_weeks_ago(as_of, 1))
+    return stored.refresh(sales, as_of)

@@ -13,7 +13,7 @@ from shelfcast.models.trees import TreeModel
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.frames import stack
 from shelfcast.operators.labels import Label, labelled
-from shelfcast.operators.panel import daily_panel, daily_series, in_lookback, observed_units
+from shelfcast.operators.panel import daily_panel, daily_series, observed_units
 from shelfcast.operators.splits import Split, holdout_only, split_by_date
 from shelfcast.plans.feature_jobs import build_features
 from shelfcast.sources.staging import scratch_folder, stage
@@ -72,8 +72,8 @@ class Snapshot:
         return stack(logs, "route")
 
     def sales_stream(self) -> DataFrame:
-        """The sales in the lookback as a stream."""
-        return in_lookback(read_stream(self.spark, self.sales_path, schema.SALES), self.as_of)
+        """The sales of all days as a stream."""
+        return read_stream(self.spark, self.sales_path, schema.SALES)
 
     def latest_model(self) -> TreeModel:
         return latest_model(self.models())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.request_body import BATCH, SINGLE
 from shelfcast.operators.forecast_runs import newest_per_day
+from shelfcast.operators.panel import days_in_lookback, in_lookback
 from shelfcast.queries.snapshot import AS_OF, Snapshot
 from shelfcast.schema import SERIES_DAY
 from shelfcast.sources.staging import stage
@@ -18,15 +19,17 @@ def daily_rollup_stream(
 ) -> DataFrame:
     """The daily panel, kept current from sales that arrive late and out of order."""
     data = Snapshot(spark, data_dir, as_of, output_dir)
-    return LivePanel(data.output("live_panel")).catch_up(data.sales_stream())
+    return days_in_lookback(LivePanel(data.output("live_panel")).catch_up(data.sales_stream()), as_of)
 
 
 def live_demand_forecast_stream(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Each series' newest features and seven-day forecast, kept current as sales arrive."""
+    """Each series' newest features and seven-day forecast, kept current as sales arrive, for one ``as_of``."""
     data = Snapshot(spark, data_dir, as_of, output_dir)
-    return LiveForecast(data.output("live_forecast"), data.latest_model()).catch_up(data.sales_stream())
+    job = LiveForecast(data.output("live_forecast"), data.latest_model())
+    job.insist_on(spark, "as_of", as_of)
+    return job.catch_up(in_lookback(data.sales_stream(), as_of))
 
 
 def forecast_error_stream(
@@ -35,7 +38,8 @@ def forecast_error_stream(
     """Each store's daily error against the stored forecasts, with an alert on days over the gate's threshold."""
     data = Snapshot(spark, data_dir, as_of, output_dir)
     forecast = stage(newest_per_day(data.forecasts()).select(*SERIES_DAY, "yhat"), "newest-forecasts")
-    return ForecastErrors(data.output("forecast_errors"), forecast).catch_up(data.sales_stream())
+    errors = ForecastErrors(data.output("forecast_errors"), forecast).catch_up(data.sales_stream())
+    return days_in_lookback(errors, as_of)
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -46,24 +46,24 @@ class MergedTable:
         rows = self._scan("data")
         return (rows if partitions is None else rows.where(F.col(PART).isin(partitions))).drop(PART)
 
-    def merge(self, change_id: str, changes: DataFrame, combine: Combine) -> list[int] | None:
-        """Replace the touched partitions by ``combine(their stored rows, changes)``, unless that is done already.
+    def has(self, change_id: str) -> bool:
+        """Whether a change is in the table."""
+        return self._has_note(f"applied/{change_id}")
 
-        Returns the touched partitions; None stands for all of them, as the first change creates the table.
-        """
+    def merge(self, change_id: str, changes: DataFrame, combine: Combine) -> None:
+        """Replace the touched partitions by ``combine(their stored rows, changes)``, unless that is done already."""
         self.recover()
         if self._is_new():
             self._replace("data", combine(self._empty(), changes))
             self._write_note(f"applied/{change_id}", None)
-        elif not self._has_note(f"applied/{change_id}"):
+        elif not self.has(change_id):
             self._stage(change_id, changes, combine)
             self.recover()
-        return self._read_note(f"applied/{change_id}")
 
     def recover(self) -> None:
         """Carry a staged change over into the table, if there is one that has not arrived whole."""
         pending = self._read_note("staged/_change") if self._has_note("staged/_change") else None
-        if pending is None or self._has_note(f"applied/{pending['change_id']}"):
+        if pending is None or self.has(pending["change_id"]):
             return
         replace_partitions(self._scan("staged"), f"{self.root}/data", PART, keep_others=True)
         for part in pending["partitions"]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators import requests
 from shelfcast.schema import Schema
+from shelfcast.sources.batch_log import BatchLog
 from shelfcast.sources.merged_table import MergedTable, by_month
 from shelfcast.sources.sinks import replace_parquet
 from shelfcast.streaming.runner import RequestLedger, StreamJob, weeks_received
@@ -75,22 +76,23 @@ class BatchScoring(_Scoring):
         return items.select("request_id", "item_no", "n_items", "yhat")
 
 
+def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in requests.TRAFFIC_COUNTS)
+    return stored.unionByName(new).groupBy("route", "hour_start").agg(*sums)
+
+
 class Traffic(StreamJob):
     """Keeps hourly counts of requests by route and status in ``root/hourly``."""
 
-    def _hourly(self, spark: SparkSession) -> MergedTable:
-        return MergedTable(spark, f"{self.root}/hourly", TRAFFIC, by_month("hour_start"))
+    def _hourly(self, spark: SparkSession) -> BatchLog:
+        return BatchLog(MergedTable(spark, f"{self.root}/hourly", TRAFFIC, by_month("hour_start")), _add_counts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in requests.TRAFFIC_COUNTS)
-            return stored.unionByName(new).groupBy("route", "hour_start").agg(*sums)
-
         spark, weeks = batch.sparkSession, weeks_received(batch)
         seen = RequestLedger(f"{self.root}/seen", OUTCOME)
         seen.append(requests.decode(batch), batch_id, weeks)
         first_seen = seen.read(spark, weeks).where(F.col("batch_id") == batch_id)
-        self._hourly(spark).merge(f"batch-{batch_id}", requests.hourly_traffic(first_seen), add_counts)
+        self._hourly(spark).append(requests.hourly_traffic(first_seen), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._hourly(spark).read()

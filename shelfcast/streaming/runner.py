@@ -2,7 +2,7 @@
 
 The jobs keep nothing in Spark's state store. Sales and requests can be weeks late and must still count, which rules
 out a watermark, and without one the store would grow into a second copy of the tables. Instead each micro-batch is
-aggregated on its own and merged into Parquet under its batch number, so a replay after a stop changes nothing.
+aggregated on its own and written as Parquet under its batch number, so a replay after a stop changes nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -34,6 +34,14 @@ class StreamJob(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         """The job's result so far."""
 
+    def insist_on(self, spark: SparkSession, name: str, value: object) -> None:
+        """Record a setting that the stored state depends on, and refuse to go on under another value of it."""
+        location = f"{self.root}/{name}.txt"
+        if not files.exists(spark, location):
+            files.publish_text(spark, location, str(value))
+        if (recorded := files.read_text(spark, location)) != str(value):
+            raise ValueError(f"{self.root} was started with {name} {recorded}; use another folder for {value}")
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval such as ``"5 minutes"``, or else until the input is used up."""
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")

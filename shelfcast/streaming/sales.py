@@ -1,6 +1,7 @@
 """Keeping the panel, the newest forecasts and their errors current as sales arrive, in any order."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,17 @@ from pyspark.sql import functions as F
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators import panel
 from shelfcast.operators.features import features_from_history, is_warmed_up, recent_history
+from shelfcast.operators.frames import overlay
 from shelfcast.operators.monitoring import daily_store_errors
 from shelfcast.plans.incremental import StoredPanel
 from shelfcast.schema import FEATURE_TABLE, SERIES, SERIES_DAY, SERIES_DAY_KEY, WMAPE_THRESHOLD, Schema, ddl
+from shelfcast.sources.batch_log import BatchLog
 from shelfcast.sources.merged_table import MergedTable, by_month
+from shelfcast.sources.sinks import replace_parquet
 from shelfcast.streaming.runner import StreamJob
 
+STORE_DAY = ["store_id", "ds"]
+
 LIVE_FORECAST: Schema = {**FEATURE_TABLE, "yhat": "double", "history": f"array<struct<ds date, {ddl(panel.TOTALS)}>>"}
 MATCHED: Schema = {**SERIES_DAY_KEY, "units": "double", "yhat": "double"}
 STORE_ERRORS: Schema = {
@@ -42,31 +48,34 @@ class LiveForecast(StreamJob):
     """Keeps one row per series in ``root/current``, with its newest features and their forecast.
 
     The row also holds the totals of the series' last 29 days. Days are only ever added, so one that has dropped
-    out of those can never matter again: the state is of fixed size and yet exact for any late row.
-    ``n_buckets`` must not change between runs.
+    out of those can never matter again: the state is of fixed size and yet exact for any late row. A batch
+    writes new rows only for the series that it has sales for.
     """
 
     model: TreeModel
-    n_buckets: int = 8
 
-    def _current(self, spark: SparkSession) -> MergedTable:
-        return MergedTable(spark, f"{self.root}/current", LIVE_FORECAST, F.pmod(F.xxhash64(*SERIES), self.n_buckets))
+    def _current(self, spark: SparkSession) -> BatchLog:
+        table = MergedTable(spark, f"{self.root}/current", {**LIVE_FORECAST, "batch": "int"}, F.lit(0))
+        return BatchLog(table, partial(overlay, key=SERIES), compact_every=8)
 
-    def _advance(self, stored: DataFrame, totals: DataFrame) -> DataFrame:
-        touched = totals.select(*SERIES).distinct()
-        known_days = stored.join(touched, SERIES, "left_semi").select(*SERIES, F.inline("history"))
-        series = recent_history(panel.add_totals(panel.by_series(known_days.unionByName(totals))), *panel.TOTALS)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        current = self._current(batch.sparkSession)
+        current.recover()
+        totals = replace_parquet(panel.daily_totals(panel.identified(batch)), f"{self.root}/incoming")
+        known = current.combine(*(rows.join(totals, SERIES, "left_semi") for rows in current.parts()))
+        days = known.select(*SERIES, F.inline("history")).unionByName(totals)
+        series = recent_history(panel.add_totals(panel.by_series(days)), *panel.TOTALS)
         newest = series.withColumn("newest", F.col("history")[0]).select(*SERIES, "newest.*", "history")
         features = panel.panel_from_totals(newest, "history").withColumns(features_from_history(newest.history.units))
-        updated = features.withColumn("yhat", F.when(is_warmed_up(), self.model.predict()))
-        return stored.join(touched, SERIES, "left_anti").unionByName(updated)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        totals = panel.daily_totals(panel.identified(batch))
-        self._current(batch.sparkSession).merge(f"batch-{batch_id}", totals, self._advance)
+        scored = features.withColumns({"yhat": F.when(is_warmed_up(), self.model.predict()), "batch": F.lit(batch_id)})
+        current.append(scored, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._current(spark).read().drop("history")
+        return self._current(spark).read().drop("history", "batch")
+
+
+def _add_units(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy(*SERIES_DAY).agg(F.sum("units").alias("units"), F.max("yhat").alias("yhat"))
 
 
 @dataclass(frozen=True)
@@ -74,26 +83,28 @@ class ForecastErrors(StreamJob):
     """Keeps each store's daily error against a fixed ``forecast``, unique per series and day, in ``root/errors``.
 
     An absolute error cannot be added to, so the running units of the forecast series-days are kept in
-    ``root/matched``, and the errors of the months that a batch touches are worked out again from there.
+    ``root/matched``, and the errors of the stores and days that a batch touches are worked out again from there.
     """
 
     forecast: DataFrame
     threshold: float = WMAPE_THRESHOLD
 
-    def _errors(self, spark: SparkSession) -> MergedTable:
-        return MergedTable(spark, f"{self.root}/errors", STORE_ERRORS, by_month("ds"))
+    def _errors(self, spark: SparkSession) -> BatchLog:
+        table = MergedTable(spark, f"{self.root}/errors", {**STORE_ERRORS, "batch": "int"}, by_month("ds"))
+        return BatchLog(table, partial(overlay, key=STORE_DAY))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def add_units(stored: DataFrame, new: DataFrame) -> DataFrame:
-            days = stored.unionByName(new).groupBy(*SERIES_DAY)
-            return days.agg(F.sum("units").alias("units"), F.max("yhat").alias("yhat"))
-
-        spark, change_id = batch.sparkSession, f"batch-{batch_id}"
-        matched = MergedTable(spark, f"{self.root}/matched", MATCHED, by_month("ds"))
+        spark = batch.sparkSession
         arrivals = panel.observed_units(panel.daily_totals(batch)).join(self.forecast, SERIES_DAY).select(*MATCHED)
-        months = matched.merge(change_id, arrivals, add_units)
-        errors = daily_store_errors(matched.read(months), self.threshold)
-        self._errors(spark).merge(change_id, errors, lambda _, recomputed: recomputed)
+        arrivals = replace_parquet(arrivals, f"{self.root}/incoming")
+        matched = BatchLog(MergedTable(spark, f"{self.root}/matched", MATCHED, by_month("ds")), _add_units)
+        matched.append(arrivals, batch_id)
+
+        months, days = arrivals.agg(F.collect_set(by_month("ds")), F.collect_set("ds")).first()
+        touched = arrivals.select(*STORE_DAY).distinct()
+        parts = (rows.where(F.col("ds").isin(days)).join(touched, STORE_DAY, "semi") for rows in matched.parts(months))
+        errors = daily_store_errors(_add_units(*parts), self.threshold)
+        self._errors(spark).append(errors.withColumn("batch", F.lit(batch_id)), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._errors(spark).read()
+        return self._errors(spark).read().drop("batch")
