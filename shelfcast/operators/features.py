@@ -66,10 +66,14 @@ def feature_table(panel: DataFrame, convention: Convention = WAREHOUSE) -> DataF
     return with_features(panel if convention.keeps_null_ids else identified(panel), convention).where(is_warmed_up())
 
 
+def is_newest(count: int = 1) -> Column:
+    """Whether a row is among its series' last ``count``. Looking ahead keeps the date order that the features use."""
+    return F.lead("ds", count).over(windows.by_day()).isNull()
+
+
 def newest_rows(frame: DataFrame, count: int = 1) -> DataFrame:
-    """The last ``count`` rows of each series. Looking ahead keeps the date order that the features use."""
-    later_day = F.lead("ds", count).over(windows.by_day())
-    return frame.withColumn("later_day", later_day).where(F.col("later_day").isNull()).drop("later_day")
+    """The last ``count`` rows of each series."""
+    return frame.withColumn("is_newest", is_newest(count)).where("is_newest").drop("is_newest")
 
 
 def recent_history(frame: DataFrame, *values: str) -> DataFrame:

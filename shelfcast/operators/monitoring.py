@@ -11,8 +11,8 @@ from shelfcast.models.trees import TreeModel
 from shelfcast.operators import forecast_runs
 from shelfcast.operators.evaluation import BASELINE, BOOSTED, RANKING_DECIMALS
 from shelfcast.operators.features import feature_table
-from shelfcast.operators.frames import join_lookup, with_every_group
-from shelfcast.operators.panel import observed_units
+from shelfcast.operators.frames import join_lookup, same_key, with_every_group
+from shelfcast.operators.panel import daily_totals, in_lookback, observed_units
 from shelfcast.schema import HORIZON, MODEL_FEATURES, SERIES, SERIES_DAY, WMAPE_THRESHOLD
 from shelfcast.sources.staging import stage
 
@@ -33,36 +33,52 @@ def sanity_check(features: DataFrame, model: TreeModel, forecasts: DataFrame, li
     return pairs.withColumns({"gap": gap, "flagged": F.abs(gap) > limit})
 
 
-def weekly_comparison(panel: DataFrame, model: TreeModel, forecasts: DataFrame) -> DataFrame:
-    """Both models' errors on the weeks that a baseline run forecast and sales fully cover, by speed of sale."""
+def with_week_ahead(panel: DataFrame) -> DataFrame:
+    """The feature table with ``y``: the units of the next seven calendar days, if all of them are known."""
     n_days, units = (windows.over_days(aggregate, 1, HORIZON) for aggregate in ("count(units)", "sum(units)"))
-    weeks = feature_table(panel.withColumn("y", F.when(n_days == HORIZON, units)))
+    return feature_table(panel.withColumn("y", F.when(n_days == HORIZON, units)))
+
+
+def weekly_cases(weeks: DataFrame, model: TreeModel, forecasts: DataFrame) -> DataFrame:
+    """The rows of ``with_week_ahead`` whose whole week a baseline run forecast, once per run, with both forecasts."""
     runs = forecast_runs.run_totals(forecasts).where(F.col("baseline_yhat").isNotNull())
-    segment = F.when(F.col("units_ma_28") >= FAST_MOVER_UNITS, "fast").otherwise("slow").alias("segment")
-    cases = (
-        weeks.where(F.col("y").isNotNull())
-        .join(runs, SERIES_DAY)
-        .select(segment, "y", F.col("baseline_yhat").alias(BASELINE), model.predict().alias(BOOSTED))
-        .unpivot(["segment", "y"], [BASELINE, BOOSTED], "model", "yhat")
-    )
+    cases = weeks.where(F.col("y").isNotNull()).join(runs, SERIES_DAY)
+    return cases.withColumns({BASELINE: F.col("baseline_yhat"), BOOSTED: model.predict()})
+
+
+def weekly_comparison(panel: DataFrame, model: TreeModel, forecasts: DataFrame) -> DataFrame:
+    """Both models' errors on the weeks that a baseline run forecast and sales fully cover, by speed of sale."""
+    segment = F.when(F.col("units_ma_28") >= FAST_MOVER_UNITS, "fast").otherwise("slow")
+    cases = weekly_cases(with_week_ahead(panel), model, forecasts).withColumn("segment", segment)
+    cases = cases.unpivot(["segment", "y"], [BASELINE, BOOSTED], "model", "yhat")
     errors = metrics.error_measures(F.col("y"), F.col("yhat"), ["mae", "wmape", "bias"])
     return cases.groupBy("segment", "model").agg(F.count("*").alias("n_cases"), *errors)
 
 
-def error_by_lead(observed: DataFrame, forecasts: DataFrame) -> DataFrame:
+def units_forecast(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Daily units of each series from its first to its last forecast day. Other sales are dropped before the rollup."""
+    spans = forecasts.groupBy(*SERIES).agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
+    spans = stage(spans, "forecast-spans").alias("spans")
+    first, last = spans.agg(F.min("first_ds"), F.max("last_ds")).first()
+    sales = in_lookback(sales, last, (last - first).days) if last else sales.limit(0)
+    in_span = [*same_key("sales", "spans", SERIES), F.to_date("sale_date").between(F.col("first_ds"), F.col("last_ds"))]
+    return observed_units(daily_totals(sales.alias("sales").join(spans, in_span, "left_semi")))
+
+
+def error_by_lead(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The daily forecasts' errors by the number of days between a run and the day it forecast."""
     lead_days = F.datediff("ds", F.to_date("issued_at"))
-    ahead = forecasts.where(lead_days >= 1).select(*SERIES_DAY, "issued_at", "yhat").distinct()
+    ahead = forecasts.where(lead_days >= 1).select(*SERIES_DAY, "issued_at", "yhat")
     errors = metrics.error_measures(F.col("units"), F.col("yhat"))
-    matched = ahead.join(observed, SERIES_DAY)
+    matched = ahead.distinct().join(units_forecast(sales, ahead), SERIES_DAY)
     return matched.groupBy(lead_days.alias("lead_days")).agg(F.count("*").alias("n_rows"), *errors)
 
 
-def interval_coverage(observed: DataFrame, forecasts: DataFrame) -> DataFrame:
+def interval_coverage(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per store, how often sales fell below, above and inside the newest forecast's interval, and its width."""
     intervals = forecast_runs.newest_per_day(forecasts).dropna(subset=["yhat_lower", "yhat_upper"])
     units, lower, upper = F.col("units"), F.col("yhat_lower"), F.col("yhat_upper")
-    matched = intervals.join(observed, SERIES_DAY)
+    matched = intervals.join(units_forecast(sales, forecasts.dropna(subset=["yhat_lower", "yhat_upper"])), SERIES_DAY)
     return matched.groupBy("store_id").agg(
         F.count("*").alias("n_rows"),
         F.count_if(units < lower).alias("n_below"),

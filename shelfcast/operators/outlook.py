@@ -5,7 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions import metrics, windows
+from shelfcast.functions.numeric import TOLERANCE, ratio
+from shelfcast.models import seasonal
 from shelfcast.models.trees import TreeModel
+from shelfcast.operators.evaluation import BASELINE, BOOSTED, RANKING_DECIMALS
 from shelfcast.operators.features import (
     HISTORY_ROWS,
     features_from_history,
@@ -15,15 +19,16 @@ from shelfcast.operators.features import (
     with_features,
 )
 from shelfcast.operators.frames import join_lookup, stack
+from shelfcast.operators.monitoring import weekly_cases, with_week_ahead
 from shelfcast.operators.panel import identified
-from shelfcast.schema import HORIZON, LABEL, SERIES, SERIES_DAY
+from shelfcast.schema import HORIZON, SERIES, SERIES_DAY
 from shelfcast.sources.staging import stage
 
-MIN_BAND_ROWS = 50
 RECENT_DAYS = 28
 
-# For a new series, its product's mean counts as this many days of its own sales.
-PRODUCT_WEIGHT = 2
+# The variance of a new series' logarithmic mean for one unit and for one day, relative to that between the series
+# of one product.
+UNIT_NOISE, DAY_NOISE = 0.5, 0.05
 
 
 def next_week(features: DataFrame, model: TreeModel) -> DataFrame:
@@ -32,43 +37,58 @@ def next_week(features: DataFrame, model: TreeModel) -> DataFrame:
     return newest_rows(identified(features)).select(*SERIES_DAY, version, model.predict().alias("yhat"))
 
 
-def with_intervals(forecast: DataFrame, scored_holdout: DataFrame, coverage: float = 0.8) -> DataFrame:
-    """Adds bounds to ``yhat`` from the model's relative holdout errors on forecasts of about the same size.
+def best_of_both(panel: DataFrame, model: TreeModel, forecasts: DataFrame) -> DataFrame:
+    """Each series' next week by the seasonal baseline if its stored runs have beaten the tree model, else by that."""
+    weeks = stage(identified(with_week_ahead(panel)), "features")
+    errors = (metrics.mae(F.col("y"), F.col(name)).alias(f"{name}_mae") for name in (BOOSTED, BASELINE))
+    record = weekly_cases(weeks, model, forecasts).groupBy(*SERIES).agg(F.count("*").alias("n_cases"), *errors)
+    record = stage(record, "track-record")
+    beaten = record.where(F.round("baseline_mae", RANKING_DECIMALS) < F.round("boosted_mae", RANKING_DECIMALS))
+    daily = seasonal.forecast(weeks.join(beaten, SERIES, "left_semi"))
+    baseline = daily.groupBy(*SERIES).agg(F.sum("yhat").alias(BASELINE))
+    both = next_week(weeks, model).join(record, SERIES, "left").join(baseline, SERIES, "left")
+    return both.select(
+        *SERIES_DAY,
+        F.zeroifnull("n_cases").alias("n_cases"),
+        "boosted_mae",
+        "baseline_mae",
+        F.when(F.col(BASELINE).isNull(), BOOSTED).otherwise(BASELINE).alias("model"),
+        F.coalesce(BASELINE, "yhat").alias("yhat"),
+    )
 
-    Sizes are banded by powers of two, so there are at most 1,024 bands to collect. A band with too few holdout
-    rows takes the errors of all; without any, the bounds are null.
-    """
-    yhat = F.col("yhat")
-    scale = F.greatest(F.abs(yhat), F.lit(1.0))
-    band = F.floor(F.log2(scale))
-    tails = F.percentile_approx((F.col(LABEL) - yhat) / scale, [(1 - coverage) / 2, (1 + coverage) / 2])
-    bands = scored_holdout.withColumn("band", band).rollup("band").agg(tails.alias("tails"), F.count("*").alias("n"))
-    errors = dict(bands.where(F.isnull("band") | (F.col("n") >= MIN_BAND_ROWS)).drop("n").collect())
 
-    error = F.lit(errors.pop(None, None)).cast("array<double>")
-    if errors:
-        by_band = F.map_from_arrays(F.lit(list(errors)), F.lit(list(errors.values())))
-        error = F.coalesce(by_band[band.cast("int")], error)
-    return forecast.withColumns({"yhat_lower": yhat + scale * error[0], "yhat_upper": yhat + scale * error[1]})
+def _usual_units(new: DataFrame, established: DataFrame) -> DataFrame:
+    """Add ``usual_units``: the product's daily mean in established series, times the size of the new one's store."""
+    products = stage(established.groupBy("sku_id").agg(F.avg("units").alias("product_mean")), "product-means")
+    size = ratio(F.sum("units"), F.sum("product_mean"), above=TOLERANCE).alias("store_size")
+    stores = established.join(products, "sku_id").groupBy("store_id").agg(size)
+    placed = join_lookup(new.join(products, "sku_id", "left"), stores, ["store_id"], "left")
+    return placed.withColumn("usual_units", F.col("product_mean") * F.coalesce("store_size", F.lit(1.0)))
 
 
 def cold_start(panel: DataFrame, as_of: date) -> DataFrame:
-    """A week's demand for series that have sales in the last four weeks but no feature row for the model yet.
+    """A week's demand for series that sold something in the last four weeks but have no feature row for the model.
 
-    Their own daily mean in those weeks is blended with their product's across all stores.
+    Their daily mean is corrected for the weekdays that it happens to cover, by the pattern of the established series.
+    It is then drawn towards ``usual_units`` on a logarithmic scale: the more, the fewer days and units it rests on.
     """
-    recent_units = F.when(F.col("ds") > as_of - timedelta(RECENT_DAYS), F.col("units"))
-    days = with_features(identified(panel))
-    series = days.groupBy(*SERIES).agg(
-        F.bool_or(is_warmed_up()).alias("has_features"),
-        F.count(recent_units).alias("n_days"),
-        F.sum(recent_units).alias("units"),
-    )
-    selling = stage(series.where(F.col("n_days") > 0), "recent-series")
-    products = selling.groupBy("sku_id").agg((F.sum("units") / F.sum("n_days")).alias("product_mean"))
-    daily = (F.col("units") + PRODUCT_WEIGHT * F.col("product_mean")) / (F.col("n_days") + PRODUCT_WEIGHT)
-    new = join_lookup(selling.where(~F.col("has_features")), products, ["sku_id"])
-    return new.select(*SERIES, "n_days", "units", "product_mean", (HORIZON * daily).alias("yhat"))
+    is_established = F.bool_or("is_warmed_up").over(windows.whole_series()).alias("is_established")
+    days = with_features(identified(panel)).withColumn("is_warmed_up", is_warmed_up())
+    days = days.select(*SERIES_DAY, "units", "dow", is_established).where(F.col("units").isNotNull())
+    days = stage(days.where(F.col("ds") > as_of - timedelta(RECENT_DAYS)), "recent-days")
+    established = days.where("is_established")
+
+    means = dict(established.rollup("dow").agg(F.avg(F.abs("units"))).collect())
+    weekdays = [means[dow] / means[None] if means.get(dow) else 1.0 for dow in range(1, 8)]
+    exposure = F.sum(F.element_at(F.lit(weekdays), F.col("dow"))).alias("average_days")
+    new = days.where(~F.col("is_established")).groupBy(*SERIES)
+    new = new.agg(F.count("*").alias("n_days"), F.sum("units").alias("units"), exposure).where(F.col("units") > 0)
+
+    own, usual = F.col("units") / F.col("average_days"), F.col("usual_units")
+    doubt = UNIT_NOISE / F.col("units") + DAY_NOISE / F.col("n_days")
+    daily = F.when(usual > TOLERANCE, own * F.pow(usual / own, doubt / (1 + doubt))).otherwise(own)
+    forecast = _usual_units(new, established).withColumn("yhat", HORIZON * daily)
+    return forecast.select(*SERIES, "n_days", "units", "usual_units", "yhat")
 
 
 def side_by_side(features: DataFrame, **models: TreeModel) -> DataFrame:

@@ -1,11 +1,14 @@
 """Patterns in observed daily units: seasonality, autocorrelation, outliers and the lift of special days."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import windows
 from shelfcast.functions.numeric import TOLERANCE, correlation, ratio
 from shelfcast.operators.features import LAGS
+from shelfcast.operators.panel import daily_panel, days_in_lookback, observed_units
 from shelfcast.schema import SERIES, SERIES_DAY
 
 OUTLIER_SCORE = 6.0
@@ -66,10 +69,15 @@ def outliers(observed: DataFrame, limit: float = OUTLIER_SCORE) -> DataFrame:
     )
 
 
-def holiday_lift(observed: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Each product's units on each holiday against the ordinary days a week before and after it."""
-    compared_days = holidays.select(F.explode(F.array(*(F.date_add("ds", shift) for shift in (-7, 0, 7)))).alias("ds"))
-    days = observed.join(compared_days, "ds", "left_semi").join(holidays, "ds", "left")
+def holiday_lift(sales: DataFrame, holidays: DataFrame, as_of: date) -> DataFrame:
+    """Each product's units on each holiday in the lookback against the ordinary days a week before and after it.
+
+    Only the sales of those days are rolled up. The list of them is no longer than the lookback.
+    """
+    nearby = holidays.select(F.explode(F.array(*(F.date_add("ds", shift) for shift in (-7, 0, 7)))).alias("ds"))
+    compared_days = days_in_lookback(nearby, as_of).agg(F.collect_set("ds")).first()[0]
+    observed = observed_units(daily_panel(sales.where(F.to_date("sale_date").isin(compared_days)), as_of))
+    days = observed.join(holidays, "ds", "left")
 
     before, after = (windows.over_days("max(if(holiday IS NULL, units, NULL))", shift, shift) for shift in (-7, 7))
     compared = days.withColumn("usual", F.coalesce((before + after) / 2, before, after))

@@ -1,7 +1,7 @@
 """Profiles of the sales feed and the frames made from it: quality, coverage and distributions."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions import calendar, windows
 from shelfcast.functions.numeric import array_literal
 from shelfcast.operators.features import is_warmed_up, with_features
-from shelfcast.operators.frames import rows_of
-from shelfcast.operators.panel import identified
-from shelfcast.schema import MIN_HISTORY, SALES, SERIES
+from shelfcast.operators.frames import rows_of, stack, with_every_group
+from shelfcast.operators.labels import labelled, placeholder_label
+from shelfcast.operators.panel import by_series, daily_totals, identified
+from shelfcast.operators.splits import split_by_date
+from shelfcast.schema import LOOKBACK_DAYS, MIN_HISTORY, SALES, SERIES, SERIES_DAY
+from shelfcast.sources.staging import stage
 
 LATE_AFTER_DAYS = 2
 
@@ -58,17 +61,29 @@ def arrival_curve(loaded_sales: DataFrame) -> DataFrame:
     return delays.withColumn("share_loaded", n_rows.over(store.orderBy("days_late")) / n_rows.over(store))
 
 
-def frame_extent(frame: DataFrame) -> DataFrame:
-    """One row with a frame's number of rows and series, and its first and last day."""
-    series = frame.groupBy(*SERIES).agg(
-        F.count("*").alias("n_rows"), F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds")
-    )
-    return series.agg(
-        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
-        F.count("*").alias("n_series"),
-        F.min("first_ds").alias("first_ds"),
-        F.max("last_ds").alias("last_ds"),
+def stage_counts(sales: DataFrame, as_of: date) -> DataFrame:
+    """Rows, series, first and last day of the raw sales, the panel, the features and both training frames.
+
+    The sales are scanned once. Each series-day is marked with the stages that it reaches, and all are counted together.
+    """
+    in_panel = F.coalesce(F.col("ds").between(as_of - timedelta(LOOKBACK_DAYS), as_of), F.lit(False))
+    days = by_series(daily_totals(sales)).withColumns({"in_panel": in_panel, "units": F.when(in_panel, F.col("units"))})
+    marked = with_features(days).withColumn("has_features", F.col("in_panel") & is_warmed_up())
+    days = stage(marked.select(*SERIES_DAY, "units", "n_rows", "in_panel", "has_features"), "marked-days")
+    split = split_by_date(stage(labelled(days.where("has_features"), placeholder_label).select(*SERIES_DAY), "labels"))
+
+    later = {"daily": days.where("in_panel"), "features": days.where("has_features")}
+    later |= {"train": split.train, "holdout": split.holdout}
+    stages = {"raw": days, **{name: rows.withColumn("n_rows", F.lit(1)) for name, rows in later.items()}}
+    rows = stack({name: rows.select(*SERIES_DAY, "n_rows") for name, rows in stages.items()}, "stage")
+    counts = rows.groupBy("stage").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct(F.struct(*SERIES)).alias("n_series"),
+        F.min("ds").alias("first_ds"),
+        F.max("ds").alias("last_ds"),
     )
+    cutoff = F.when(F.col("stage").isin("train", "holdout"), split.cutoff).cast("date")
+    return with_every_group(counts, "stage", stages, ["n_rows", "n_series"]).withColumn("cutoff", cutoff)
 
 
 def series_coverage(observed: DataFrame) -> DataFrame:

@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import patterns, profiling, stockouts
 from shelfcast.operators.demand_index import demand_index
-from shelfcast.operators.frames import stack
 from shelfcast.operators.labels import placeholder_label
-from shelfcast.operators.panel import by_series, has_ids, in_lookback
-from shelfcast.operators.splits import split_by_date
+from shelfcast.operators.panel import by_series, in_lookback
 from shelfcast.queries.snapshot import AS_OF, Snapshot
-from shelfcast.schema import LABEL, MODEL_FEATURES, SERIES, SERIES_DAY
-from shelfcast.sources.staging import stage
+from shelfcast.schema import LABEL, MODEL_FEATURES, SERIES_DAY
 
 RECENT_DAYS = 180
 
@@ -31,19 +28,7 @@ def total_units_by_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def panel_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Rows, series and days at each stage from raw sales to train and holdout, to show where data is lost."""
-    data = Snapshot(spark, data_dir, as_of)
-    is_labelled = has_ids() & placeholder_label().isNotNull()
-    features = stage(data.features().select(*SERIES_DAY, is_labelled.alias("is_labelled")), "feature-days")
-    split = split_by_date(features.where("is_labelled"))
-    stages = {
-        "raw": data.sales().select(*SERIES, F.to_date("sale_date").alias("ds")),
-        "daily": data.panel(),
-        "features": features,
-        "train": split.train,
-        "holdout": split.holdout,
-    }
-    extents = stack({name: profiling.frame_extent(frame) for name, frame in stages.items()}, "stage")
-    return extents.withColumn("cutoff", F.when(F.col("stage").isin("train", "holdout"), split.cutoff).cast("date"))
+    return profiling.stage_counts(Snapshot(spark, data_dir).sales(), as_of)
 
 
 def pos_quality_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -105,7 +90,7 @@ def stockout_runs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 def holiday_lift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How each holiday changes each product's demand against the same weekday of the neighbouring weeks."""
     data = Snapshot(spark, data_dir, as_of)
-    return patterns.holiday_lift(data.observed(), data.holidays())
+    return patterns.holiday_lift(data.sales(), data.holidays(), as_of)
 
 
 def promo_lift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

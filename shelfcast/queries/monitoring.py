@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.request_body import BATCH, SINGLE
-from shelfcast.operators import monitoring, requests
+from shelfcast.operators import intervals, monitoring, requests
 from shelfcast.operators.labels import placeholder_label
+from shelfcast.operators.panel import in_lookback
 from shelfcast.queries.snapshot import AS_OF, Snapshot
+from shelfcast.sources.sinks import replace_parquet, write_json
 
 
 def forecast_sanity_check(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -25,13 +27,23 @@ def model_vs_baseline_weekly(spark: SparkSession, data_dir: str, as_of: date = A
 def baseline_error_by_lead(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How the error of the stored daily forecasts grows with the number of days ahead."""
     data = Snapshot(spark, data_dir, as_of)
-    return monitoring.error_by_lead(data.observed(), data.forecasts())
+    return monitoring.error_by_lead(in_lookback(data.sales(), as_of), data.forecasts())
 
 
 def baseline_interval_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Per store, how often sales fell inside the stored 80% intervals."""
     data = Snapshot(spark, data_dir, as_of)
-    return monitoring.interval_coverage(data.observed(), data.forecasts())
+    return monitoring.interval_coverage(in_lookback(data.sales(), as_of), data.forecasts())
+
+
+def interval_coverage_backtest(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Whether 80% intervals learned before the holdout cover its demand, with the shares by week written as JSON."""
+    data = Snapshot(spark, data_dir, as_of, output_dir)
+    tested = replace_parquet(intervals.backtest(data.features(), data.latest_model()), data.output("interval_backtest"))
+    write_json(spark, intervals.shares_covered(tested), data.output("interval_coverage.json"))
+    return tested
 
 
 def served_prediction_accuracy(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,19 +1,27 @@
 """Forecasts for replenishment, and answers to logged prediction requests."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.request_body import BATCH, SINGLE
+from shelfcast.models import explain
 from shelfcast.models.registry import pinned_model
-from shelfcast.operators import outlook, requests
-from shelfcast.operators.diagnostics import scored
+from shelfcast.operators import intervals, outlook, requests
+from shelfcast.operators.features import feature_table, is_newest
 from shelfcast.operators.labels import forward_label
-from shelfcast.operators.splits import holdout_only
+from shelfcast.operators.panel import by_series, identified
+from shelfcast.operators.reconciliation import reconcile
+from shelfcast.operators.splits import holdout_only, split_by_date
+from shelfcast.plans.weekly_forecast import WeeklyForecast
 from shelfcast.queries.snapshot import AS_OF, Snapshot
-from shelfcast.schema import SERIES
+from shelfcast.schema import LABEL, SERIES, SERIES_DAY
 from shelfcast.sources.sinks import replace_parquet
+from shelfcast.sources.staging import stage
+
+# The weekly job starts at this time on the morning after its last sale day.
+WEEKLY_RUN_STARTS = time(7)
 
 
 def next_week_demand(
@@ -27,8 +35,41 @@ def next_week_demand(
 def next_week_intervals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The replenishment forecast with 80% intervals from the model's holdout errors, to size safety stock."""
     data = Snapshot(spark, data_dir, as_of)
-    model = data.latest_model()
-    return outlook.with_intervals(outlook.next_week(data.features(), model), scored(data.holdout(forward_label), model))
+    return intervals.next_week(data.features(), data.latest_model())
+
+
+def best_model_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each series' next week by the tree model or the seasonal baseline, whichever has been more accurate for it."""
+    data = Snapshot(spark, data_dir, as_of)
+    return outlook.best_of_both(data.series(), data.latest_model(), data.forecasts())
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Direct forecasts for stores, products and the chain, with the series' forecasts adjusted to add up to them."""
+    data = Snapshot(spark, data_dir, as_of)
+    panel = stage(identified(data.panel()), "panel")
+    return reconcile(outlook.next_week(feature_table(by_series(panel)), data.latest_model()), panel, as_of)
+
+
+def forecast_feature_contributions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each series' replenishment forecast, split into the average prediction and one contribution per feature."""
+    data = Snapshot(spark, data_dir, as_of)
+    marks = {LABEL: forward_label(), "is_newest": is_newest()}
+    rows = stage(identified(data.features()).withColumns(marks), "features")
+    train = split_by_date(rows.dropna(subset=LABEL)).train
+    return explain.contributions(data.latest_model(), train, rows.where("is_newest"), *SERIES_DAY)
+
+
+def weekly_forecast_replay(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None, n_weeks: int = 4
+) -> DataFrame:
+    """Run the weekly job for successive weeks on the sales known each time, and show how late sales revise it."""
+    data = Snapshot(spark, data_dir, as_of, output_dir)
+    job = WeeklyForecast(spark, data.output("weekly_forecast"), data.latest_model())
+    for weeks_ago in reversed(range(n_weeks)):
+        day = as_of - timedelta(weeks=weeks_ago)
+        job.run(data.sales_path, day, datetime.combine(day + timedelta(1), WEEKLY_RUN_STARTS))
+    return job.revisions()
 
 
 def cold_start_demand(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

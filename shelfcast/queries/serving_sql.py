@@ -7,7 +7,9 @@ from shelfcast.queries.snapshot_sql import (
     OBSERVED,
     PANEL,
     VERSIONS,
+    panel,
     scored,
+    warmed_up,
     with_features,
 )
 
@@ -20,10 +22,38 @@ def newest(rows: str) -> str:
 NEXT_WEEK_DEMAND = f"SELECT store_id, sku_id, ds, model_version, yhat FROM ({scored(newest(FEATURES))})"
 
 COLD_START_DEMAND = f"""
-SELECT *, 7 * (units + 2 * product_mean) / (n_days + 2) AS yhat FROM (
-    SELECT store_id, sku_id, count(*) AS n_days, sum(units) AS units, max(product_mean) AS product_mean
-    FROM (SELECT *, avg(units) OVER (PARTITION BY sku_id) AS product_mean FROM ({OBSERVED}) WHERE ds > '2025-06-02')
-    ANTI JOIN ({FEATURES}) USING (store_id, sku_id) GROUP BY ALL)"""
+WITH recent AS MATERIALIZED (FROM ({OBSERVED}) WHERE ds > '2025-06-02'),
+established AS MATERIALIZED (FROM recent SEMI JOIN ({FEATURES}) USING (store_id, sku_id)),
+weekdays AS (
+    SELECT dayofweek(ds) AS dow, nullif(avg(abs(units)), 0) / (SELECT avg(abs(units)) FROM established) AS busy
+    FROM established GROUP BY dayofweek(ds)),
+products AS (SELECT sku_id, avg(units) AS product_mean FROM established GROUP BY ALL),
+stores AS (
+    SELECT store_id, if(sum(product_mean) > 1e-9, sum(units) / sum(product_mean), NULL) AS store_size
+    FROM established JOIN products USING (sku_id) GROUP BY ALL),
+starters AS (
+    SELECT store_id, sku_id, count(*) AS n_days, sum(units) AS sold, sold / sum(coalesce(busy, 1)) AS own
+    FROM recent ANTI JOIN established USING (store_id, sku_id) LEFT JOIN weekdays ON dow = dayofweek(ds)
+    GROUP BY store_id, sku_id HAVING sold > 0)
+SELECT store_id, sku_id, n_days, sold AS units, product_mean * coalesce(store_size, 1) AS usual_units,
+       7 * if(usual_units > 1e-9, usual_units * (own / usual_units) ** (1 / (1 + 0.5 / sold + 0.05 / n_days)), own)
+       AS yhat
+FROM starters LEFT JOIN products USING (sku_id) LEFT JOIN stores USING (store_id)"""
+
+
+def _features_known(as_of: str) -> str:
+    known = f"(FROM pos_daily WHERE loaded_at < TIMESTAMP '{as_of} 07:00:00' + INTERVAL 1 DAY)"
+    counted = "count(*) OVER (PARTITION BY store_id, sku_id) AS feature_rows"
+    return f"SELECT *, DATE '{as_of}' AS as_of, {counted} FROM ({warmed_up(with_features(panel(known, as_of)))})"
+
+
+_RUNS = " UNION ALL ".join(f"({newest(_features_known(f'2025-06-{day:02d}'))})" for day in (9, 16, 23, 30))
+_REVISED = f"FROM ({_features_known('2025-06-30')}) SEMI JOIN runs USING (store_id, sku_id, ds)"
+
+WEEKLY_FORECAST_REPLAY = f"""
+WITH runs AS MATERIALIZED ({scored(_RUNS)})
+SELECT runs.as_of, store_id, sku_id, ds, runs.feature_rows, runs.yhat, revised.yhat AS revised_yhat
+FROM runs LEFT JOIN ({scored(_REVISED)}) revised USING (store_id, sku_id, ds)"""
 
 _WEEKS = ", ".join(
     f"""

@@ -1,15 +1,18 @@
 from datetime import timedelta
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators import outlook
-from shelfcast.operators.diagnostics import scored
-from shelfcast.operators.labels import forward_label
-from shelfcast.queries import serving
+from shelfcast.functions import metrics
+from shelfcast.operators import intervals, outlook
+from shelfcast.queries import monitoring, serving
 from shelfcast.queries.serving_sql import NEXT_WEEK_DEMAND
-from shelfcast.queries.snapshot import Snapshot
-from shelfcast.schema import LABEL
+from shelfcast.queries.snapshot import AS_OF, Snapshot
+from shelfcast.schema import LABEL, SERIES
+from shelfcast.sources.staging import stage
+from tests.by_hand import assert_rows
 from tests.support import assert_same_rows, column, day, frame, run_sql, series, stump
 
 SCORES = {"yhat": "double", LABEL: "double"}
@@ -21,29 +24,63 @@ def test_each_week_is_forecast_from_the_one_before(spark):
     assert column(weeks, "yhat", "week_no") == [2, 1, 1, 1]
 
 
-def test_a_new_series_leans_on_its_product(spark):
-    established, new = series(spark, [10] * 40), series(spark, {38: 25, 39: 25}, store="S2")
-    dormant = series(spark, [3] * 5, store="S3")
-    forecast = outlook.cold_start(established.union(new).union(dormant), day(39))
-    assert forecast.collect() == [("S2", "K1", 2, 50, 11, 7 * 18)]
+def test_a_new_series_leans_on_its_product_in_other_stores_and_on_its_stores_size(spark):
+    # S2 sells 3 of K2 where the mean is 2, so 15 is usual for K1 there. Without a product or a sale there is no help.
+    histories = {
+        ("S1", "K1"): [10] * 40,
+        ("S1", "K2"): [1] * 40,
+        ("S2", "K2"): [3] * 40,
+        ("S2", "K1"): {38: 25, 39: 25},
+        ("S2", "alone"): {39: 4},
+        ("S3", "K1"): [3] * 5,
+        ("S4", "K1"): {39: 0},
+    }
+    panel = reduce(DataFrame.union, (series(spark, units, *key) for key, units in histories.items()))
+    doubt = 0.5 / 50 + 0.05 / 2
+    expected = [("S2", "K1", 2, 50, 15, 7 * 25 * 0.6 ** (doubt / (1 + doubt))), ("S2", "alone", 1, 4, None, 28)]
+    assert_rows(outlook.cold_start(panel, day(39)), expected)
+
+
+@pytest.mark.parametrize("n_days", [1, 3])
+def test_series_cut_back_to_their_first_days_are_forecast_better_than_by_either_mean(spark, small, n_days):
+    panel, origin = stage(Snapshot(spark, small).panel(90), "panel"), AS_OF - timedelta(7)
+    is_cut_off = (F.crc32(F.concat(*SERIES)) % 2 == 0) & (F.col("ds") <= origin - timedelta(n_days))
+    known = panel.where((F.col("ds") <= origin) & ~is_cut_off)
+    week = panel.where(F.col("ds") > origin).groupBy(*SERIES).agg(F.sum("units").alias("y"), F.count("units").alias("n"))
+    products = known.where(F.col("ds") > origin - timedelta(28)).groupBy("sku_id").agg(F.avg("units").alias("mean"))
+    cases = outlook.cold_start(known, origin).join(week.where("n = 7"), SERIES).join(products, "sku_id")
+    errors = (metrics.wmape(F.col("y"), F.expr(yhat)) for yhat in ("yhat", "7 * units / n_days", "7 * mean"))
+    n_cases, blended, own, product = cases.agg(F.count("*"), *errors).first()
+    assert n_cases > 40 and blended < min(own, product)
+
+
+def test_reconciled_levels_add_up_and_stay_near_recent_sales(spark, small):
+    rows = serving.reconciled_forecast(spark, small).toPandas()
+    grains = dict(list(rows.groupby("grain")))
+    assert rows.groupby("grain").yhat.sum().to_numpy() == pytest.approx(grains["chain"].base_yhat.item())
+    assert grains["store"].yhat.to_numpy() == pytest.approx(grains["store"].base_yhat.to_numpy(), rel=0.01)
+    recent = Snapshot(spark, small).panel(27).toPandas().merge(grains["series"], on=SERIES)
+    assert grains["chain"].base_yhat.item() == pytest.approx(recent.units.sum() / 4, rel=0.25)
+    for grain, key in {"store": "store_id", "sku": "sku_id"}.items():
+        ratios = grains[grain].set_index(key).base_yhat / (recent.groupby(key).units.sum() / 4)
+        assert ratios.between(0.75, 1.25).mean() > 0.8
 
 
 def test_intervals_use_their_own_band_or_else_all_errors(spark):
     holdout = frame(spark, SCORES, [(10, 5), (10, 15), (1000, 900), (1000, 1100)] * 30)
     forecast = frame(spark, {"yhat": "double"}, [(12,), (100,), (600,)])
-    bounds = outlook.with_intervals(forecast, holdout)
+    bounds = intervals.with_intervals(forecast, holdout)
     assert column(bounds, "yhat_lower", "yhat") == pytest.approx([6, 50, 540])
     assert column(bounds, "yhat_upper", "yhat") == pytest.approx([18, 150, 660])
-    assert column(outlook.with_intervals(forecast, holdout.limit(0)), "yhat_upper", "yhat") == [None] * 3
+    assert column(intervals.with_intervals(forecast, holdout.limit(0)), "yhat_upper", "yhat") == [None] * 3
 
 
 def test_intervals_hold_on_weeks_after_those_they_were_set_on(spark, small):
-    data = Snapshot(spark, small)
-    frames, model = data.frames(forward_label), data.latest_model()
-    earlier = frames.train.where(F.col("ds") > frames.cutoff - timedelta(28))
-    later = outlook.with_intervals(scored(frames.holdout, model), scored(earlier, model))
-    inside = F.col(LABEL).between(F.col("yhat_lower"), F.col("yhat_upper"))
-    assert later.agg(F.avg(inside.cast("int"))).first()[0] == pytest.approx(0.8, abs=0.07)
+    tested = monitoring.interval_coverage_backtest(spark, small).toPandas().sort_values("yhat", ignore_index=True)
+    thirds = tested.assign(width=tested.yhat_upper - tested.yhat_lower).groupby(3 * tested.index // len(tested))
+    assert len(tested) >= 2000 and tested.covered.mean() == pytest.approx(0.8, abs=0.07)
+    assert thirds.covered.mean().between(0.65, 0.93).all()
+    assert thirds.width.mean()[2] >= 2 * thirds.width.mean()[0]
 
 
 def test_interval_query_adds_bounds_to_the_replenishment_forecast(spark, tiny):

@@ -65,6 +65,23 @@ def test_a_body_is_decoded_once_and_shuffled_once(spark, tiny, plan_of, name):
     assert (plan.count("decode("), nodes(plan, "Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize("name", ["baseline_error_by_lead", "baseline_interval_coverage"])
+def test_sales_without_a_forecast_are_dropped_before_the_rollup(spark, tiny, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, tiny))
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_sum(units_sold")
+    assert len(set(re.findall(r"GreaterThanOrEqual\(sale_date,[^)]*", plan))) == 2
+
+
+def test_sales_far_from_a_holiday_are_dropped_before_the_rollup(spark, tiny, plan_of):
+    plan = plan_of(QUERIES["holiday_lift"](spark, tiny))
+    assert re.search(r"Condition : .*cast\(sale_date\S* as date\) INSET", plan[: plan.index("partial_sum(units_sold")])
+
+
+@pytest.mark.parametrize("name", ["panel_counts", "next_week_intervals"])
+def test_the_sales_are_not_scanned_again_for_the_result(spark, tiny, plan_of, name):
+    assert "pos_daily" not in plan_of(QUERIES[name](spark, tiny))
+
+
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
