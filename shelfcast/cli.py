@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from shelfcast import schema
 from shelfcast.functions.request_body import BATCH, SINGLE
 from shelfcast.models import boosting
-from shelfcast.models.registry import Registry, pinned_model
+from shelfcast.models.registry import Registry
 from shelfcast.models.trees import load_model
 from shelfcast.operators.features import OFFLINE, WAREHOUSE, feature_table
 from shelfcast.operators.labels import LABELS
 from shelfcast.operators.panel import by_series
 from shelfcast.plans import feature_jobs, forecast_run, model_jobs
+from shelfcast.plans.weekly_forecast import WeeklyForecast
 from shelfcast.queries.catalog import QUERIES
 from shelfcast.session import get_session
 from shelfcast.sources.sinks import replace_table
@@ -107,16 +108,40 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return flow(spark, run)
 
 
+def _register(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Register a saved model as the next version of a name, if it passes the gate on a holdout frame."""
+    holdout, registry = read_daily_frame(spark, args.holdout), Registry(spark, args.registry)
+    return model_jobs.register_model(holdout, args.model, registry, args.model_name, args.threshold)
+
+
+def _versions(registry: Registry) -> DataFrame:
+    return registry.models().drop("nodes").orderBy("display_name", "model_version")
+
+
 def _pin(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Mark a registered version as the default, to roll serving back or forward to it."""
+    """Serve one registered version, to roll back or forward to it."""
     registry = Registry(spark, args.registry)
-    registry.mark_default(args.version, args.model_name)
-    return registry.models().drop("nodes").orderBy("display_name", "model_version")
+    registry.pin(args.version, args.model_name)
+    return _versions(registry)
+
+
+def _unpin(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Serve the latest version again, and each new one after it."""
+    registry = Registry(spark, args.registry)
+    registry.unpin(args.model_name)
+    return _versions(registry)
+
+
+def _forecast(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Forecast each series' next week with the served model, and add the forecasts to a history."""
+    job = WeeklyForecast(spark, args.folder, Registry(spark, args.registry).served(args.model_name))
+    job.run(args.sales, args.as_of, args.loaded_before)
+    return job.history().where(F.col("as_of") == args.as_of)
 
 
 def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Answer the requests that arrive in a folder with the default version, or the latest if none is marked."""
-    model = pinned_model(Registry(spark, args.registry).models(), args.model_name)
+    """Answer the requests that arrive in a folder with the pinned version, or the latest if none is pinned."""
+    model = Registry(spark, args.registry).served(args.model_name)
     job = (BatchScoring if args.route == BATCH else SingleScoring)(args.folder, model)
     log = read_stream(spark, args.requests, schema.REQUEST_LOG, args.files_per_batch)
     job.start(log.withColumn("route", F.lit(args.route)), args.interval).awaitTermination()
@@ -175,8 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     options = ("--as-of", "--label", "--horizon", "--holdout-days", "--overrides", "--threshold", "--model-name")
     command("run", _run, "sales", "feature_table", "folder", "registry", *options)
 
+    command("register", _register, "holdout", "model", "registry", "--model-name", "--threshold")
     add = command("pin", _pin, "registry", "--model-name")
     add("version", type=int)
+    command("unpin", _unpin, "registry", "--model-name")
+
+    add = command("forecast", _forecast, "sales", "registry", "folder", "--as-of", "--model-name")
+    add("--loaded-before", type=datetime.fromisoformat, default=datetime.max, help="ignore sales loaded from then on")
 
     add = command("serve", _serve, "requests", "registry", "folder", "--model-name")
     add("--route", choices=(SINGLE, BATCH), default=SINGLE)

@@ -20,9 +20,10 @@ def versions(models: DataFrame, name: str = MODEL_NAME) -> DataFrame:
     return models.where((F.col("display_name") == name) & F.col("model_version").isNotNull())
 
 
-def candidates(models: DataFrame, name: str = MODEL_NAME) -> DataFrame:
-    """The rows of a name that have no version yet."""
-    return models.where((F.col("display_name") == name) & F.col("model_version").isNull())
+def candidates(models: DataFrame, name: str = MODEL_NAME) -> list[TreeModel]:
+    """The models of a name that have no version yet, oldest first."""
+    waiting = collect_models(models.where((F.col("display_name") == name) & F.col("model_version").isNull()))
+    return sorted(waiting, key=lambda model: (model.created_at, model.model_id))
 
 
 def require_models(models: DataFrame, wanted: str) -> list[TreeModel]:
@@ -46,7 +47,8 @@ def pinned_model(models: DataFrame, name: str = MODEL_NAME, version: int | None
     """The model to roll back to: the given version, else the one marked as default, else the latest."""
     if version is None:
         return _first(versions(models, name), f"registered version of {name!r}", "is_default")
-    return _first(versions(models, name).where(F.col("model_version") == version), f"version {version} of {name!r}")
+    numbered = versions(models, name).where(F.col("model_version") == version)
+    return _first(numbered, f"version {version} of {name!r}")
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ class Registry:
             return models_frame(self.spark, [])
         is_default = F.col("is_default")
         for name, model_id in self._defaults().items():
-            is_default = F.when(F.col("display_name") == name, F.col("model_id") == model_id).otherwise(is_default)
+            is_marked = F.col("model_id").eqNullSafe(model_id)
+            is_default = F.when(F.col("display_name") == name, is_marked).otherwise(is_default)
         return read_parquet(self.spark, self.folder, MODELS).withColumn("is_default", is_default).select(*MODELS)
 
     def adopt(self, models: DataFrame) -> None:
@@ -85,12 +88,26 @@ class Registry:
         self._add(models_frame(self.spark, [entry]))
         return entry.model_version
 
-    def mark_default(self, version: int, name: str = MODEL_NAME) -> None:
-        """Make a version the one that ``pinned_model`` finds. The mark is kept apart from the stored versions."""
-        marks = {**self._defaults(), name: pinned_model(self.models(), name, version).model_id}
-        write_json(self.spark, marks, f"{self.folder}/{DEFAULTS_FILE}")
+    def served(self, name: str = MODEL_NAME) -> TreeModel:
+        """The pinned version of a name, or its latest if none is pinned."""
+        return pinned_model(self.models(), name)
 
-    def _defaults(self) -> dict[str, int]:
+    def pin(self, version: int, name: str = MODEL_NAME, model_id: int | None = None) -> None:
+        """Serve a version until the pin is moved or cleared. The mark is kept apart from the stored versions.
+
+        ``model_id`` chooses between adopted models that share a version number.
+        """
+        models = self.models() if model_id is None else self.models().where(F.col("model_id") == model_id)
+        self._mark(name, pinned_model(models, name, version).model_id)
+
+    def unpin(self, name: str = MODEL_NAME) -> None:
+        """Serve the latest version again, and each new one as it is registered."""
+        self._mark(name, None)
+
+    def _mark(self, name: str, model_id: int | None) -> None:
+        write_json(self.spark, {**self._defaults(), name: model_id}, f"{self.folder}/{DEFAULTS_FILE}")
+
+    def _defaults(self) -> dict[str, int | None]:
         location = f"{self.folder}/{DEFAULTS_FILE}"
         return json.loads(files.read_text(self.spark, location)) if files.exists(self.spark, location) else {}
 

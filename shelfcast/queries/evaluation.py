@@ -3,15 +3,34 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.models.registry import Registry, require_models, versions
+from shelfcast.models.registry import Registry, candidates, pinned_model, require_models, versions
+from shelfcast.models.trees import save_model
 from shelfcast.operators import diagnostics, evaluation
+from shelfcast.operators.features import is_newest
 from shelfcast.operators.forecast_runs import newest_per_day
 from shelfcast.operators.labels import forward_label, placeholder_label
-from shelfcast.operators.splits import holdout_only
+from shelfcast.operators.panel import identified
+from shelfcast.operators.splits import holdout_only, split_by_date
 from shelfcast.plans import model_jobs
 from shelfcast.queries.snapshot import AS_OF, Snapshot
-from shelfcast.schema import HOLDOUT_DAYS, LABEL, SERIES_DAY, WMAPE_THRESHOLD
+from shelfcast.schema import HOLDOUT_DAYS, LABEL, SERIES_DAY, WMAPE_THRESHOLD, Schema
+from shelfcast.sources.staging import stage
+from shelfcast.sources.tables import summary_frame
+
+LIFECYCLE: Schema = {
+    "step_no": "int",
+    "action": "string",
+    "model_id": "bigint",
+    "wmape": "double",
+    "new_version": "int",
+    "latest_version": "int",
+    "served_model_id": "bigint",
+    "served_version": "int",
+    "n_series": "bigint",
+    "total_yhat": "double",
+}
 
 
 def _holdout_scores(data: Snapshot) -> DataFrame:
@@ -54,6 +73,41 @@ def model_promotion(
     return model_jobs.promote_candidates(data.holdout(placeholder_label), data.models(), registry)
 
 
+def model_registry_lifecycle(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Roll back, offer each candidate to the gate and return to the latest version; what is served after each step."""
+    data = Snapshot(spark, data_dir, as_of, output_dir)
+    models, registry, steps = data.models(), Registry(spark, data.output("registry")), []
+    registry.adopt(versions(models).withColumn("is_default", F.lit(False)))
+    marks = {LABEL: placeholder_label(), "is_newest": is_newest()}
+    rows = stage(identified(data.features()).withColumns(marks), "features")
+    holdout, newest = split_by_date(rows.dropna(subset=LABEL)).holdout, stage(rows.where("is_newest"), "newest")
+
+    def record(action: str, **outcome) -> None:
+        served = registry.served()
+        n_series, total = newest.select(served.predict().alias("yhat")).agg(F.count("*"), F.sum("yhat")).first()
+        state = {
+            "latest_version": versions(registry.models()).agg(F.max("model_version")).first()[0],
+            "served_model_id": served.model_id,
+            "served_version": served.model_version,
+            "n_series": n_series,
+            "total_yhat": total or 0.0,
+        }
+        steps.append({"step_no": len(steps) + 1, "action": action, **outcome, **state})
+
+    rollback = pinned_model(models)
+    registry.pin(rollback.model_version, model_id=rollback.model_id)
+    record("pin", model_id=rollback.model_id)
+    for candidate in candidates(models):
+        folder = data.output(f"candidates/{candidate.model_id}")
+        save_model(spark, candidate, folder)
+        record("register", **model_jobs.register_model(holdout, folder, registry).first().asDict())
+    registry.unpin()
+    record("unpin")
+    return summary_frame(spark, steps, LIFECYCLE)
+
+
 def forecast_holdout_join(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The holdout rows that have a stored baseline forecast for their day, with the newest one."""
     data = Snapshot(spark, data_dir, as_of)

@@ -4,6 +4,7 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.models.registry import Registry
+from shelfcast.models.trees import ModelNotFoundError
 from shelfcast.schema import MODELS
 from tests.support import assert_same_rows, column, frame, model_row
 
@@ -49,6 +50,40 @@ def test_serving_follows_a_rollback(spark, shelfcast, tmp_path):
         assert set(column(spark.read.parquet(str(tmp_path / folder / "responses")), "yhat", "request_id")) == {yhat}
 
 
+def test_a_model_goes_through_training_gate_registry_pin_and_unpin(spark, shelfcast, tmp_path):
+    registry, holdout = Registry(spark, str(tmp_path / "registry")), "{out}/frames/split=holdout"
+    registry.adopt(frame(spark, MODELS, [model_row(1, 1, base=10.0)]))
+    shelfcast("sample {out}/features --days 120")
+    shelfcast("frames {out}/features {out}/frames")
+    shelfcast("train {out}/frames {out}/model --overrides {brief}")
+    shelfcast(f"gate {holdout} {{out}}/model {{data}}/past_forecasts.parquet {{out}}/gate.json")
+    assert json.loads((tmp_path / "gate.json").read_text())["passed"]
+
+    register = f"register {holdout} {{out}}/model {{out}}/registry"
+    served_after = [
+        (f"{register} --threshold 0.001", 1),
+        ("pin {out}/registry 1", 1),
+        (register, 1),
+        ("unpin {out}/registry", 2),
+        (register, 2),
+        ("train {out}/frames {out}/model --overrides {brief}", 2),
+        (register, 3),
+    ]
+    for line, version in served_after:
+        shelfcast(line)
+        assert registry.served().model_version == version, line
+    for line in ("pin {out}/registry 9", register.replace("/model", "/missing")):
+        with pytest.raises(ModelNotFoundError):
+            shelfcast(line)
+    assert (registry.served().model_version, registry.models().count()) == (3, 3)
+
+
+def test_the_weekly_forecast_uses_the_served_model(spark, shelfcast, tmp_path):
+    Registry(spark, str(tmp_path / "registry")).adopt(frame(spark, MODELS, [model_row(1, 1, base=10.0)]))
+    shelfcast("forecast {data}/pos_daily.parquet {out}/registry {out}/weekly --as-of 2025-06-30")
+    assert set(column(spark.read.parquet(str(tmp_path / "weekly" / "history")), "yhat")) == {10}
+
+
 def test_query_saves_its_result(spark, shelfcast, tmp_path):
     shelfcast("query total_units_by_day {data} --as-of 2025-01-31 --save {out}/totals")
     assert str(spark.read.parquet(str(tmp_path / "totals")).agg({"ds": "max"}).first()[0]) == "2025-01-31"

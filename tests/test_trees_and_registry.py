@@ -99,9 +99,9 @@ def test_registry_numbers_versions_and_takes_a_model_once(spark, tmp_path):
 def test_the_default_mark_moves_within_its_name_only(spark, models, tmp_path):
     registry = Registry(spark, str(tmp_path))
     registry.adopt(models)
-    registry.mark_default(2)
+    registry.pin(2)
     with pytest.raises(ModelNotFoundError):
-        registry.mark_default(7)
+        registry.pin(7)
     assert column(registry.models().where("is_default"), "model_id", "model_id") == [20, 60]
 
 
