@@ -2,7 +2,8 @@
 
 Spark's JSON functions cannot state these rules: they accept text after the closing brace, read a number where a
 string is required, or refuse a repeated name instead of taking the last. Bodies therefore go, in Arrow batches,
-through the standard library's decoder.
+through the standard library's decoder. As the JSON standard allows, it limits nesting: a body with a value some
+thousands of levels deep, even in an ignored field, counts as malformed.
 """
 
 import json

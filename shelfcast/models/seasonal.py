@@ -90,23 +90,29 @@ def _holiday_numbers(holidays: DataFrame | None) -> dict[int, int]:
     return {day: numbers[name] for day, name in rows}
 
 
+def fit_batch(
+    store_ids: pa.Array, sku_ids: pa.Array, histories: pa.Array, target_days: pa.Array, calendar: Mapping[int, int]
+) -> pa.Array:
+    """For each series, a list of ``OUTPUTS`` for its target days; null, with a warning in the log, if its fit fails."""
+    results = []
+    for store_id, sku_id, past, wanted in zip(store_ids, sku_ids, histories, target_days):
+        days, ahead = (dates.cast(pa.int32()).to_numpy() for dates in (past.values.field("ds"), wanted.values))
+        try:
+            results.append(_fit_and_predict(days, past.values.field("units").to_numpy(), ahead, calendar))
+        except (FloatingPointError, np.linalg.LinAlgError) as error:
+            log.warning("skipping store %s, product %s: the baseline fit failed: %s", store_id, sku_id, error)
+            results.append(np.empty((len(OUTPUTS), 0)))
+    sizes = np.array([result.shape[1] for result in results])
+    values = pa.StructArray.from_arrays(list(np.hstack(results)), OUTPUTS)
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), values, mask=pa.array(sizes == 0))
+
+
 def _predictions(history: Column, targets: Column, holidays: DataFrame | None) -> Column:
-    """An array of ``OUTPUTS`` for a series' target days; null, with a warning in the log, if its fit fails."""
     calendar = _holiday_numbers(holidays)
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in OUTPUTS)}>>")
-    def fit_series(store_ids: pa.Array, sku_ids: pa.Array, histories: pa.Array, target_days: pa.Array) -> pa.Array:
-        results = []
-        for store_id, sku_id, past, wanted in zip(store_ids, sku_ids, histories, target_days):
-            days, ahead = (dates.cast(pa.int32()).to_numpy() for dates in (past.values.field("ds"), wanted.values))
-            try:
-                results.append(_fit_and_predict(days, past.values.field("units").to_numpy(), ahead, calendar))
-            except (FloatingPointError, np.linalg.LinAlgError) as error:
-                log.warning("skipping store %s, product %s: the baseline fit failed: %s", store_id, sku_id, error)
-                results.append(np.empty((len(OUTPUTS), 0)))
-        sizes = np.array([result.shape[1] for result in results])
-        values = pa.StructArray.from_arrays(list(np.hstack(results)), OUTPUTS)
-        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), values, mask=pa.array(sizes == 0))
+    def fit_series(*columns: pa.Array) -> pa.Array:
+        return fit_batch(*columns, calendar)
 
     # Left deterministic, the call would be copied into the filter on its result and fit each series again.
     return fit_series.asNondeterministic()(*SERIES, history, targets)

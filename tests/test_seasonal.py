@@ -2,6 +2,7 @@ import math
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,14 @@ def test_only_series_with_enough_history_and_a_finite_fit_are_forecast(spark):
     }
 
 
+@pytest.mark.filterwarnings("ignore:invalid value")
+def test_a_failed_fit_is_logged_with_its_series(caplog):
+    history = [{"ds": day(number), "units": units} for number, units in enumerate([1, 2, math.inf])]
+    result = seasonal.fit_batch(*map(pa.array, (["S7"], ["K9"], [history], [[day(3)]])), calendar={})
+    assert result.to_pylist() == [None]
+    assert "skipping store S7, product K9" in caplog.text
+
+
 def test_neither_row_order_nor_other_series_nor_later_sales_affect_a_fit(spark):
     units = np.random.default_rng(1).poisson(20, 220).tolist()
     alone = series(spark, units)
