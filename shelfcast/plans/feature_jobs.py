@@ -16,7 +16,7 @@ from shelfcast.operators.splits import Split, split_by_date
 from shelfcast.schema import HOLDOUT_DAYS, HORIZON, LOADED_SALES, LOOKBACK_DAYS, SALES, SERIES
 from shelfcast.sources import files
 from shelfcast.sources.sinks import file_count, replace_parquet, replace_partitions, replace_table
-from shelfcast.sources.staging import stage
+from shelfcast.sources.staging import scratch_scope, stage
 from shelfcast.sources.tables import read_table
 
 
@@ -79,12 +79,13 @@ def build_frames(
 
     The labelled rows are staged until the cutoff is known, so no row is ever published in the wrong part.
     """
-    split = split_by_date(stage(labelled(features, label, horizon), "labelled"), holdout_days)
-    replace_partitions(split.marked, folder, "split", keep_others=False)
     spark = features.sparkSession
-    for part in (f"{folder}/split=train", f"{folder}/split=holdout"):
-        if not files.exists(spark, part):
-            replace_parquet(split.rows.limit(0), part)
+    with scratch_scope(spark):
+        split = split_by_date(stage(labelled(features, label, horizon), "labelled"), holdout_days)
+        replace_partitions(split.marked, folder, "split", keep_others=False)
+        for part in (f"{folder}/split=train", f"{folder}/split=holdout"):
+            if not files.exists(spark, part):
+                replace_parquet(split.rows.limit(0), part)
     return Split(spark.read.schema(split.marked.schema).parquet(folder).drop("split"), split.cutoff)
 
 

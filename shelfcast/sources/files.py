@@ -1,6 +1,8 @@
 """Small control files, such as reports and markers, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
@@ -91,3 +93,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system, path = _resolve(spark, location)
     file_system.deleteOnExit(path)
     return location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create such a folder for the length of a block."""
+    location = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield location
+    finally:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)

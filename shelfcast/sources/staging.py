@@ -1,12 +1,17 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
 from shelfcast.sources.sinks import replace_parquet
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,8 +25,19 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_root(spark), f"shelfcast-{purpose}")
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application, or the enclosing scope."""
+    return files.make_temporary_folder(spark, _scope_folder.get() or _shared_root(spark), f"shelfcast-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread stages inside the block when it ends. Results must be written elsewhere before then."""
+    with files.temporary_folder(spark, _shared_root(spark), "shelfcast-scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
@@ -32,7 +48,7 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let Spark and MLlib write their checkpoints to the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(files.make_temporary_folder(spark, _shared_root(spark), "shelfcast"))
 
 
 def freeze(frame: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from shelfcast.sources import files
 from shelfcast.sources.sinks import write_json
-from shelfcast.sources.staging import scratch_folder, stage
+from shelfcast.sources.staging import scratch_folder, scratch_scope, stage
 
 
 def test_a_written_file_is_strict_json_and_can_be_edited_by_hand(spark, tmp_path):
@@ -23,6 +23,15 @@ def test_staging_uses_the_folder_that_the_session_names(spark):
     assert staged.count() == 3
 
 
+def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark):
+    before = stage(spark.range(1), "before")
+    with scratch_scope(spark):
+        inside = stage(before, "inside").inputFiles()
+    after = stage(before, "after")
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert before.count() == after.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
