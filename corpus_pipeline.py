@@ -14,7 +14,8 @@ from shelfcast.llm.jaccard_join import similarity_classes
 from shelfcast.llm.line_dedup import drop_common_lines
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.queries import toxicity_model
-from shelfcast.sources.staging import stage
+from shelfcast.sources.sinks import replace_parquet
+from shelfcast.sources.staging import scratch_folder, scratch_scope, stage
 
 COLUMNS = list(TABLES["documents"])
 
@@ -85,5 +86,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read(spark, sf_dir, "documents")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = replace_parquet(function(spark, docs, sf_dir), f"{folder}/rows")
     return docs
