@@ -32,7 +32,8 @@ def direct_forecasts(panel: DataFrame, as_of: date) -> DataFrame:
     levels = _levels(panel, weighted.alias("units"), (F.max(age) + 1).alias("n_days"))
     oldest = F.pow(WEEKLY_DECAY, F.floor(F.col("n_days") / 7))
     weights = 7 * (1 - oldest) / (1 - WEEKLY_DECAY) + F.col("n_days") % 7 * oldest
-    return levels.select("grain", *SERIES, F.greatest(HORIZON * F.col("units") / weights, F.lit(0.0)).alias("base_yhat"))
+    yhat = F.greatest(HORIZON * F.col("units") / weights, F.lit(0.0))
+    return levels.select("grain", *SERIES, yhat.alias("base_yhat"))
 
 
 def _rescaled(series: DataFrame, targets: DataFrame, key: str) -> DataFrame:

@@ -34,8 +34,8 @@ class WeeklyForecast:
         features = replace_parquet(feature_table(daily_series(sales, as_of)), f"{self.root}/features")
         newest = F.max_by(F.struct("ds", *MODEL_FEATURES), "ds").alias("newest")
         series = identified(features).groupBy(*SERIES).agg(newest, F.count("*").alias("feature_rows"))
-        forecast = series.select("*", "newest.*").select(*SERIES_DAY, "feature_rows", self.model.predict().alias("yhat"))
-        replace_parquet(forecast, f"{self.root}/history/as_of={as_of}")
+        scored = series.select("*", "newest.*").withColumn("yhat", self.model.predict())
+        replace_parquet(scored.select(*SERIES_DAY, "feature_rows", "yhat"), f"{self.root}/history/as_of={as_of}")
 
     def history(self) -> DataFrame:
         """The forecasts of all runs."""

@@ -34,7 +34,10 @@ def query(spark, tmp_path):
 
 def test_forecast_holdout_join(query):
     runs = run_of(40, 1, issued=38, days=3, bounds=(0, 2)) + run_of(42, 5, issued=39, days=1) * 2 + run_of(69, 9, 68)
-    expected = [("S1", "K1", on(41), 41, 273, 1, 0, 2, at(38, 23)), ("S1", "K1", on(42), 42, 280, 5, None, None, at(39, 23))]
+    expected = [
+        ("S1", "K1", on(41), 41, 273, 1, 0, 2, at(38, 23)),
+        ("S1", "K1", on(42), 42, 280, 5, None, None, at(39, 23)),
+    ]
     assert_rows(query("forecast_holdout_join", past_forecasts=runs), expected)
 
 
@@ -69,7 +72,8 @@ def test_worst_series_per_store(query):
 
 
 def test_absent_feature_impact(query):
-    effects = dict.fromkeys(["none", *MODEL_FEATURES], (0, 301, 15)) | {"units_lag_1": (28, 15, 15), "avg_price": (84, 293, 7)}
+    effects = dict.fromkeys(["none", *MODEL_FEATURES], (0, 301, 15))
+    effects |= {"units_lag_1": (28, 15, 15), "avg_price": (84, 293, 7)}
     expected = [
         (feature, changed, *measures(scores(FORWARD_HOLDOUT, rising, flat), "wmape", "bias"))
         for feature, (changed, rising, flat) in effects.items()
@@ -128,7 +132,8 @@ def test_model_leaderboard(query):
 def test_weekly_gate_backtest(query):
     # Days 28 to 34 have a label of 140, and day 33 is a Sunday. A forecast of 189 is exactly 35% too high.
     sales = [sold(t, 20) for t in range(42)] + [sold(t, 20, sku="K2") for t in range(36)]
-    models = [model_row(1, 1, base=189.0), model_row(2, 2, base=84.0), model_row(3, None), model_row(4, 1, name="other")]
+    models = [model_row(1, 1, base=189.0), model_row(2, 2, base=84.0)]
+    models += [model_row(3, None), model_row(4, 1, name="other")]
     verdicts, weeks = {1: (0.35, 0.35, True), 2: (0.4, -0.4, False)}, [(on(26), 6, 2), (on(33), 2, 1)]
     expected = [(version, version, *week, *verdict) for version, verdict in verdicts.items() for week in weeks]
     assert_rows(query("weekly_gate_backtest", pos_daily=sales, saved_models=models), expected)
@@ -154,7 +159,8 @@ def test_saved_model_loss_curve(query):
 
 
 def test_model_registry_lifecycle(query):
-    models = [MODEL, model_row(10, 1, default=True, base=5.0), model_row(31, None), model_row(32, None, TREES, base=11.0)]
+    models = [MODEL, model_row(10, 1, default=True, base=5.0)]
+    models += [model_row(31, None), model_row(32, None, TREES, base=11.0)]
     (wmape,) = measures(scores(PLACEHOLDER_HOLDOUT, 302, 16, offset=-14), "wmape")
     expected = [
         (1, "pin", 10, None, None, 2, 10, 1, 3, 15),

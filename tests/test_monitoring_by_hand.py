@@ -63,7 +63,8 @@ def test_request_feature_drift(query):
     # The train rows have lags of 33 to 39, with a mean of 36 and a deviation of 2, and all have a price of 2.
     singles = [request(1, at(61), units_lag_1="39", avg_price=3)] * 2 + [request(2, at(68))]
     batch = (1, at(67, 23), json.dumps({"rows": [{"features": {"units_lag_1": 41}}, {"features": {"UNITS_LAG_1": 1}}]}))
-    drift = query("request_feature_drift", pos_daily=THREE_SERIES[::3], predict_requests=singles, batch_requests=[batch])
+    logs = {"predict_requests": singles, "batch_requests": [batch]}
+    drift = query("request_feature_drift", pos_daily=THREE_SERIES[::3], **logs)
     expected = [
         (on(61), "units_lag_1", 2, 1, 1, 40, 36, 2),
         (on(61), "avg_price", 1, 2, 1, 3, 2, None),
@@ -76,7 +77,8 @@ def test_request_feature_drift(query):
 def test_request_feature_skew(query):
     requests = [request(1, at(50, 23), units_lag_1=49.0005, avg_price=200), request(2, at(51), units_lag_1=47)]
     skew = query("request_feature_skew", predict_requests=[*requests, requests[0], request(3, at(27), units_lag_1=1)])
-    expected = [("units_lag_1", 2, 1, -2.9995 / 2, 3.0005 / 2), ("avg_price", 1, 1, 198, 198), ("dow", 0, 0, None, None)]
+    expected = [("units_lag_1", 2, 1, -2.9995 / 2, 3.0005 / 2), ("avg_price", 1, 1, 198, 198)]
+    expected += [("dow", 0, 0, None, None)]
     assert_rows(skew.where(skew.feature.isin([row[0] for row in expected])), expected)
 
 

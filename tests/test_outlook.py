@@ -46,7 +46,8 @@ def test_series_cut_back_to_their_first_days_are_forecast_better_than_by_either_
     panel, origin = stage(Snapshot(spark, small).panel(90), "panel"), AS_OF - timedelta(7)
     is_cut_off = (F.crc32(F.concat(*SERIES)) % 2 == 0) & (F.col("ds") <= origin - timedelta(n_days))
     known = panel.where((F.col("ds") <= origin) & ~is_cut_off)
-    week = panel.where(F.col("ds") > origin).groupBy(*SERIES).agg(F.sum("units").alias("y"), F.count("units").alias("n"))
+    week = panel.where(F.col("ds") > origin).groupBy(*SERIES)
+    week = week.agg(F.sum("units").alias("y"), F.count("units").alias("n"))
     products = known.where(F.col("ds") > origin - timedelta(28)).groupBy("sku_id").agg(F.avg("units").alias("mean"))
     cases = outlook.cold_start(known, origin).join(week.where("n = 7"), SERIES).join(products, "sku_id")
     errors = (metrics.wmape(F.col("y"), F.expr(yhat)) for yhat in ("yhat", "7 * units / n_days", "7 * mean"))

@@ -33,7 +33,7 @@ def test_best_model_forecast(spark, tmp_path):
 def test_forecast_feature_contributions(spark, tmp_path):
     # The first tree's train rows average (290 + 4 + 4) / 3. None has a price below 1, so the node that splits those
     # by promotion is worth the mean of its leaves, -5.
-    promo = {"tree": 1, "node": 1, "feature": "promo_touches", "threshold": 1, "if_less": 4, "if_not_less": 5, "if_null": 3}
+    promo = TREES[4] | {"node": 1, "feature": "promo_touches", "if_less": 4, "if_not_less": 5}
     nodes = [*TREES[:5], promo, *TREES[6:], {"tree": 1, "node": 4, "leaf": -7}, {"tree": 1, "node": 5, "leaf": -3}]
     sales = [*THREE_SERIES[:-1], sold(TODAY, 0, store="S2", price=0.5)]
     data = tables(tmp_path, pos_daily=sales, saved_models=[model_row(1, 1, nodes, base=10.0)])
@@ -64,7 +64,8 @@ def test_direct_forecasts_weigh_recent_weeks_and_count_missing_days(spark):
     rows = [("S1", "K1", on(TODAY - 6), 70.0), ("S1", "K1", on(TODAY - 8), 20.0), ("S2", "K1", on(TODAY), -1.0)]
     forecasts = direct_forecasts(frame(spark, {**SERIES_DAY_KEY, "units": "double"}, rows), on(TODAY))
     both = 7 * (69 + 0.6 * 20) / (7 + 0.6 * 2)
-    expected = [("store", "S1", None, 70), ("store", "S2", None, 0), ("sku", None, "K1", both), ("chain", None, None, both)]
+    expected = [("store", "S1", None, 70), ("store", "S2", None, 0)]
+    expected += [("sku", None, "K1", both), ("chain", None, None, both)]
     assert_rows(forecasts, expected)
 
 
