@@ -20,7 +20,7 @@ class Feistel:
             raise ValueError(f"the key needs at least {MIN_KEY_BYTES} bytes")
 
     def permute(self, value: int, size: int, tweak: str) -> int:
-        """The image of a value below ``size``. The network permutes a square, and is repeated until inside the range."""
+        """The image of a value below ``size``. The network permutes a square, and is repeated until in range."""
         side = math.isqrt(size - 1) + 1
         keyed = hashlib.shake_256(b"%d:%b:%x:%b:" % (len(self.key), self.key, size, tweak.encode()))
         width = side.bit_length() // 8 + 16

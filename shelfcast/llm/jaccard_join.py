@@ -68,7 +68,8 @@ def _tiles(candidates: DataFrame, corpus: DataFrame, block_rows: int) -> DataFra
     """Each candidate with its text, once for every tile that its block is part of."""
     seats = candidates.withColumn("group", F.explode("groups")).drop("groups", "text_key")
     load = F.least(F.greatest("n_ngrams", F.lit(BLOCK_NGRAMS // block_rows)), F.lit(BLOCK_NGRAMS))
-    seats = join_lookup(seats, seats.groupBy("group").agg(F.ceil(F.sum(load) / BLOCK_NGRAMS).alias("blocks")), ["group"])
+    n_blocks = F.ceil(F.sum(load) / BLOCK_NGRAMS).alias("blocks")
+    seats = join_lookup(seats, seats.groupBy("group").agg(n_blocks), ["group"])
     needed = broadcast_if_small(candidates.select("doc_id", "text_key"))
     wording = corpus.join(needed, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id"])
     seats = seats.join(wording, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))

@@ -1,4 +1,4 @@
-"""Toxicity by compression distance: a window is suspect if a toxic dictionary compresses it better than an ordinary one.
+"""Toxicity by compression distance: a window is suspect if a toxic dictionary shrinks it more than an ordinary one.
 
 Toxic documents are mostly ordinary language, so dictionaries of each class's most frequent segments would be nearly
 the same. Each is trained on its own class's text for contrast instead. The toxic dictionary takes the windows and

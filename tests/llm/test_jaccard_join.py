@@ -64,7 +64,8 @@ def test_odd_rows_and_a_group_cut_into_tiles_match_brute_force(spark):
             edited[place] = "changed"
         docs[doc_id - 30] = " ".join(edited)
     docs |= {100: " ".join(edge[:49]), 101: " ".join(edge[5:54]), 102: " ".join(edge[11:])}
-    docs |= {110: None, 111: "", 112: " \n", 120: "Two words", 121: "two\tWORDS ", 122: "two", 130: long, 131: long[99:]}
+    docs |= {110: None, 111: "", 112: " \n", 120: "Two words", 121: "two\tWORDS ", 122: "two"}
+    docs |= {130: long, 131: long[99:]}
     rows = [*docs.items(), (100, docs[100]), (None, docs[100])]
     found = by_id(similarity_classes(with_clashing_columns(corpus(spark, rows)), block_rows=7), "class_id", "n_links")
     assert found == brute_force(docs)

@@ -17,6 +17,8 @@ from tests.llm.support import by_id, corpus, prose, with_clashing_columns
 # So small that there are many blocks, parts, shards and buckets, and that anchors count as frequent.
 CRAMPED = Sizing(block_bytes=4000, shard_segments=100, bucket_suffixes=200)
 
+UNITS = [b"\0", b"a", b"ab", b"\xff", b"abc" * 11 + b"d"]
+
 
 def brute_force(rows: list[tuple], length: int = 50) -> list[tuple]:
     encoded, first = [(doc_id, (text or "").encode()) for doc_id, text in rows], {}
@@ -42,10 +44,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, database=None)
-@given(
-    st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abc" * 11 + b"d"]), st.integers(1, 70)), max_size=5),
-    st.sampled_from([40, 10_000]),
-)
+@given(st.lists(st.tuples(st.sampled_from(UNITS), st.integers(1, 70)), max_size=5), st.sampled_from([40, 10_000]))
 def test_buckets_are_the_suffix_array_even_with_long_ties(runs, bucket_size):
     text = b"".join(unit * times for unit, times in runs)[:1500]
     buckets = list(SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)), bucket_size))
