@@ -11,24 +11,45 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfcast.llm.arrays import list_lengths, offsets_of, ranges, run_totals
+from shelfcast.llm.arrays import offsets_of, ranges, run_totals
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # About 50 MB in each Python worker. Words beyond these are encoded whenever they come.
 MAX_REMEMBERED_WORDS = 1_500_000
 
-# A tokenizer that gives the same ids for this text whole and word by word takes no notice of white space.
-PROBE = " It's 12 o'clock,\tÉlan\r\n\n  naïve ... a\vb\fc "
+# Only a tokenizer that gives the same ids for this text whole and word by word is used word by word.
+PROBE = " It's 12 o'clock,\tÉlan\r\n\n  naïve ... a\vb\fc. The end., e.g. No.5 "
 SEPARATOR = "^"
 WORDS_PER_CALL = 128
 
+SPACE, CASE_BIT = ord(" "), 0x20
+
+
+def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts and their number in each, cut so that as few as possible are distinct.
+
+    Each blank becomes the space that starts a word. A full stop or comma after a letter starts one too, and an ASCII
+    capital between a blank and a letter is lowered.
+    """
+    column = column.cast(pa.large_string())
+    offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, 8 * column.offset)
+    data, offsets = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].copy(), offsets - offsets[0]
+    data[data - ord("\t") < 5] = SPACE
+    is_letter, starts = (data | CASE_BIT) - ord("a") < 26, np.append(data == SPACE, True)
+    data[1:-1] |= (starts[:-3] & is_letter[1:-1] & is_letter[2:]) * np.uint8(CASE_BIT)
+    starts[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    starts[offsets] = True
+    cuts = np.flatnonzero(starts)
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.diff(np.searchsorted(cuts, offsets))
+
 
 class Encoder:
     """Gives exactly the library's ids, without special tokens added.
 
-    Where the tokenizer ignores white space, each distinct word is encoded once and remembered, which is several
-    times faster than encoding running text.
+    Where the tokenizer ignores case and white space, each distinct word is encoded once and remembered, which is
+    several times faster than encoding running text.
     """
 
     def __init__(self, definition: str):
@@ -39,9 +60,11 @@ class Encoder:
         self.tokenizer.no_padding()
         self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
         self.separator, _ = self._encode([SEPARATOR])
-        whole, by_word = self._encode([PROBE])[0], self._encode(PROBE.split())[0]
-        self.by_word = len(self.separator) == 1 and np.array_equal(whole, by_word)
         self.words, self.ids, self.offsets = pa.array([], pa.large_string()), self.separator[:0], offsets_of([])
+        added = " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = f"{PROBE} {added} {added.title()}"
+        whole, by_word = self._encode([probe])[0], self._encode(_words(pa.array([probe]))[0].to_pylist())[0]
+        self.by_word = len(self.separator) == 1 and np.array_equal(whole, by_word)
 
     def _encode(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
@@ -58,9 +81,9 @@ class Encoder:
 
     def _spell(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, the start and length in it of each word of the texts, and each text's number of words."""
-        split = pc.ascii_split_whitespace(column)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string())
+        words, n_words = _words(column)
+        words = words.dictionary_encode()
+        distinct = words.dictionary
         met_as = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[met_as[met_as >= 0]] = np.flatnonzero(met_as >= 0)
@@ -75,7 +98,7 @@ class Encoder:
             self.words, self.ids, self.offsets = pa.concat_arrays([self.words, new_words]), pool, offsets
 
         starts, used = offsets[entries], words.indices.to_numpy()
-        return pool, starts[used], (offsets[entries + 1] - starts)[used], list_lengths(split)
+        return pool, starts[used], (offsets[entries + 1] - starts)[used], n_words
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, one text after another, and how many each has."""

@@ -18,7 +18,7 @@ from shelfcast.llm.token_store import read_tokens, tokens_at, write_tokens
 from tests.llm.support import by_id, corpus, prose, with_clashing_columns
 from tests.support import frame
 
-FRAGMENTS = ["a", "Z", "'s", " ", "\n", "\v", "^", ".", "7", "é", "́", " ", "\x1c", "Σ", "語", "<|endoftext|>"]
+FRAGMENTS = [*"aJZ \n\v^.,7", "'s", "\u030c", "é", "́", " ", "\x1c", "Σ", "語", "<|endoftext|>"]
 
 
 def definition(name: str = tokenizer.DEFAULT_FILE) -> str:
