@@ -176,10 +176,10 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_docs: int, task_prob
         return lines.without(np.array([fingerprint in doomed[row] for row, fingerprint in pairs], bool))
 
     paired = probes.drop("copies").groupBy("shard", "copy").cogroup(shards.drop("copies").groupBy("shard", "copy"))
-    verdicts = f"verdicts_{uuid.uuid4().hex}"
-    hits = paired.applyInArrow(probe, "doc_id bigint, low bigint")
-    judged = docs.join(hits.groupBy("doc_id").agg(F.collect_list("low").alias(verdicts)), "doc_id", "left")
-    return annotate(judged, ["text", verdicts], OUTPUTS, lambda: rewrite).drop(verdicts)
+    hits = paired.applyInArrow(probe, "doc_id bigint, low bigint").groupBy("doc_id").agg(F.collect_list("low"))
+    judged_id, verdicts = (f"{name}_{uuid.uuid4().hex}" for name in ("id", "verdicts"))
+    judged = docs.join(hits.toDF(judged_id, verdicts), F.col("doc_id") == F.col(judged_id), "left")
+    return annotate(judged, ["text", verdicts], OUTPUTS, lambda: rewrite).drop(judged_id, verdicts)
 
 
 def drop_common_lines(
