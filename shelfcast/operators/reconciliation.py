@@ -36,13 +36,16 @@ def direct_forecasts(panel: DataFrame, as_of: date) -> DataFrame:
     return levels.select("grain", *SERIES, yhat.alias("base_yhat"))
 
 
-def _rescaled(series: DataFrame, targets: DataFrame, key: str) -> DataFrame:
-    """The series scaled in proportion so that those of each store, or product, total its target."""
-    totals = series.groupBy(key).agg(F.sum("yhat").alias("total")).join(targets, key)
-    factors = stage(totals.select(key, F.zeroifnull(ratio(F.col("target"), F.col("total"))).alias("factor")), "factors")
+def _scaled(series: DataFrame, factors: DataFrame, key: str) -> DataFrame:
     return series.join(factors, key).select(*SERIES, "base_yhat", (F.col("yhat") * F.col("factor")).alias("yhat"))
 
 
+def _factors(series: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+    """For each store, or product, the factor that takes its series to its target; 0 if they total 0."""
+    totals = series.groupBy(key).agg(F.sum("yhat").alias("total")).join(targets, key)
+    return stage(totals.select(key, F.zeroifnull(ratio(F.col("target"), F.col("total"))).alias("factor")), "factors")
+
+
 def reconcile(forecast: DataFrame, panel: DataFrame, as_of: date, rounds: int = ROUNDS) -> DataFrame:
     """Adjust the forecasts of the series that sold in the last week to direct ones for their stores and products.
 
@@ -60,10 +63,13 @@ def reconcile(forecast: DataFrame, panel: DataFrame, as_of: date, rounds: int =
         to_chain = sums["chain"] / sums[grain] if sums[grain] else 0.0
         return direct.where(F.col("grain") == grain).select(key, (F.col("base_yhat") * to_chain).alias("target"))
 
+    # A series is its forecast times one factor for its product and one for its store, so only factors are written.
+    by_store = fitted = series
     for _ in range(rounds if sums else 0):
-        by_product = _rescaled(series, targets("sku", "sku_id"), "sku_id")
-        series = stage(_rescaled(by_product, targets("store", "store_id"), "store_id"), "series-forecasts")
+        by_product = _scaled(series, _factors(by_store, targets("sku", "sku_id"), "sku_id"), "sku_id")
+        store_factors = _factors(by_product, targets("store", "store_id"), "store_id")
+        by_store, fitted = (_scaled(rows, store_factors, "store_id") for rows in (series, by_product))
 
-    totals = _levels(series, F.sum("yhat").alias("yhat")).alias("totals")
+    totals = _levels(fitted, F.sum("yhat").alias("yhat")).alias("totals")
     levels = direct.alias("direct").join(totals, same_key("direct", "totals", SERIES)).select("direct.*", "yhat")
-    return levels.unionByName(series.withColumn("grain", F.lit("series")))
+    return levels.unionByName(fitted.withColumn("grain", F.lit("series")))
