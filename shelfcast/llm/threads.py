@@ -5,6 +5,8 @@ order is a walk of that tree. Its steps are numbered by pointer jumping, so the
 logarithm of the longest conversation, and no task ever holds a whole one.
 """
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,77 +18,87 @@ from shelfcast.sources.staging import stage
 
 PASSAGE = pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("chars", pa.int32())])
 PARSED = {"text": "string", "passages": "array<struct<level:int,hash:bigint,chars:int>>"}
+STEP = "struct<step:bigint,back:bigint,entries:bigint,exits:bigint>"
 
 LAST_TURN = 2**63 - 1
 
+# A message is known by its conversation, wrapped so that null joins like any id, and an even hash of its content.
+# That number also names the step into it, and the next one the step out. Messages that answer none hang under TOP.
+MESSAGE = ["scope", "id"]
+TOP = 1
+
 # The replies to one message are ordered in stretches of 2 ** 12 turns, each in its own task.
 STRETCH_BITS = 12
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """The distinct messages with ``id``, the ``scope`` of their conversation, their ``place`` in it and passages."""
+def _place() -> Column:
+    return F.struct(F.coalesce("turn", F.lit(LAST_TURN)).alias("rank"), "id").alias("place")
+
 
-    def digest(*columns: str) -> Column:
-        return F.unhex(F.md5(F.to_json(F.struct(*columns))))
+def _parsed(messages: DataFrame) -> DataFrame:
+    """The distinct messages without their quotes, and with their passages."""
 
     def parse(column: pa.Array) -> list[pa.Array]:
         own, passages = zip(*map(parse_message, column.to_pylist()))
         return [pa.array(own, column.type), pa.array(passages, pa.list_(PASSAGE))]
 
-    rows = messages.select("conv_id", F.col("turn").cast("bigint"), "role", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.distinct().withColumns({"id": digest(*rows.columns), "scope": digest("conv_id")})
-    rows = rows.withColumn("place", F.struct(F.coalesce("turn", F.lit(LAST_TURN)).alias("rank"), "id", "turn"))
-    return annotate(rows, ["text"], PARSED, lambda: parse)
+    scope, text = F.struct("conv_id").alias("scope"), F.coalesce("text", F.lit("")).alias("text")
+    rows = messages.select(scope, F.col("turn").cast("bigint"), "role", text)
+    rows = rows.withColumn("id", F.shiftleft(F.xxhash64("turn", F.isnull("role"), "role", "text"), 1))
+    return annotate(rows, ["text"], PARSED, lambda: parse).dropDuplicates(MESSAGE)
 
 
 def _parents(parsed: DataFrame, min_chars: int) -> DataFrame:
     """The place of the message that each message answers, for those that have one."""
-    passages = parsed.select("scope", "place", F.inline("passages"))
+    passages = parsed.select("scope", _place(), F.inline("passages"))
     originals = passages.where("level = 0").groupBy("scope", "hash").agg(F.min("place").alias("parent"))
     quoted = join_lookup(passages.where("level > 0"), originals, ["scope", "hash"], "left")
-    votes = quoted.groupBy("place", "level", "parent").agg(F.sum("chars").alias("chars"))
-    votes = votes.withColumn("quoted", F.sum("chars").over(Window.partitionBy("place", "level")))
+    votes = quoted.groupBy("scope", "place", "level", "parent").agg(F.sum("chars").alias("chars"))
+    votes = votes.withColumn("quoted", F.sum("chars").over(Window.partitionBy("scope", "place", "level")))
     convincing = (F.col("chars") >= min_chars) | (2 * F.col("chars") >= F.col("quoted"))
     votes = votes.where(convincing & (F.col("parent") < F.col("place")))
     best = F.max_by("parent", F.struct(-F.col("level"), "chars", "parent"))
-    return votes.groupBy(F.col("place.id").alias("id")).agg(best.alias("parent"))
+    return votes.groupBy("scope", F.col("place.id").alias("id")).agg(best.alias("parent"))
 
 
 def _with_elder_sibling(tree: DataFrame) -> DataFrame:
     """Add ``elder``, the previous message under the same one."""
+    stretch = ["scope", "above", "stretch"]
     tree = tree.withColumn("stretch", F.shiftright("place.rank", STRETCH_BITS))
-    stretches = tree.groupBy("above", "stretch").agg(F.max("place").alias("last"))
-    carried = F.lag("last.id").over(Window.partitionBy("above").orderBy("stretch")).alias("carried")
-    tree = tree.join(stretches.select("above", "stretch", carried), ["above", "stretch"])
-    previous = F.lag("id").over(Window.partitionBy("above", "stretch").orderBy("place"))
+    stretches = tree.groupBy(*stretch).agg(F.max("place").alias("last"))
+    carried = F.lag("last.id").over(Window.partitionBy("scope", "above").orderBy("stretch")).alias("carried")
+    tree = tree.join(stretches.select(*stretch, carried), stretch)
+    previous = F.lag("id").over(Window.partitionBy(*stretch).orderBy("place"))
     return tree.withColumn("elder", F.coalesce(previous, "carried"))
 
 
-def _walk(tree: DataFrame) -> DataFrame:
-    """The ``position`` and ``depth`` of each ``id`` in a walk that enters a message, visits its replies and leaves.
-
-    Every step points to an earlier one, and counts the entries and exits in between. Each pass doubles that reach.
-    """
+def _steps(tree: DataFrame) -> DataFrame:
+    """The steps of a walk that enters a message, visits its replies and leaves, each with the one before it."""
+    last_replies = tree.groupBy("scope", F.col("above").alias("id")).agg(F.max_by("id", "place").alias("last_reply"))
+    sizes = tree.groupBy("scope").agg((2 * F.count("*")).alias("n_steps"))
+    tree = join_lookup(_with_elder_sibling(tree).join(last_replies, MESSAGE, "left"), sizes, ["scope"])
+    entry = F.struct("id", F.coalesce(F.col("elder") + 1, F.nullif("above", F.lit(TOP))), F.lit(1), F.lit(0))
+    exit_ = F.struct(F.col("id") + 1, F.coalesce(F.col("last_reply") + 1, "id"), F.lit(0), F.lit(1))
+    return tree.select("scope", "n_steps", F.inline(F.array(entry.cast(STEP), exit_.cast(STEP))))
 
-    def entering(message: str) -> Column:
-        return F.concat(message, F.lit(b"\0"))
 
-    def leaving(message: str) -> Column:
-        return F.concat(message, F.lit(b"\1"))
+def _walk(steps: DataFrame) -> DataFrame:
+    """The ``position`` and ``depth`` of each message, from the entries and exits up to the step into it.
 
-    last_replies = tree.groupBy(F.col("above").alias("id")).agg(F.max_by("id", "place").alias("last_reply"))
-    tree = _with_elder_sibling(tree).join(last_replies, "id", "left")
-    entry = F.struct(entering("id"), F.coalesce(leaving("elder"), entering("parent.id")), F.lit(1), F.lit(0))
-    exit_ = F.struct(leaving("id"), F.coalesce(leaving("last_reply"), entering("id")), F.lit(0), F.lit(1))
-    both = F.array(entry, exit_).cast("array<struct<step:binary,back:binary,entries:bigint,exits:bigint>>")
-    steps = stage(tree.select("id", F.inline(both)), "reply-walk")
-    while not steps.where(F.col("back").isNotNull()).isEmpty():
-        jumped = steps.alias("near").join(steps.alias("far"), F.col("near.back") == F.col("far.step"))
-        sums = (F.col(f"near.{count}") + F.col(f"far.{count}") for count in ("entries", "exits"))
-        jumped = jumped.select("near.id", "near.step", "far.back", *sums)
-        steps = stage(steps.where(F.col("back").isNull()).union(jumped), "reply-walk")
-    position, depth = F.col("entries") - 1, F.col("entries") - F.col("exits") - 1
-    return steps.where(F.col("step") == entering("id")).select("id", position.alias("position"), depth.alias("depth"))
+    Every step points back to an earlier one and counts those in between. Each pass doubles that reach, and a
+    conversation takes no part in further passes once the reach spans it.
+    """
+    steps, finished, reach = stage(steps, "reply-walk"), [], 1
+    longest = steps.agg(F.max("n_steps")).first()[0] or 0
+    while reach < longest:
+        finished.append(steps.where(F.col("n_steps") <= reach))
+        near, far = (steps.where(F.col("n_steps") > reach).alias(name) for name in ("near", "far"))
+        jumped = near.join(far, F.expr("near.scope = far.scope AND near.back = far.step"), "left")
+        sums = (F.expr(f"near.{count} + coalesce(far.{count}, 0) AS {count}") for count in ("entries", "exits"))
+        steps = stage(jumped.select("near.scope", "near.n_steps", "near.step", "far.back", *sums), "reply-walk")
+        reach *= 2
+    entries = reduce(DataFrame.union, finished, steps).where(F.col("step") % 2 == 0)
+    return entries.selectExpr("scope", "step AS id", "entries - 1 AS position", "entries - exits - 1 AS depth")
 
 
 def link_replies(messages: DataFrame, min_chars: int = 20) -> DataFrame:
@@ -103,10 +115,11 @@ def link_replies(messages: DataFrame, min_chars: int = 20) -> DataFrame:
     whole. Other columns are ignored. An empty table gives an empty table.
     """
     parsed = stage(_parsed(messages), "parsed-messages")
-    tree = parsed.select("id", "scope", "place").join(_parents(parsed, min_chars), "id", "left")
-    tree = stage(tree.select("id", "place", "parent", F.coalesce("parent.id", "scope").alias("above")), "reply-tree")
-    placed = tree.select("id", F.col("parent.turn").alias("reply_to")).join(_walk(tree), "id")
-    return parsed.join(placed, "id").select("conv_id", "position", "turn", "reply_to", "depth", "role", "text")
+    tree = parsed.select(*MESSAGE, _place()).join(_parents(parsed, min_chars), MESSAGE, "left")
+    links = {"above": F.coalesce("parent.id", F.lit(TOP)), "reply_to": F.nullif("parent.rank", F.lit(LAST_TURN))}
+    tree = stage(tree.withColumns(links).drop("parent"), "reply-tree")
+    placed = tree.select(*MESSAGE, "reply_to").join(_walk(_steps(tree)), MESSAGE)
+    return parsed.join(placed, MESSAGE).select("scope.conv_id", "position", "turn", "reply_to", "depth", "role", "text")
 
 
 def build_conversations(messages: DataFrame, max_messages: int = 256, min_chars: int = 20) -> DataFrame:
