@@ -61,6 +61,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int, max_bytes: int)
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy()
         for start, length in zip(*run_bounds(run_heads(offsets_of(sizes)[:-1] // max_bytes))):
             yield batch.slice(start, length)
+            # Arrow would keep its freed pages for as long as the Python worker lives, out of NumPy's reach.
+            pa.default_memory_pool().release_unused()
 
 
 def pack_bits(bits: np.ndarray) -> np.ndarray:

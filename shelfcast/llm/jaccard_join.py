@@ -26,8 +26,8 @@ from shelfcast.sources.staging import stage
 
 # Text that is sketched at once: its n-gram hashes stay in the processor's cache for all permutations.
 SKETCH_BYTES = 512 << 10
-BLOCK_NGRAMS = 300_000
-MATRIX_COLUMNS = 2048
+BLOCK_NGRAMS = 250_000
+MATRIX_COLUMNS = 1024
 
 SKETCHES = "doc_id bigint, text_key bigint, set_key binary, n_ngrams bigint, buckets array<bigint>"
 TILE_RESULTS = "doc_id bigint, n_links bigint, reaches bigint"
@@ -125,7 +125,7 @@ def _verify(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     rows = tile.sort_by("doc_id").combine_chunks().to_batches()[0]
     ids, blocks, copies = (rows[name].to_numpy() for name in ("doc_id", "block", "copies"))
     group, left_block, right_block = (rows[name][0].as_py() for name in ("group", "left", "right"))
-    sets = ngram_sets(rows["text"], ngram)
+    sets = [members for part in slices([rows], "text", SKETCH_BYTES) for members in ngram_sets(part["text"], ngram)]
     sizes = np.array([len(members) for members in sets])
     holders, numbers = _shared_ngrams(sets)
 
@@ -151,7 +151,7 @@ def similarity_classes(
     threshold: float = 0.8,
     recall: float = 0.9999,
     max_hashes: int = 256,
-    block_rows: int = 800,
+    block_rows: int = 500,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
 

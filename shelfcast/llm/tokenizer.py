@@ -15,8 +15,8 @@ from shelfcast.llm.arrays import offsets_of, ranges, run_totals
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# About 50 MB in each Python worker. Words beyond these are encoded whenever they come.
-MAX_REMEMBERED_WORDS = 1_500_000
+# About 35 MB in each Python worker. Words beyond these are encoded whenever they come.
+MAX_REMEMBERED_WORDS = 1_000_000
 
 # Only a tokenizer that gives the same ids for this text whole and word by word is used word by word.
 PROBE = " It's 12 o'clock,\tÉlan\r\n\n  naïve ... a\vb\fc. The end., e.g. No.5 "
