@@ -21,12 +21,19 @@ TABLES: dict[str, Schema] = {
 MAX_BROADCAST_ROWS = 500_000
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Kernel = Callable[..., Sequence[pa.Array]]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the corpus tables in a folder of Parquet tables."""
+    """One of the corpus tables in a folder of Parquet tables.
+
+    Texts fill Spark's default Arrow batch of 64 MB, of which a task holds several copies outside the heap. Unless
+    the session sets its own ``BATCH_SETTING``, this sets a smaller one.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return read_parquet(spark, f"{data_dir}/{table}.parquet", TABLES[table])
 
 
