@@ -1,6 +1,8 @@
 """Splitting a message into what its author wrote and the passages that it quotes at each level."""
 
 import re
+from collections.abc import Iterable
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,16 +28,27 @@ def levelled_lines(text: str) -> list[tuple[int, str]]:
     return lines[::-1]
 
 
-def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
-    """The text without quotes, and its distinct passages as level (0 for the author's own), hash and length.
+def own_text(text: str) -> str:
+    """What the author wrote: the text without quotes and the lines that introduce them."""
+    return "\n".join(content for level, content in levelled_lines(text) if not level).strip()
+
+
+def _hashed_passages(lines: tuple[str, ...]) -> list[tuple[int, int]]:
+    passages = {*lines, *SENTENCE_END.split("\n".join(lines))}
+    normalised = (" ".join(WORD.findall(passage.casefold())) for passage in passages)
+    return [(xxhash.xxh3_64_intdigest(words.encode()) - 2**63, len(words)) for words in normalised if words]
+
+
+def passages_of(texts: Iterable[str]) -> list[list[tuple[int, int, int]]]:
+    """For each text, its distinct passages as level (0 for the author's own), hash and length.
 
     Passages are sentences, which survive re-wrapping, and lines, which need no punctuation. Only their words count,
-    in any case.
+    in any case. A block of lines that several of the texts hold is hashed once.
     """
-    lines, passages = levelled_lines(text), set()
-    for level, block in groupby(lines, itemgetter(0)):
-        contents = [content for _, content in block]
-        for passage in {*contents, *SENTENCE_END.split("\n".join(contents))}:
-            if normalised := " ".join(WORD.findall(passage.casefold())):
-                passages.add((level, xxhash.xxh3_64_intdigest(normalised.encode()) - 2**63, len(normalised)))
-    return "\n".join(content for level, content in lines if not level).strip(), sorted(passages)
+    hashed = cache(_hashed_passages)
+
+    def passages(text: str) -> list[tuple[int, int, int]]:
+        blocks = groupby(levelled_lines(text), itemgetter(0))
+        return list({(level, *one) for level, block in blocks for one in hashed(tuple(line for _, line in block))})
+
+    return [passages(text) for text in texts]

@@ -1,8 +1,10 @@
 """Conversations in reply order, rebuilt from what their messages quote.
 
 Quoted passages are joined by hash to the message that first wrote them, which gives each message a parent. The reply
-order is a walk of that tree. Its steps are numbered by pointer jumping, so the number of passes grows with the
-logarithm of the longest conversation, and no task ever holds a whole one.
+order is a walk of that tree. Quotes are stripped before any shuffle, and only their hashes travel.
+
+Most conversations are short. Their hashes, trees and texts are each shuffled once, by conversation. The long ones are
+partitioned by passage and by message instead, so that none fills a task.
 """
 
 from functools import reduce
@@ -11,97 +13,114 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import annotate
-from shelfcast.llm.quotes import parse_message
+from shelfcast.llm.corpus import annotate, broadcast_if_small
+from shelfcast.llm.quotes import own_text, passages_of
+from shelfcast.llm.reply_order import MESSAGE, TOP, walk_array, walk_table
 from shelfcast.operators.frames import join_lookup
 from shelfcast.sources.staging import stage
 
 PASSAGE = pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("chars", pa.int32())])
-PARSED = {"text": "string", "passages": "array<struct<level:int,hash:bigint,chars:int>>"}
-STEP = "struct<step:bigint,back:bigint,entries:bigint,exits:bigint>"
+PASSAGES = "array<struct<level:int,hash:bigint,chars:int>>"
+VISIT = pa.struct([("position", pa.int64()), ("depth", pa.int64())])
+VISITS = "array<struct<position:bigint,depth:bigint>>"
 
+LINKED = ["position", "turn", "reply_to", "depth", "role", "text"]
 LAST_TURN = 2**63 - 1
 
-# A message is known by its conversation, wrapped so that null joins like any id, and an even hash of its content.
-# That number also names the step into it, and the next one the step out. Messages that answer none hang under TOP.
-MESSAGE = ["scope", "id"]
-TOP = 1
 
-# The replies to one message are ordered in stretches of 2 ** 12 turns, each in its own task.
-STRETCH_BITS = 12
+def _identified(messages: DataFrame) -> DataFrame:
+    """The messages with their ``scope`` and ``id``."""
+    scope, text = F.struct("conv_id").alias("scope"), F.coalesce("text", F.lit("")).alias("text")
+    rows = messages.select(scope, F.col("turn").cast("bigint"), "role", text)
+    return rows.withColumn("id", F.shiftleft(F.xxhash64("turn", F.isnull("role"), "role", "text"), 1))
 
 
 def _place() -> Column:
     return F.struct(F.coalesce("turn", F.lit(LAST_TURN)).alias("rank"), "id").alias("place")
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """The distinct messages without their quotes, and with their passages."""
+def _without_quotes(rows: DataFrame) -> DataFrame:
+    def strip(column: pa.Array) -> list[pa.Array]:
+        return [pa.array([own_text(text) for text in column.to_pylist()], column.type)]
+
+    return annotate(rows, ["text"], {"text": "string"}, lambda: strip)
+
+
+def _passages(rows: DataFrame) -> DataFrame:
+    """The messages with their ``passages`` in place of their texts."""
 
     def parse(column: pa.Array) -> list[pa.Array]:
-        own, passages = zip(*map(parse_message, column.to_pylist()))
-        return [pa.array(own, column.type), pa.array(passages, pa.list_(PASSAGE))]
+        return [pa.array(passages_of(column.to_pylist()), pa.list_(PASSAGE))]
 
-    scope, text = F.struct("conv_id").alias("scope"), F.coalesce("text", F.lit("")).alias("text")
-    rows = messages.select(scope, F.col("turn").cast("bigint"), "role", text)
-    rows = rows.withColumn("id", F.shiftleft(F.xxhash64("turn", F.isnull("role"), "role", "text"), 1))
-    return annotate(rows, ["text"], PARSED, lambda: parse).dropDuplicates(MESSAGE)
+    parsed = annotate(rows.drop("role"), ["text"], {"text": PASSAGES}, lambda: parse)
+    return parsed.withColumnRenamed("text", "passages")
 
 
-def _parents(parsed: DataFrame, min_chars: int) -> DataFrame:
-    """The place of the message that each message answers, for those that have one."""
-    passages = parsed.select("scope", _place(), F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("scope", "hash").agg(F.min("place").alias("parent"))
-    quoted = join_lookup(passages.where("level > 0"), originals, ["scope", "hash"], "left")
-    votes = quoted.groupBy("scope", "place", "level", "parent").agg(F.sum("chars").alias("chars"))
-    votes = votes.withColumn("quoted", F.sum("chars").over(Window.partitionBy("scope", "place", "level")))
+def _elect_parents(passages: DataFrame, message: list[str], min_chars: int) -> DataFrame:
+    """The place of the message that each message answers, or null, from the ``original`` of each of its passages."""
+    votes = passages.groupBy(*message, "level", "original").agg(F.sum("chars").alias("chars"))
+    votes = votes.withColumn("quoted", F.sum("chars").over(Window.partitionBy(*message, "level")))
     convincing = (F.col("chars") >= min_chars) | (2 * F.col("chars") >= F.col("quoted"))
-    votes = votes.where(convincing & (F.col("parent") < F.col("place")))
-    best = F.max_by("parent", F.struct(-F.col("level"), "chars", "parent"))
-    return votes.groupBy("scope", F.col("place.id").alias("id")).agg(best.alias("parent"))
+    counts = (F.col("level") > 0) & convincing & (F.col("original") < F.col("place"))
+    best = F.max(F.when(counts, F.struct(-F.col("level"), "chars", "original")))
+    return votes.groupBy(*message).agg(best["original"].alias("parent"))
 
 
-def _with_elder_sibling(tree: DataFrame) -> DataFrame:
-    """Add ``elder``, the previous message under the same one."""
-    stretch = ["scope", "above", "stretch"]
-    tree = tree.withColumn("stretch", F.shiftright("place.rank", STRETCH_BITS))
-    stretches = tree.groupBy(*stretch).agg(F.max("place").alias("last"))
-    carried = F.lag("last.id").over(Window.partitionBy("scope", "above").orderBy("stretch")).alias("carried")
-    tree = tree.join(stretches.select(*stretch, carried), stretch)
-    previous = F.lag("id").over(Window.partitionBy(*stretch).orderBy("place"))
-    return tree.withColumn("elder", F.coalesce(previous, "carried"))
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The distinct messages, partitioned by conversation, with their ``place`` in it as a number from 0."""
+    in_order = Window.partitionBy("scope").orderBy(F.coalesce("turn", F.lit(LAST_TURN)), "id")
+    rows = rows.withColumns({"place": F.dense_rank().over(in_order) - 1, "before": F.lag("id").over(in_order)})
+    return rows.where(~F.col("id").eqNullSafe(F.col("before"))).drop("before")
 
 
-def _steps(tree: DataFrame) -> DataFrame:
-    """The steps of a walk that enters a message, visits its replies and leaves, each with the one before it."""
-    last_replies = tree.groupBy("scope", F.col("above").alias("id")).agg(F.max_by("id", "place").alias("last_reply"))
-    sizes = tree.groupBy("scope").agg((2 * F.count("*")).alias("n_steps"))
-    tree = join_lookup(_with_elder_sibling(tree).join(last_replies, MESSAGE, "left"), sizes, ["scope"])
-    entry = F.struct("id", F.coalesce(F.col("elder") + 1, F.nullif("above", F.lit(TOP))), F.lit(1), F.lit(0))
-    exit_ = F.struct(F.col("id") + 1, F.coalesce(F.col("last_reply") + 1, "id"), F.lit(0), F.lit(1))
-    return tree.select("scope", "n_steps", F.inline(F.array(entry.cast(STEP), exit_.cast(STEP))))
+def _link_short(rows: DataFrame, min_chars: int) -> DataFrame:
+    """Link conversations of a bounded number of messages, each within one partition."""
 
+    @F.arrow_udf(VISITS)
+    def walk(parents: pa.Array) -> pa.Array:
+        return pa.array([walk_array(tree) for tree in parents.to_pylist()], pa.list_(VISIT))
 
-def _walk(steps: DataFrame) -> DataFrame:
-    """The ``position`` and ``depth`` of each message, from the entries and exits up to the step into it.
+    message = ["place", "scope", "turn"]
+    passages = _numbered(_passages(rows)).select(*message, F.inline_outer("passages"))
+    original = F.min(F.when(F.col("level") == 0, F.col("place"))).over(Window.partitionBy("hash", "scope"))
+    parents = _elect_parents(passages.withColumn("original", original), message, min_chars)
+    tree = F.sort_array(F.collect_list(F.struct("place", "parent", "turn"))).alias("tree")
+    trees = parents.groupBy("scope").agg(tree).withColumn("visits", walk("tree.parent"))
 
-    Every step points back to an earlier one and counts those in between. Each pass doubles that reach, and a
-    conversation takes no part in further passes once the reach spans it.
-    """
-    steps, finished, reach = stage(steps, "reply-walk"), [], 1
-    longest = steps.agg(F.max("n_steps")).first()[0] or 0
-    while reach < longest:
-        finished.append(steps.where(F.col("n_steps") <= reach))
-        near, far = (steps.where(F.col("n_steps") > reach).alias(name) for name in ("near", "far"))
-        jumped = near.join(far, F.expr("near.scope = far.scope AND near.back = far.step"), "left")
-        sums = (F.expr(f"near.{count} + coalesce(far.{count}, 0) AS {count}") for count in ("entries", "exits"))
-        steps = stage(jumped.select("near.scope", "near.n_steps", "near.step", "far.back", *sums), "reply-walk")
-        reach *= 2
-    entries = reduce(DataFrame.union, finished, steps).where(F.col("step") % 2 == 0)
-    return entries.selectExpr("scope", "step AS id", "entries - 1 AS position", "entries - exits - 1 AS depth")
-
-
-def link_replies(messages: DataFrame, min_chars: int = 20) -> DataFrame:
+    placed = _numbered(_without_quotes(rows)).join(trees.hint("merge"), "scope")
+    visit, parent = F.get("visits", "place"), F.get("tree", F.get("tree", "place")["parent"])
+    return placed.withColumns({"position": visit["position"], "depth": visit["depth"], "reply_to": parent["turn"]})
+
+
+def _link_long(rows: DataFrame, min_chars: int) -> DataFrame:
+    """Link conversations of any size."""
+    parsed = stage(_passages(rows).dropDuplicates(MESSAGE).select(*MESSAGE, _place(), "passages"), "message-passages")
+    message = [*MESSAGE, "place"]
+    passages = parsed.select(*message, F.inline("passages"))
+    originals = passages.where("level = 0").groupBy("scope", "hash").agg(F.min("place").alias("original"))
+    quoted = join_lookup(passages.where("level > 0"), originals, ["scope", "hash"], "left")
+    tree = parsed.select(message).join(_elect_parents(quoted, message, min_chars).drop("place"), MESSAGE, "left")
+    links = {"above": F.coalesce("parent.id", F.lit(TOP)), "reply_to": F.nullif("parent.rank", F.lit(LAST_TURN))}
+    tree = stage(tree.withColumns(links).drop("parent"), "reply-tree")
+    placed = tree.select(*MESSAGE, "reply_to").join(walk_table(tree), MESSAGE)
+    return _without_quotes(rows).dropDuplicates(MESSAGE).join(placed, MESSAGE)
+
+
+def _linked(messages: DataFrame, min_chars: int, task_messages: int) -> list[DataFrame]:
+    """The linked short conversations and, if there are any, the long ones. A union would lose their partitioning."""
+    rows = _identified(messages)
+    sizes = rows.groupBy("scope").count()
+    long = stage(sizes.where(F.col("count") > task_messages).select("scope"), "long-conversations")
+    if long.isEmpty():
+        return [_link_short(rows, min_chars)]
+    long = broadcast_if_small(long)
+    return [
+        _link_short(rows.join(long, "scope", "left_anti"), min_chars),
+        _link_long(rows.join(long, "scope", "left_semi"), min_chars),
+    ]
+
+
+def link_replies(messages: DataFrame, min_chars: int = 20, task_messages: int = 1024) -> DataFrame:
     """Messages (``conv_id``, ``turn``, ``role``, ``text``) without quotes, with ``reply_to``, ``depth``, ``position``.
 
     Lines that begin with ``>`` are quotes, nested by their number of marks. A passage belongs to the first message of
@@ -110,23 +129,27 @@ def link_replies(messages: DataFrame, min_chars: int = 20) -> DataFrame:
     that message's turn. ``position`` counts from 0 in reply order: each message is followed by its replies, in the
     order of their turns. Messages that answer none have depth 0, so a chat without quotes keeps its order.
 
+    A conversation of more than ``task_messages`` rows is spread over many tasks, with the same result.
+
     Repeated rows count once. Null ids form one conversation, null turns come last, and equal turns are ordered by a
     hash. Null roles stay. A null text is empty, and messages that end up empty are kept. Texts of any length are read
     whole. Other columns are ignored. An empty table gives an empty table.
     """
-    parsed = stage(_parsed(messages), "parsed-messages")
-    tree = parsed.select(*MESSAGE, _place()).join(_parents(parsed, min_chars), MESSAGE, "left")
-    links = {"above": F.coalesce("parent.id", F.lit(TOP)), "reply_to": F.nullif("parent.rank", F.lit(LAST_TURN))}
-    tree = stage(tree.withColumns(links).drop("parent"), "reply-tree")
-    placed = tree.select(*MESSAGE, "reply_to").join(_walk(_steps(tree)), MESSAGE)
-    return parsed.join(placed, MESSAGE).select("scope.conv_id", "position", "turn", "reply_to", "depth", "role", "text")
+    frames = _linked(messages, min_chars, task_messages)
+    return reduce(DataFrame.union, (linked.select("scope.conv_id", *LINKED) for linked in frames))
 
 
-def build_conversations(messages: DataFrame, max_messages: int = 256, min_chars: int = 20) -> DataFrame:
+def build_conversations(
+    messages: DataFrame, max_messages: int = 256, min_chars: int = 20, task_messages: int = 1024
+) -> DataFrame:
     """One row per ``conv_id`` and ``part``, with the rows of ``link_replies`` as an ordered list, ``messages``.
 
     A conversation with more than ``max_messages`` continues in further parts, numbered from 0.
     """
-    linked = link_replies(messages, min_chars).withColumn("part", F.expr(f"position div {max_messages}"))
-    message = F.struct("position", "turn", "reply_to", "depth", "role", "text")
-    return linked.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(message)).alias("messages"))
+
+    def in_parts(linked: DataFrame) -> DataFrame:
+        parts = linked.groupBy("scope", F.expr(f"position div {max_messages}").alias("part"))
+        parts = parts.agg(F.sort_array(F.collect_list(F.struct(*LINKED))).alias("messages"))
+        return parts.select("scope.conv_id", "part", "messages")
+
+    return reduce(DataFrame.union, map(in_parts, _linked(messages, min_chars, task_messages)))

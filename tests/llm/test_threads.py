@@ -5,9 +5,9 @@ import random
 import pytest
 
 from shelfcast.llm.corpus import TABLES, read
-from shelfcast.llm.quotes import levelled_lines, parse_message
+from shelfcast.llm.quotes import levelled_lines, own_text
 from shelfcast.llm.threads import build_conversations, link_replies
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import plan_of, prose, with_clashing_columns
 from tests.support import frame
 
 PICNIC = "Shall we have the picnic on Sunday? The park is free all day."
@@ -30,16 +30,17 @@ MESSAGES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def conversations(spark) -> dict:
+@pytest.fixture(scope="module", params=[1024, 3, 0], ids=["all short", "short and long", "all long"])
+def conversations(spark, request) -> dict:
     messages = with_clashing_columns(frame(spark, TABLES["conversations"], [*MESSAGES, MESSAGES[1]]))
-    return {(row.conv_id, row.part): row.messages for row in build_conversations(messages, max_messages=5).collect()}
+    built = build_conversations(messages, max_messages=5, task_messages=request.param)
+    return {(row.conv_id, row.part): row.messages for row in built.collect()}
 
 
 def test_levels_count_marks_and_attributions_go_with_their_quotes():
     text = "Bob wrote:\n > > a\n>b\n  c > d\nas I wrote:"
     assert levelled_lines(text) == [(2, "a"), (1, "b"), (0, "  c > d"), (0, "as I wrote:")]
-    assert parse_message(text)[0] == "c > d\nas I wrote:"
+    assert own_text(text) == "c > d\nas I wrote:"
 
 
 def test_replies_follow_what_they_quote_and_lose_their_quotes(conversations):
@@ -62,7 +63,8 @@ def test_nulls_ties_and_long_texts(conversations):
     assert [(message.position, message.turn) for message in conversations[3, 0]] == [(0, 0), (1, 1), (2, 1)]
 
 
-def test_a_random_tree_over_many_stretches_is_walked_depth_first(spark):
+@pytest.mark.parametrize("task_messages", [50, 49])
+def test_a_random_tree_over_many_stretches_is_walked_depth_first(spark, task_messages):
     rng = random.Random(1)
     turns = sorted(rng.sample(range(40_000), 50))
     texts = {turn: prose(rng, 8) for turn in turns}
@@ -73,7 +75,8 @@ def test_a_random_tree_over_many_stretches_is_walked_depth_first(spark):
         replies = [turn for turn in turns if parents[turn] == parent]
         return [step for turn in replies for step in [(turn, parent, depth), *walk(turn, depth + 1)]]
 
-    linked = link_replies(frame(spark, TABLES["conversations"], rows)).orderBy("position").collect()
+    messages = frame(spark, TABLES["conversations"], rows)
+    linked = link_replies(messages, task_messages=task_messages).orderBy("position").collect()
     assert [row[1:5] for row in linked] == [(position, *step) for position, step in enumerate(walk(None, 0))]
 
 
@@ -85,3 +88,7 @@ def test_chats_without_quotes_keep_their_order_and_texts(spark, tiny):
     messages = read(spark, tiny, "conversations")
     linked = link_replies(messages).orderBy("conv_id", "position").select(messages.columns)
     assert linked.collect() == messages.orderBy("conv_id", "turn").collect()
+
+
+def test_short_conversations_shuffle_their_hashes_trees_and_texts_once_each(spark, tiny):
+    assert plan_of(build_conversations(read(spark, tiny, "conversations"))).count("Exchange ") == 3
