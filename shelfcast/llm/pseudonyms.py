@@ -20,6 +20,16 @@ from shelfcast.llm.feistel import Feistel
 
 FIRST_DAY, END_DAY = date(1900, 1, 1), date(2100, 1, 1)
 
+# The English months, and the written shapes of a date with the order of their fields.
+MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [name[:3] for name in MONTHS]
+MONTH = f"(?:{'|'.join([*MONTHS, *SHORT_MONTHS])})"
+DATE_LAYOUTS = {
+    r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d": ("year", "month", "day"),
+    rf"\d\d?(?:\.\d\d?\.| {MONTH} |-{MONTH}-)\d{{4}}": ("day", "month", "year"),
+    rf"(?:\d\d?/\d\d?/|{MONTH} \d\d?,? )\d{{4}}": ("month", "day", "year"),
+}
+
 # The values that each part of a social security number, and an octet of each width, can have.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -106,19 +116,33 @@ def _phone(cipher: Feistel, value: str) -> str | None:
     return value[:start] + _permute_characters(cipher, value[start:], [string.digits], "phone")
 
 
+def _written_like(field: str, number: int) -> str:
+    if field.isdigit():
+        return str(number).zfill(len(field))
+    return (SHORT_MONTHS if len(field) == 3 else MONTHS)[number - 1]
+
+
 def _date(cipher: Feistel, value: str) -> str | None:
-    """A day keeps its pseudonym in every layout: year first, day first with dots, or month first with slashes."""
-    separator = value[4] if value[:4].isdigit() else value[2]
-    order = "Ymd" if value[:4].isdigit() else "dmY" if separator == "." else "mdY"
-    fields = dict(zip(order, map(int, value.split(separator))))
+    """A day has the same pseudonym in every layout that is wide enough for it.
+
+    In a narrower one, such as a day of one digit, it is permuted again until it fits, which permutes the days of that
+    layout among themselves. A month's full name thus becomes one of the same length: August and September stay.
+    """
+    order = next(order for shape, order in DATE_LAYOUTS.items() if re.fullmatch(shape, value))
+    pieces = re.split(r"(\w+)", value)
+    fields = pieces[1::2]
+    numbers = (int(field) if field.isdigit() else SHORT_MONTHS.index(field[:3]) + 1 for field in fields)
     try:
-        day = date(fields["Y"], fields["m"], fields["d"])
+        day = date(**dict(zip(order, numbers)))
     except ValueError:
         return None
     if not FIRST_DAY <= day < END_DAY:
         return None
-    image = FIRST_DAY + timedelta(cipher.permute((day - FIRST_DAY).days, (END_DAY - FIRST_DAY).days, "date"))
-    return image.strftime(separator.join(f"%{letter}" for letter in order))
+    while True:
+        day = FIRST_DAY + timedelta(cipher.permute((day - FIRST_DAY).days, (END_DAY - FIRST_DAY).days, "date"))
+        pieces[1::2] = [_written_like(field, getattr(day, name)) for field, name in zip(fields, order)]
+        if all(len(new) == len(old) for new, old in zip(pieces[1::2], fields)):
+            return "".join(pieces)
 
 
 def _email(cipher: Feistel, value: str) -> str:
@@ -142,7 +166,7 @@ FORMATS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
     "card": (LONG_NUMBER, _card),
     "account": (LONG_NUMBER, _account),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
-    "date": (r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    "date": ("|".join(DATE_LAYOUTS), _date),
     "ipv4": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
     "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ().-]{0,2}\d){7,14}", _phone),
 }

@@ -27,6 +27,11 @@ VALUES = [
     ("date", "2024-02-29"),
     ("date", "31.12.1999"),
     ("date", "12/31/1999"),
+    ("date", "3/5/1987"),
+    ("date", "5.11.1987"),
+    ("date", "March 5, 1987"),
+    ("date", "29 February 2024"),
+    ("date", "05-May-1987"),
     ("ipv4", "192.0.2.17"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "+44 20 7946 0958"),
@@ -79,6 +84,17 @@ def test_equal_values_stay_linked_in_any_layout():
     assert pseudonym("JO@EXAMPLE.COM").lower() == pseudonym("jo@example.com")
 
 
+def test_a_narrow_date_layout_is_permuted_within_itself():
+    for days in (
+        {f"{month}/{day}/{year}" for month in range(1, 10) for day in (1, 9) for year in (1900, 2099)},
+        {f"{day} {month} 2001" for day in range(1, 31) for month in ("May", "June", "September")},
+    ):
+        images = {day: pseudonym(day) for day in days}
+        assert all(layout(image) == layout(day) and BACKWARD.rewrite(image)[0] == day for day, image in images.items())
+    assert pseudonym("31 Dec 1999") == date.fromisoformat(pseudonym("1999-12-31")).strftime("%d %b %Y")
+    assert pseudonym("February 30, 2020 or 13/1/2020") == "February 30, 2020 or 13/1/2020"
+
+
 @pytest.mark.parametrize(
     "text", ["2023-02-29", "1850-01-01", "666-12-3456", "256.1.1.1", "1.2.3.4.5", "DE00370400440532013000", "v2.0, 42"]
 )
