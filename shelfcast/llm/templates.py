@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# English words for numbers. "One" is left out, as it is mostly a pronoun.
-NUMBER_WORDS = """
-    zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
-    nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-""".split()
+# English words for numbers. "One" counts only inside a longer number, as it is mostly a pronoun.
+DIGIT_WORDS = "two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+SCALES = "hundred thousand million billion".split()
+NUMBER_WORDS = ["zero", *DIGIT_WORDS, *TEENS, *TENS, *SCALES]
 
 # Units of length, speed, mass, volume, time, money and others. They count after a number, also with a plural ending.
 UNITS = """
@@ -29,12 +30,28 @@ OPENERS = """
 # Anything but letters and digits separates words, except a point or comma between digits.
 _GAP = r"[^\p{L}\p{M}\p{N}](?<!\d[.,](?=\d))[^\p{L}\p{M}\p{N}]*+"
 _UNIT = f"(?:{'|'.join(UNITS)})(?:e?s)?"
+_NUMBER = rf"(?:\d[\d.,]*+|(?:{'|'.join(NUMBER_WORDS)}|one(?=-))(?:-[a-z-]++)?)"
 _NOT_NAMES = "|".join([*OPENERS, *map(str.capitalize, NUMBER_WORDS)])
 
 
+def _space_in_number() -> str:
+    """A pattern for the spaces inside a number of several words. Single letters are tested first, as that is cheap."""
+    digit, tens, scale, number = (
+        f"(?i:{'|'.join(words)})" for words in (["one", *DIGIT_WORDS], TENS, SCALES, ["one", *NUMBER_WORDS])
+    )
+    after_tens = f"(?<=[tT][yY] )(?<= {tens} )(?={digit} )"
+    before_scale = f"(?=[hHtTmMbB].[nNoOlL])(?={scale} )(?<= {number} )"
+    after_scale = f"(?<=[eEnNoO][dDnN] )(?<= {scale} )(?={number} )"
+    return f" (?:{after_tens}|{before_scale}|{after_scale})"
+
+
 def spaced(text: Column) -> Column:
-    """The words of a text with one space before and after each. A unit is parted from its number."""
+    """The words of a text with one space before and after each.
+
+    A unit is parted from its number. A number of several words is joined by hyphens, so that it fills one slot.
+    """
     words = F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), _GAP, " ")
+    words = F.regexp_replace(words, _space_in_number(), "-")
     return F.regexp_replace(words, rf" (\d[\d.,]*+)(?=(?i:{_UNIT}) )", " $1 ")
 
 
@@ -46,5 +63,5 @@ def words_of(spaced_text: Column) -> Column:
 def template_of(spaced_text: Column) -> Column:
     """The same array as ``words_of``, with a placeholder in place of each name, number and unit."""
     text = F.regexp_replace(spaced_text, rf" (?=\p{{Lu}})(?!(?:{_NOT_NAMES}) ).[\p{{Ll}}\p{{M}}]++(?= )", f" {NAME}")
-    text = F.regexp_replace(F.lower(text), rf" (?:\d[\d.,]*+|{'|'.join(NUMBER_WORDS)})(?= )", f" {NUMBER}")
+    text = F.regexp_replace(F.lower(text), f" {_NUMBER}(?= )", f" {NUMBER}")
     return F.split(F.trim(F.regexp_replace(text, f"{NUMBER} {_UNIT}(?= )", f"{NUMBER} {UNIT}")), " ")

@@ -43,6 +43,8 @@ DOCUMENTS = {
     14: "too short",
     15: None,
     16: "",
+    17: question(x="twenty-one", z="Twenty one", y="one hundred forty two"),
+    18: question(a="Chen", c="Chen", b="Zoë", x="twenty-one", z="twenty-two", y="two hundred"),
 }
 
 
@@ -75,6 +77,13 @@ def test_an_item_with_other_names_numbers_and_units_is_found(found):
     assert found[2] == (1, 0, 30, 10)
 
 
+def test_a_number_of_several_words_fills_one_slot(spark, found):
+    assert found[17] == (1, 0, 30, 3) and 18 not in found
+    text = spaced(F.lit("no one saw two three-legged cats or Forty-Two hundred mice"))
+    template = spark.range(1).select(template_of(text)).first()[0]
+    assert " ".join(template) == "no one saw <number> <number> legged cats or <number> mice"
+
+
 def test_inconsistent_slots_make_another_question(found):
     assert not {4, 5, 6} & found.keys()
 
