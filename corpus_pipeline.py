@@ -14,7 +14,6 @@ from shelfcast.llm.jaccard_join import similarity_classes
 from shelfcast.llm.line_dedup import drop_common_lines
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.queries import toxicity_model
-from shelfcast.sources.sinks import replace_parquet
 from shelfcast.sources.staging import scratch_folder, scratch_scope, stage
 
 COLUMNS = list(TABLES["documents"])
@@ -82,11 +81,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = read(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    With ``output_dir`` the results stay there, each under its stage's name, and existing ones are refused. Without it
+    they last as long as the application.
+    """
+    docs, root = read(spark, sf_dir, "documents"), output_dir or scratch_folder(spark, "corpus")
     for name, function in STAGES:
-        folder = scratch_folder(spark, name)
         with scratch_scope(spark):
-            docs = replace_parquet(function(spark, docs, sf_dir), f"{folder}/rows")
+            result = function(spark, docs, sf_dir)
+            result.write.parquet(f"{root}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{root}/{name}")
     return docs

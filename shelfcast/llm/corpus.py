@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import slices
 from shelfcast.schema import Schema
-from shelfcast.sources.tables import read_parquet
+from shelfcast.sources.tables import read_parquet, read_table
 
 TABLES: dict[str, Schema] = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
@@ -17,6 +17,9 @@ TABLES: dict[str, Schema] = {
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
+# Columns that decide nothing. They read as null if a table lacks them.
+OPTIONAL = {"lang", "source", "n_chars", "role"}
+
 # Rows of a few fixed-width columns: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -27,14 +30,16 @@ Kernel = Callable[..., Sequence[pa.Array]]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the corpus tables in a folder of Parquet tables.
+    """One of the corpus tables in a folder of Parquet tables. It is refused if it lacks a column that matters.
 
     Texts fill Spark's default Arrow batch of 64 MB, of which a task holds several copies outside the heap. Unless
     the session sets its own ``BATCH_SETTING``, this sets a smaller one.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return read_parquet(spark, f"{data_dir}/{table}.parquet", TABLES[table])
+    location, schema = f"{data_dir}/{table}.parquet", TABLES[table]
+    read_table(spark, location, {name: sql_type for name, sql_type in schema.items() if name not in OPTIONAL})
+    return read_parquet(spark, location, schema)
 
 
 def texts(docs: DataFrame) -> DataFrame:

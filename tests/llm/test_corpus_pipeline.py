@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from shelfcast.llm.corpus import TABLES, read
 from shelfcast.sources.staging import stage
-from tests.llm.support import by_id, prose, with_clashing_columns
+from tests.llm.support import by_id, corpus, prose, with_clashing_columns
 from tests.support import frame
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -56,7 +56,17 @@ def test_every_stage_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_the_whole_run_keeps_most_documents_and_no_two_copies(spark, tiny):
+def test_documents_need_a_text_but_no_language(spark, tmp_path):
+    frame(spark, {"doc_id": "bigint", "body": "string"}, [(1, "a")]).write.parquet(f"{tmp_path}/bad/documents.parquet")
+    with pytest.raises(ValueError, match="lacks the columns text"):
+        corpus_pipeline.run(spark, f"{tmp_path}/bad")
+    corpus(spark, [(1, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert read(spark, str(tmp_path), "documents").collect() == [(1, "a", None, None, None)]
+
+
+def test_the_whole_run_keeps_most_documents_and_no_two_copies(spark, tiny, tmp_path):
     texts = by_id(read(spark, tiny, "documents"), "text")
-    kept = {row.doc_id for row in corpus_pipeline.run(spark, tiny).collect()}
+    kept = {row.doc_id for row in corpus_pipeline.run(spark, tiny, str(tmp_path)).collect()}
     assert 0.6 * len(texts) < len(kept) == len({texts[doc_id] for doc_id in kept}) < len(set(texts.values()))
+    assert {path.name for path in tmp_path.iterdir()} == STAGES.keys()
+    assert by_id(spark.read.parquet(f"{tmp_path}/decontamination"), "text").keys() == kept
