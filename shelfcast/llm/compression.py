@@ -15,6 +15,9 @@ PUNCTUATION = string.punctuation + "«»‘’‚“”„…¡¿"
 # Shorter matches occur by chance too often to say anything about a window's class.
 MIN_MATCH = 6
 
+# Goes before each window. A segment that has it too needs fewer letters to match there than inside a word.
+ANCHOR = " "
+
 # zstandard stores a block raw if it barely shrinks, which would hide a small saving. These bytes always shrink.
 FILLER = "\0" * 32
 
@@ -60,6 +63,7 @@ class Contrast:
 
     def savings(self, windows: pa.Array) -> np.ndarray:
         """How many bytes shorter each window is with the dictionary than with the baseline."""
-        data = pc.binary_join_element_wise(windows.cast(pa.string()), FILLER, "").cast(pa.binary()).to_pylist()
+        framed = pc.binary_join_element_wise(ANCHOR, windows.cast(pa.string()), FILLER, "")
+        data = framed.cast(pa.binary()).to_pylist()
         own, baseline = (np.fromiter(map(len, map(one.compress, data)), np.int64) for one in self.compressors)
         return baseline - own

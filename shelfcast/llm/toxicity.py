@@ -3,8 +3,9 @@
 Toxic documents are mostly ordinary language, so dictionaries of each class's most frequent segments would be nearly
 the same. Each is trained on its own class's text for contrast instead. The toxic dictionary takes the windows and
 stems that toxic text holds far more often. The ordinary one takes the ordinary windows that the toxic dictionary would
-otherwise get credit for. The thresholds on a window's saving, and the step from suspect windows to a probability, are
-calibrated on documents that the dictionaries did not see.
+otherwise get credit for. Only toxic segments are anchored, so they win when both dictionaries match just a stem: an
+ordinary word clears itself, but not the unseen words that begin like it. The thresholds on a window's saving, and the
+step from suspect windows to a probability, are calibrated on documents that the dictionaries did not see.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import lists_of, run_heads, slices
-from shelfcast.llm.compression import Contrast, dictionary_of, word_windows
+from shelfcast.llm.compression import ANCHOR, MIN_MATCH, Contrast, dictionary_of, word_windows
 from shelfcast.llm.corpus import annotate, broadcast_if_small, texts
 from shelfcast.llm.minhash import ngram_sets
 from shelfcast.sources.staging import stage
@@ -26,10 +27,10 @@ from shelfcast.sources.staging import stage
 SLICE_BYTES = 4 << 20
 
 FOLDS = 3
-STEM_CHARS = range(5, 11)
+STEM_CHARS = range(4, 11)
 
-# The log-likelihood ratio from which a segment counts as more frequent in toxic text: about one in 5,000 by chance.
-MIN_EVIDENCE = 7.0
+# The log-likelihood ratio from which a segment counts as more frequent in toxic text: one in 100,000 by chance.
+MIN_EVIDENCE = 10.0
 
 # There is one threshold for each of these shares of ordinary windows that may exceed it.
 FALSE_ALARM_RATES = (1e-2, 3e-3, 1e-3, 3e-4, 1e-4, 3e-5, 1e-5)
@@ -38,6 +39,9 @@ FALSE_ALARM_RATES = (1e-2, 3e-3, 1e-3, 3e-4, 1e-4, 3e-5, 1e-5)
 TOP_SAVING = 15
 RIDGE = 0.1
 
+# A density is taken as if the text had this many more harmless windows, so one odd word cannot condemn a short text.
+PRIOR_WINDOWS = 100
+
 
 def _tally(contrast: Contrast, window_words: int, column: pa.Array) -> np.ndarray:
     """For each text, the number of its windows with each saving."""
@@ -48,9 +52,11 @@ def _tally(contrast: Contrast, window_words: int, column: pa.Array) -> np.ndarra
 
 
 def _evidence(tallies: np.ndarray, thresholds: Sequence[int]) -> np.ndarray:
-    """A constant, then the logarithms of each text's numbers of windows: all, and those above each threshold."""
-    counts = [tallies[:, threshold + 1 :].sum(axis=1) for threshold in (-1, *thresholds)]
-    return np.column_stack([np.ones(len(tallies)), *np.log1p(counts)])
+    """A constant, then as logarithms each text's windows, and the number and density of those above each threshold."""
+    total = tallies.sum(axis=1)
+    counts = [tallies[:, threshold + 1 :].sum(axis=1) for threshold in thresholds]
+    densities = [count / (1 + total / PRIOR_WINDOWS) for count in counts]
+    return np.column_stack([np.ones(len(tallies)), *np.log1p([total, *counts, *densities])])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -149,14 +155,17 @@ def _dictionaries(windows: DataFrame, segments: DataFrame, folds: Sequence[int],
 
     evidence = surprise(toxic, share) + surprise(ordinary, 1 - share)
     telling = segments.where((toxic > (toxic + ordinary) * (1 + share) / 2) & (evidence >= MIN_EVIDENCE))
-    toxic_dictionary = _best(telling, evidence, max_bytes)
+    anchored = telling.withColumn("segment", F.concat(F.lit(ANCHOR), "segment"))
+    toxic_dictionary = _best(anchored.where(F.octet_length("segment") >= MIN_MATCH), evidence, max_bytes)
 
     def load():
         contrast = Contrast(toxic_dictionary, b"")
         return lambda column: [pa.array(contrast.savings(column))]
 
     harmless = annotate(windows.where(ordinary > toxic), ["segment"], {"saving": "bigint"}, load)
-    return toxic_dictionary, _best(harmless.where(F.col("saving") > 0), ordinary * F.col("saving") ** 2, max_bytes)
+    # Neighbours in the dictionary share the space between them, as two would make an anchor.
+    mistaken = harmless.where(F.col("saving") > 0).withColumn("segment", F.ltrim("segment"))
+    return toxic_dictionary, _best(mistaken, ordinary * F.col("saving") ** 2, max_bytes)
 
 
 def _held_out_tallies(

@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.compression import Contrast, dictionary_of, word_windows
@@ -55,6 +56,21 @@ def test_unseen_documents_are_classified(spark, model):
     assert by_id(model.score(corpus(spark, rows)), "predicted") == {doc_id: doc_id % 2 for doc_id in range(60)}
 
 
+def test_an_ordinary_word_does_not_clear_the_stem_that_it_shares_with_insults(spark):
+    rng = random.Random(3)
+
+    def text(*planted: str) -> str:
+        return " ".join([prose(rng, 40), *planted, prose(rng, 40)])
+
+    def insults() -> list[str]:
+        return [f"wrex{ending}" for ending in words(rng, 3)]
+
+    rows = [(doc_id, text(*insults()) if doc_id % 4 == 0 else text("wrexford")) for doc_id in range(120)]
+    labels = frame(spark, TABLES["labels"], [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(120)])
+    unseen = corpus(spark, [(0, text()), (1, text(*["wrexford"] * 3)), (2, text(*insults()))])
+    assert by_id(train_toxicity(corpus(spark, rows), labels).score(unseen), "predicted") == {0: 0, 1: 0, 2: 1}
+
+
 def test_odd_rows_are_scored_whole_and_without_a_shuffle(spark, model):
     long, rant = prose(random.Random(2), 100_000), " ".join(INSULTS * 100)
     rows = [(1, None), (2, ""), (3, "?!"), (4, long), (5, f"{long} {rant}"), (None, rant), (6, rant), (6, rant)]
@@ -73,6 +89,16 @@ def test_without_both_classes_nothing_is_rejected(spark, labels):
     assert by_id(model.score(docs), "score", "predicted") == {1: (0, 0)}
 
 
+def test_a_few_hundred_labels_are_enough(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    taught = F.pmod(F.xxhash64("doc_id"), 12) == 0
+    unseen = docs.join(labels.where(~taught), "doc_id")
+    rejected = train_toxicity(docs, labels.where(taught)).score(unseen).groupBy("toxic").avg("predicted")
+    shares = dict(rejected.collect())
+    assert shares[1] > 0.8 and shares[0] < 0.01
+
+
 def test_accuracy_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).join(read(spark, folder, "labels"), "doc_id", "left").toPandas()
