@@ -1,11 +1,12 @@
 """What keeps training cheap on large tables, and that none of it changes the trees."""
 
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.models import binning, boosting
+from shelfcast.models import binning, boosting, explain
 from shelfcast.schema import LABEL, MODEL_FEATURES
 
 N_ROWS = 3000
@@ -27,3 +28,11 @@ def test_every_row_is_kept_in_twenty_bytes(rows):
     blocks = binning.binned_blocks(rows, N_ROWS, binning.bin_edges(rows, 256), 0.0).collect()
     assert sum(len(block.residuals) for block in blocks) == N_ROWS
     assert sum(block.bins.nbytes + block.residuals.nbytes for block in blocks) == 20 * N_ROWS
+
+
+def test_the_best_split_is_taken_if_it_just_reaches_the_least_gain(rows, values):
+    label = values[0] * values[4] + values[6]
+    sides = (feature < bound for feature in values for bound in range(1, 40))
+    best = max(low.sum() * (~low).mean() * (label[low].mean() - label[~low].mean()) ** 2 for low in sides)
+    model = boosting.fit(rows, replace(EXACT, n_estimators=1, max_depth=1, gamma=best - 1))
+    assert explain.node_audit(model, rows).where("node = 0").first().gain == pytest.approx(best)
