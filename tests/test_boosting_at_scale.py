@@ -36,3 +36,10 @@ def test_the_best_split_is_taken_if_it_just_reaches_the_least_gain(rows, values)
     best = max(low.sum() * (~low).mean() * (label[low].mean() - label[~low].mean()) ** 2 for low in sides)
     model = boosting.fit(rows, replace(EXACT, n_estimators=1, max_depth=1, gamma=best - 1))
     assert explain.node_audit(model, rows).where("node = 0").first().gain == pytest.approx(best)
+
+
+def test_blocks_do_not_depend_on_the_arrow_batch_size(monkeypatch):
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 4)
+    for size in (1, 3, 10):
+        blocks = binning._in_blocks(pa.table({"n": range(10)}).to_batches(size))
+        assert [block["n"].to_pylist() for block in blocks] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
