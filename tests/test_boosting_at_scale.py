@@ -43,3 +43,9 @@ def test_blocks_do_not_depend_on_the_arrow_batch_size(monkeypatch):
     for size in (1, 3, 10):
         blocks = binning._in_blocks(pa.table({"n": range(10)}).to_batches(size))
         assert [block["n"].to_pylist() for block in blocks] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+
+
+def test_nulls_and_a_frequent_value_each_take_one_bin():
+    values, counts = np.array([binning.NULL_STAND_IN, *range(9)]), np.array([1, 1000, *[1] * 8])
+    bins = np.searchsorted(binning._edges(values, counts, 5), values, side="right")
+    assert list(bins[:3]) == [0, 1, 2] and bins[-1] == 4
