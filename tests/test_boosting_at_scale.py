@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.models import binning, boosting, explain
+from shelfcast.models import binning, boosting, explain, growing
 from shelfcast.schema import LABEL, MODEL_FEATURES
 
 N_ROWS = 3000
@@ -49,3 +49,10 @@ def test_nulls_and_a_frequent_value_each_take_one_bin():
     values, counts = np.array([binning.NULL_STAND_IN, *range(9)]), np.array([1, 1000, *[1] * 8])
     bins = np.searchsorted(binning._edges(values, counts, 5), values, side="right")
     assert list(bins[:3]) == [0, 1, 2] and bins[-1] == 4
+
+
+def test_rows_reach_the_same_leaves_of_deep_trees_in_training_and_scoring(rows):
+    params = replace(EXACT, max_depth=7)
+    leaves = explain.node_audit(boosting.fit(rows, params), rows).where("tree = 1 AND feature IS NULL").toPandas()
+    assert len(leaves) > 2**growing.NARROW_LEVELS
+    np.testing.assert_allclose(leaves.leaf, params.learning_rate * leaves.mean_residual, atol=1e-9)
