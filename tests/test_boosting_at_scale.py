@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from shelfcast.models import binning, boosting, explain, growing
 from shelfcast.schema import LABEL, MODEL_FEATURES
@@ -56,3 +57,13 @@ def test_rows_reach_the_same_leaves_of_deep_trees_in_training_and_scoring(rows):
     leaves = explain.node_audit(boosting.fit(rows, params), rows).where("tree = 1 AND feature IS NULL").toPandas()
     assert len(leaves) > 2**growing.NARROW_LEVELS
     np.testing.assert_allclose(leaves.leaf, params.learning_rate * leaves.mean_residual, atol=1e-9)
+
+
+def test_residuals_are_written_only_at_the_interval_and_none_stay_cached(rows, monkeypatch):
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: cached.append(persist(blocks, level)))
+    assert boosting.TREES_PER_CHECKPOINT >= boosting.QUICK.n_estimators
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    boosting.fit(rows, replace(EXACT, n_estimators=4, max_depth=1))
+    assert [blocks.isCheckpointed() for blocks in cached] == [False, False, True, False]
+    assert not any(blocks.getStorageLevel().useMemory for blocks in cached)
