@@ -67,3 +67,16 @@ def test_residuals_are_written_only_at_the_interval_and_none_stay_cached(rows, m
     boosting.fit(rows, replace(EXACT, n_estimators=4, max_depth=1))
     assert [blocks.isCheckpointed() for blocks in cached] == [False, False, True, False]
     assert not any(blocks.getStorageLevel().useMemory for blocks in cached)
+
+
+def grown(spark, values, n_tasks: int, row_share: float) -> growing.BinnedTree:
+    parts = enumerate(np.split(values, 6, axis=1))
+    blocks = [binning.Block((0, number), part.astype(np.uint8), part[0] * part[4]) for number, part in parts]
+    grower = growing.TreeGrower((1, 0), 1.0, 3, 40, row_share, feature_share=1, leaf_rows=1, min_gain=0)
+    return grower.grow(spark.sparkContext.parallelize(blocks, n_tasks))
+
+
+def test_a_wide_level_can_be_measured_in_several_jobs(spark, values, monkeypatch):
+    whole = grown(spark, values, n_tasks=1, row_share=1)
+    monkeypatch.setattr(growing, "NODES_PER_JOB", 1)
+    np.testing.assert_allclose(grown(spark, values, n_tasks=1, row_share=1).value, whole.value)
