@@ -80,3 +80,9 @@ def test_a_wide_level_can_be_measured_in_several_jobs(spark, values, monkeypatch
     whole = grown(spark, values, n_tasks=1, row_share=1)
     monkeypatch.setattr(growing, "NODES_PER_JOB", 1)
     np.testing.assert_allclose(grown(spark, values, n_tasks=1, row_share=1).value, whole.value)
+
+
+def test_a_sampled_tree_does_not_depend_on_the_number_of_tasks(spark, values, monkeypatch):
+    monkeypatch.setattr(growing, "FAN_IN", 2)
+    one, several = (grown(spark, values, n_tasks, row_share=0.8) for n_tasks in (1, 3))
+    np.testing.assert_allclose(several.value, one.value)
