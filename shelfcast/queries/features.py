@@ -75,7 +75,7 @@ def forward_label_table(
 ) -> DataFrame:
     """For every row of the stored feature table, the units of the next rows of its series, as far as they exist."""
     features = read_daily_frame(spark, Snapshot(spark, data_dir, as_of, output_dir).store_features())
-    return panel.by_series(features).select(*SERIES_DAY, partial_forward_label(horizon).alias(LABEL))
+    return panel.stored_by_series(features).select(*SERIES_DAY, partial_forward_label(horizon).alias(LABEL))
 
 
 def multi_horizon_labels(

@@ -11,7 +11,7 @@ from shelfcast.models.registry import pinned_model
 from shelfcast.operators import intervals, outlook, requests
 from shelfcast.operators.features import feature_table, is_newest
 from shelfcast.operators.labels import forward_label
-from shelfcast.operators.panel import by_series, identified
+from shelfcast.operators.panel import identified, stored_by_series
 from shelfcast.operators.reconciliation import reconcile
 from shelfcast.operators.splits import holdout_only, split_by_date
 from shelfcast.plans.weekly_forecast import WeeklyForecast
@@ -48,7 +48,7 @@ def reconciled_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     """Direct forecasts for stores, products and the chain, with the series' forecasts adjusted to add up to them."""
     data = Snapshot(spark, data_dir, as_of)
     panel = stage(identified(data.panel()), "panel")
-    return reconcile(outlook.next_week(feature_table(by_series(panel)), data.latest_model()), panel, as_of)
+    return reconcile(outlook.next_week(feature_table(stored_by_series(panel)), data.latest_model()), panel, as_of)
 
 
 def forecast_feature_contributions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
