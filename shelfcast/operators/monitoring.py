@@ -11,7 +11,7 @@ from shelfcast.models.trees import TreeModel
 from shelfcast.operators import forecast_runs
 from shelfcast.operators.evaluation import BASELINE, BOOSTED, RANKING_DECIMALS
 from shelfcast.operators.features import feature_table
-from shelfcast.operators.frames import join_lookup, same_key, with_every_group
+from shelfcast.operators.frames import join_lookup, on_days, same_key, with_every_group
 from shelfcast.operators.panel import daily_totals, in_lookback, observed_units
 from shelfcast.schema import HORIZON, MODEL_FEATURES, SERIES, SERIES_DAY, WMAPE_THRESHOLD
 from shelfcast.sources.staging import stage
@@ -39,17 +39,21 @@ def with_week_ahead(panel: DataFrame) -> DataFrame:
     return feature_table(panel.withColumn("y", F.when(n_days == HORIZON, units)))
 
 
-def weekly_cases(weeks: DataFrame, model: TreeModel, forecasts: DataFrame) -> DataFrame:
-    """The rows of ``with_week_ahead`` whose whole week a baseline run forecast, once per run, with both forecasts."""
-    runs = forecast_runs.run_totals(forecasts).where(F.col("baseline_yhat").isNotNull())
-    cases = weeks.where(F.col("y").isNotNull()).join(runs, SERIES_DAY)
+def complete_runs(forecasts: DataFrame) -> DataFrame:
+    """The origin and total of every baseline run that forecast a series' whole week, computed once."""
+    return stage(forecast_runs.run_totals(forecasts).where(F.col("baseline_yhat").isNotNull()), "complete-runs")
+
+
+def weekly_cases(weeks: DataFrame, model: TreeModel, runs: DataFrame) -> DataFrame:
+    """The rows of ``with_week_ahead`` that ``complete_runs`` start from, once per run, with both forecasts."""
+    cases = on_days(weeks.where(F.col("y").isNotNull()), runs).join(runs, SERIES_DAY)
     return cases.withColumns({BASELINE: F.col("baseline_yhat"), BOOSTED: model.predict()})
 
 
 def weekly_comparison(panel: DataFrame, model: TreeModel, forecasts: DataFrame) -> DataFrame:
     """Both models' errors on the weeks that a baseline run forecast and sales fully cover, by speed of sale."""
     segment = F.when(F.col("units_ma_28") >= FAST_MOVER_UNITS, "fast").otherwise("slow")
-    cases = weekly_cases(with_week_ahead(panel), model, forecasts).withColumn("segment", segment)
+    cases = weekly_cases(with_week_ahead(panel), model, complete_runs(forecasts)).withColumn("segment", segment)
     cases = cases.unpivot(["segment", "y"], [BASELINE, BOOSTED], "model", "yhat")
     errors = metrics.error_measures(F.col("y"), F.col("yhat"), ["mae", "wmape", "bias"])
     return cases.groupBy("segment", "model").agg(F.count("*").alias("n_cases"), *errors)

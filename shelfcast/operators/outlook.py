@@ -13,14 +13,15 @@ from shelfcast.operators.evaluation import BASELINE, BOOSTED, RANKING_DECIMALS
 from shelfcast.operators.features import (
     HISTORY_ROWS,
     features_from_history,
+    is_newest,
     is_warmed_up,
     newest_rows,
     recent_history,
     with_features,
 )
-from shelfcast.operators.frames import join_lookup, stack
-from shelfcast.operators.monitoring import weekly_cases, with_week_ahead
-from shelfcast.operators.panel import identified
+from shelfcast.operators.frames import join_lookup, mark_days, stack
+from shelfcast.operators.monitoring import complete_runs, weekly_cases, with_week_ahead
+from shelfcast.operators.panel import identified, series_partitions
 from shelfcast.schema import HORIZON, SERIES, SERIES_DAY
 from shelfcast.sources.staging import stage
 
@@ -39,14 +40,18 @@ def next_week(features: DataFrame, model: TreeModel) -> DataFrame:
 
 def best_of_both(panel: DataFrame, model: TreeModel, forecasts: DataFrame) -> DataFrame:
     """Each series' next week by the seasonal baseline if its stored runs have beaten the tree model, else by that."""
-    weeks = stage(identified(with_week_ahead(panel)), "features")
+    runs = complete_runs(forecasts)
+    # The few rows that are scored are marked while each series is at hand, so only they move with all their features.
+    weeks = identified(with_week_ahead(panel)).withColumn("is_last", is_newest())
+    weeks = stage(mark_days(weeks, runs, "is_origin"), "features")
     errors = (metrics.mae(F.col("y"), F.col(name)).alias(f"{name}_mae") for name in (BOOSTED, BASELINE))
-    record = weekly_cases(weeks, model, forecasts).groupBy(*SERIES).agg(F.count("*").alias("n_cases"), *errors)
-    record = stage(record, "track-record")
+    cases = weekly_cases(weeks.where("is_origin"), model, runs)
+    record = stage(cases.groupBy(*SERIES).agg(F.count("*").alias("n_cases"), *errors), "track-record")
     beaten = record.where(F.round("baseline_mae", RANKING_DECIMALS) < F.round("boosted_mae", RANKING_DECIMALS))
-    daily = seasonal.forecast(weeks.join(beaten, SERIES, "left_semi"))
+    history = series_partitions(weeks.select(*SERIES_DAY, "units"), weeks.count())
+    daily = seasonal.forecast(history.join(beaten, SERIES, "left_semi"))
     baseline = daily.groupBy(*SERIES).agg(F.sum("yhat").alias(BASELINE))
-    both = next_week(weeks, model).join(record, SERIES, "left").join(baseline, SERIES, "left")
+    both = next_week(weeks.where("is_last"), model).join(record, SERIES, "left").join(baseline, SERIES, "left")
     return both.select(
         *SERIES_DAY,
         F.zeroifnull("n_cases").alias("n_cases"),
