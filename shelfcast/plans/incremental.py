@@ -37,11 +37,11 @@ class StoredPanel:
     """The daily panel of all sale days, stored as additive totals so that a load only writes its own."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(MergedTable(spark, root, STORED_PANEL, by_month("ds")), _add_loads)
+        self.log = BatchLog(MergedTable(spark, root, STORED_PANEL, by_month("ds")), _add_loads, first_is_combined=True)
 
     def merge(self, sales: DataFrame, load: int, note: str | None = None) -> None:
         """Add the sales of the next load. A load that is already in the panel is skipped."""
-        totals = panel.daily_totals(sales.where(F.col("sale_date").isNotNull()))
+        totals = panel.sized_totals(sales.where(F.col("sale_date").isNotNull()))
         self.log.append(totals.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}), load, note)
 
     def catch_up(self, loaded_sales: DataFrame, loaded_before: datetime | None = None) -> None:
@@ -98,7 +98,8 @@ def _feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _features_of(totals: DataFrame) -> DataFrame:
-    days = panel.panel_from_totals(panel.add_totals(totals.repartition(*SERIES)))
+    days = panel.panel_from_totals(panel.add_totals(panel.series_partitions(totals, totals.count())))
+    days = days.sortWithinPartitions(windows.series_day_code())
     return feature_table(days.withColumn("reaches_back", F.lag("ds", max(LAGS)).over(windows.by_day())))
 
 
@@ -119,7 +120,7 @@ def _totals_around_changes(totals: DataFrame, touched: DataFrame, recent_from: d
     older = _of_series(totals.where(F.col("ds") < recent_from), stage(lacking, "series-lacking-rows"))
     rows_back = F.dense_rank().over(Window.partitionBy(*SERIES, is_before).orderBy(F.desc("ds")))
     needed = older.withColumn("rows_back", rows_back).where(~is_before | (F.col("rows_back") <= max(LAGS)))
-    return recent.unionByName(needed.drop("rows_back"))
+    return recent.unionByName(stage(needed.drop("rows_back"), "older-totals"))
 
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -135,7 +136,8 @@ class StoredFeatures:
 
     def __init__(self, spark: SparkSession, root: str):
         self.panel = StoredPanel(spark, f"{root}/panel")
-        self.log = BatchLog(MergedTable(spark, f"{root}/features", STORED_FEATURES, by_month("ds")), _apply_changes)
+        table = MergedTable(spark, f"{root}/features", STORED_FEATURES, by_month("ds"))
+        self.log = BatchLog(table, _apply_changes, first_is_combined=True)
 
     def create(self, loaded_sales: DataFrame, as_of: date, loaded_before: datetime | None = None) -> None:
         """Write the table for the first time. Later calls do nothing."""

@@ -21,11 +21,14 @@ class BatchLog:
     Every ``compact_every``-th batch is merged into the table together with those that wait, whose folders are then
     used again. A batch counts once its note is written, so repeating one changes nothing. There must be one writer
     at a time, and ``compact_every`` must not change between runs.
+
+    With ``first_is_combined`` the writer promises that combining the first batch with no rows would not change it.
     """
 
     table: MergedTable
     combine: Combine
     compact_every: int = 16
+    first_is_combined: bool = False
 
     def count(self) -> int:
         """The number of batches so far. It is searched for, as a listing would grow with them."""
@@ -57,7 +60,8 @@ class BatchLog:
             replace_parquet(rows, self._folder(number))
         else:
             files.write_text(self.table.spark, self._note_file("merging"), json.dumps(note))
-            self.table.merge(f"batch-{number}", rows.unionByName(self._waiting()) if number else rows, self.combine)
+            combine = DataFrame.unionByName if self.first_is_combined and not number else self.combine
+            self.table.merge(f"batch-{number}", rows.unionByName(self._waiting()) if number else rows, combine)
         self._commit(number, json.dumps(note))
 
     def parts(self, partitions: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
