@@ -16,7 +16,7 @@ from shelfcast.models.registry import Registry
 from shelfcast.models.trees import load_model
 from shelfcast.operators.features import OFFLINE, WAREHOUSE, feature_table
 from shelfcast.operators.labels import LABELS
-from shelfcast.operators.panel import by_series
+from shelfcast.operators.panel import stored_by_series
 from shelfcast.plans import feature_jobs, forecast_run, model_jobs
 from shelfcast.plans.weekly_forecast import WeeklyForecast
 from shelfcast.queries.catalog import QUERIES
@@ -60,7 +60,7 @@ def _sample(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _frames(spark: SparkSession, args: Arguments) -> DataFrame:
     """Label a feature table and write train and holdout frames."""
-    features = by_series(read_daily_frame(spark, args.features))
+    features = stored_by_series(read_daily_frame(spark, args.features))
     frames = feature_jobs.build_frames(features, args.folder, LABELS[args.label], args.horizon, args.holdout_days)
     return frames.marked.groupBy("split").count()
 

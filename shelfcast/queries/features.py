@@ -96,7 +96,7 @@ def training_frames(
 ) -> DataFrame:
     """Write train and holdout frames with the placeholder label, from the exported feature files."""
     data = Snapshot(spark, data_dir, as_of, output_dir)
-    features = panel.by_series(read_daily_frame(spark, data.store_features()))
+    features = panel.stored_by_series(read_daily_frame(spark, data.store_features()))
     return feature_jobs.build_frames(features, data.output("frames"), placeholder_label, horizon, holdout_days).marked
 
 
