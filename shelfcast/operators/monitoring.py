@@ -159,7 +159,7 @@ def feature_skew(items: DataFrame, features: DataFrame) -> DataFrame:
     """
     asked = stage(items.select(*SERIES, F.to_date("received_at").alias("ds"), "features"), "sent-features")
     stored = F.array(*(F.col(name).cast("double") for name in MODEL_FEATURES)).alias("stored")
-    known = features.join(asked.select(*SERIES_DAY).distinct(), SERIES_DAY, "left_semi").select(*SERIES_DAY, stored)
+    known = on_days(features, asked).select(*SERIES_DAY, stored)
     pairs = join_lookup(asked, known, SERIES_DAY).withColumn("feature", F.lit(MODEL_FEATURES))
     gap = F.col("features") - F.col("stored")
     summary = (
