@@ -25,8 +25,8 @@ SENT_PRECISION = 1e-3
 
 def sanity_check(features: DataFrame, model: TreeModel, forecasts: DataFrame, limit: float = 0.35) -> DataFrame:
     """Flag series whose tree forecast is far from their newest baseline run, both made on the same day."""
-    runs = forecast_runs.newest_run_totals(forecasts).where(F.col("baseline_yhat").isNotNull())
-    pairs = features.join(runs, SERIES_DAY).select(
+    runs = stage(forecast_runs.newest_run_totals(forecasts).where(F.col("baseline_yhat").isNotNull()), "newest-runs")
+    pairs = on_days(features, runs).join(runs, SERIES_DAY).select(
         *SERIES, F.col("ds").alias("origin_ds"), "baseline_yhat", model.predict().alias("model_yhat")
     )
     gap = (F.col("model_yhat") - F.col("baseline_yhat")) / F.greatest(F.abs("baseline_yhat"), F.lit(1.0))
