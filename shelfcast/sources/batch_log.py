@@ -72,13 +72,18 @@ class BatchLog:
         return self.table.read(partitions), waiting
 
     def read(self) -> DataFrame:
-        """All batches combined."""
-        return self.combine(*self.parts())
+        """All batches combined. While none waits, that is the table as it is stored."""
+        return self.combine(*self.parts()) if self._waiting_numbers() else self.table.read()
+
+    def _waiting_numbers(self) -> range:
+        count = self.count()
+        if not count or self.table.has(f"batch-{count}"):
+            return range(0)
+        return range(count - (count - 1) % self.compact_every, count)
 
     def _waiting(self) -> DataFrame:
-        spark, schema, count = self.table.spark, self.table.schema, self.count()
-        numbers = range(count - (count - 1) % self.compact_every, count)
-        if not (count and numbers) or self.table.has(f"batch-{count}"):
+        spark, schema = self.table.spark, self.table.schema
+        if not (numbers := self._waiting_numbers()):
             return summary_frame(spark, [], schema)
         return spark.read.schema(ddl(schema)).parquet(*map(self._folder, numbers))
 
