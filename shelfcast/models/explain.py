@@ -8,16 +8,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.trees import TreeModel, feature_columns, feature_matrix
+from shelfcast.models.trees import TreeArrays, TreeModel, feature_columns, feature_matrix
 from shelfcast.schema import LABEL, MODEL_FEATURES
 
 TOTALS = ("n_rows", "residuals", "leaves")
 
 
+def _branches(trees: TreeArrays) -> tuple[np.ndarray, np.ndarray]:
+    """The children of each node, and a mask that counts a child once even if two branches lead to it."""
+    children = np.sort(trees.children, axis=1)
+    return children, np.diff(children, axis=1, prepend=-1) > 0
+
+
 def _node_totals(model: TreeModel, labelled: DataFrame) -> np.ndarray:
     """For each node, the rows that reach it, and the sums of their residuals before its tree and their leaves in it.
 
-    Every task adds up its own rows, so what is shuffled and collected has the size of the model.
+    Every task adds up its own rows, so what is shuffled and collected has the size of the model. Rows are added at
+    their leaves only; any other node has the totals of its children.
     """
     trees = model.trees
 
@@ -25,12 +32,11 @@ def _node_totals(model: TreeModel, labelled: DataFrame) -> np.ndarray:
         totals = np.zeros((len(TOTALS), len(trees.leaf)))
         for batch in batches:
             residuals = batch[LABEL].to_numpy(zero_copy_only=False) - trees.base_score
-            for path in trees.paths(feature_matrix(batch.columns[1:])):
-                leaves = trees.leaf.take(path[-1])
-                for before, at in pairwise([-1, *path]):
-                    for total, values in zip(totals, (1.0, residuals, leaves)):
-                        np.add.at(total, at, (at != before) * values)
-                residuals = residuals - leaves
+            for at in trees.leaves(feature_matrix(batch.columns[1:])):
+                np.add.at(totals[0], at, 1.0)
+                np.add.at(totals[1], at, residuals)
+                residuals -= trees.leaf.take(at)
+        totals[2] = totals[0] * trees.leaf
         reached = np.flatnonzero(totals[0])
         yield pa.record_batch([reached, *totals[:, reached]], names=["place", *TOTALS])
 
@@ -39,6 +45,9 @@ def _node_totals(model: TreeModel, labelled: DataFrame) -> np.ndarray:
     places, *sums = (column.to_numpy() for column in partials.groupBy("place").sum(*TOTALS).toArrow().columns)
     totals = np.zeros((len(TOTALS), len(trees.leaf)))
     totals[:, places] = sums
+    children, is_distinct = _branches(trees)
+    for _ in range(trees.depths.max()):
+        totals = totals[:, children].sum(axis=2, where=is_distinct)
     return totals
 
 
@@ -46,8 +55,7 @@ def node_audit(model: TreeModel, train: DataFrame) -> DataFrame:
     """Every node with the train rows that reach it, their mean residual, and the squared error that its split saves."""
     n_rows, residuals, _ = _node_totals(model, train)
     means = residuals / np.maximum(n_rows, 1)
-    children = np.sort(model.trees.children, axis=1)
-    is_distinct = np.diff(children, axis=1, prepend=-1) > 0
+    children, is_distinct = _branches(model.trees)
     gain = (is_distinct * n_rows[children] * (means[children] - means[:, None]) ** 2).sum(axis=1)
     columns = dict(zip(model.nodes.type.names, model.nodes.flatten())) | {
         "base_score": np.full(len(gain), model.base_score),

@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from shelfcast.models import binning, boosting, explain, growing
+from shelfcast.models.trees import TreeArrays
 from shelfcast.schema import LABEL, MODEL_FEATURES
+from tests.support import frame, stump
 
 N_ROWS = 3000
 EXACT = boosting.BoostingParams(n_estimators=2, max_depth=3, subsample=1, colsample_bytree=1)
@@ -86,3 +89,28 @@ def test_a_sampled_tree_does_not_depend_on_the_number_of_tasks(spark, values, mo
     monkeypatch.setattr(growing, "FAN_IN", 2)
     one, several = (grown(spark, values, n_tasks, row_share=0.8) for n_tasks in (1, 3))
     np.testing.assert_allclose(several.value, one.value)
+
+
+@pytest.mark.parametrize(("nodes", "n_tables"), [([1], 5), ([2], 5), ([2, 1], 8)])
+def test_features_that_share_a_table_keep_their_own_histograms(nodes, n_tables):
+    random, widths = np.random.default_rng(1), [*[256] * 7, 12, 7, 54, 12, 1]
+    bins = np.stack([random.integers(0, width, N_ROWS) for width in widths]).astype(np.uint8)
+    residuals, is_drawn = random.normal(size=N_ROWS), random.random(N_ROWS) < 0.9
+    tree = growing.BinnedTree(1)
+    tree.splits[0], tree.cut[0] = True, 30
+    totals = growing.JointHistograms(tree, np.array(nodes), widths)
+    totals.add(bins, residuals, is_drawn)
+    assert len(totals.tables) == n_tables
+    for node, histograms in zip(nodes, totals.by_feature(256), strict=True):
+        counted = is_drawn & (1 + (bins[0] > 30) == node)
+        np.testing.assert_array_equal(histograms.imag, [np.bincount(feature, counted, 256) for feature in bins])
+        sums = [np.bincount(feature, counted * residuals, 256) for feature in bins]
+        np.testing.assert_allclose(histograms.real, sums, atol=1e-9)
+
+
+def test_a_shallow_model_is_audited_without_walking_each_row(spark, monkeypatch):
+    monkeypatch.setattr(TreeArrays, "paths", None)
+    train = frame(spark, {"units_lag_1": "double", LABEL: "double"}, [(4, 10), (5, 20), (6, 40), (None, 50)])
+    train = train.withColumns({name: F.lit(0) for name in MODEL_FEATURES if name != "units_lag_1"})
+    nodes = explain.node_audit(stump(spark), train).orderBy("node").select("n_rows", "mean_residual", "gain")
+    assert list(map(tuple, nodes.collect())) == [(4, 30, 800), (1, 10, None), (2, 30, None), (1, 50, None)]
