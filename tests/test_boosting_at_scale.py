@@ -8,7 +8,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from shelfcast.models import binning, boosting, explain, growing
+from shelfcast.models import binning, boosting, explain, growing, tuning
 from shelfcast.models.trees import TreeArrays
 from shelfcast.schema import LABEL, MODEL_FEATURES
 from tests.support import frame, stump
@@ -114,3 +114,20 @@ def test_a_shallow_model_is_audited_without_walking_each_row(spark, monkeypatch)
     train = train.withColumns({name: F.lit(0) for name in MODEL_FEATURES if name != "units_lag_1"})
     nodes = explain.node_audit(stump(spark), train).orderBy("node").select("n_rows", "mean_residual", "gain")
     assert list(map(tuple, nodes.collect())) == [(4, 30, 800), (1, 10, None), (2, 30, None), (1, 50, None)]
+
+
+def test_models_that_are_fitted_together_equal_those_fitted_alone(rows):
+    settings = [replace(EXACT, max_depth=1, subsample=0.8), replace(EXACT, learning_rate=0.5, subsample=0.5)]
+    for params, model in zip(settings, boosting.fit_each(rows, settings), strict=True):
+        alone = boosting.fit(rows, params)
+        assert (model.params, model.nodes) == (alone.params, alone.nodes)
+    with pytest.raises(ValueError, match="same n_estimators"):
+        boosting.fit_each(rows, [EXACT, replace(EXACT, n_estimators=3)])
+
+
+def test_a_search_scans_no_more_often_than_its_deepest_trial(rows, monkeypatch):
+    scans, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda parts: scans.append(parts) or collect(parts))
+    dated = rows.withColumn("ds", F.date_from_unix_date(F.col("dow").cast("int")))
+    assert tuning.parameter_search(dated, depths=(1, 2), params=EXACT).count() == 4
+    assert len(scans) == EXACT.n_estimators * 2
