@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import binning, boosting, explain, growing, tuning
 from shelfcast.models.trees import TreeArrays
+from shelfcast.operators.features import feature_table
 from shelfcast.schema import LABEL, MODEL_FEATURES
-from tests.support import frame, stump
+from tests.support import column, frame, series, stump
 
 N_ROWS = 3000
 EXACT = boosting.BoostingParams(n_estimators=2, max_depth=3, subsample=1, colsample_bytree=1)
@@ -131,3 +132,14 @@ def test_a_search_scans_no_more_often_than_its_deepest_trial(rows, monkeypatch):
     dated = rows.withColumn("ds", F.date_from_unix_date(F.col("dow").cast("int")))
     assert tuning.parameter_search(dated, depths=(1, 2), params=EXACT).count() == 4
     assert len(scans) == EXACT.n_estimators * 2
+
+
+def test_large_folds_take_turns_and_each_frees_its_shuffle(spark, monkeypatch):
+    events, fit, clean = [], boosting.fit, RDD.cleanShuffleDependencies
+    monkeypatch.setattr(tuning, "BUSY_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(boosting, "fit", lambda *args: events.append("fit") or fit(*args))
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda rdd, **how: events.append("freed") or clean(rdd, **how))
+    features = feature_table(series(spark, range(80)))
+    folds = tuning.rolling_backtest(features, n_folds=2, test_days=5, params=replace(EXACT, max_depth=1))
+    assert column(folds, "train_rows", "fold") == [33, 28]
+    assert events == ["fit", "freed"] * 2
