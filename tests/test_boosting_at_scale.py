@@ -1,5 +1,6 @@
 """What keeps training cheap on large tables, and that none of it changes the trees."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -12,6 +13,7 @@ from shelfcast.models import binning, boosting, explain, growing, tuning
 from shelfcast.models.trees import TreeArrays
 from shelfcast.operators.features import feature_table
 from shelfcast.schema import LABEL, MODEL_FEATURES
+from shelfcast.sources import files
 from tests.support import column, frame, series, stump
 
 N_ROWS = 3000
@@ -143,3 +145,42 @@ def test_large_folds_take_turns_and_each_frees_its_shuffle(spark, monkeypatch):
     folds = tuning.rolling_backtest(features, n_folds=2, test_days=5, params=replace(EXACT, max_depth=1))
     assert column(folds, "train_rows", "fold") == [33, 28]
     assert events == ["fit", "freed"] * 2
+
+
+def test_only_residuals_are_cached_and_the_bins_are_freed_after_the_fit(rows, monkeypatch):
+    sizes, folders, grow, store = [], [], boosting.grow_together, binning.with_bins_in
+
+    def weighing_grow(growers, blocks):
+        sizes.append(len(pickle.dumps(blocks.collect())))
+        return grow(growers, blocks)
+
+    monkeypatch.setattr(boosting, "grow_together", weighing_grow)
+    monkeypatch.setattr(boosting, "with_bins_in", lambda *args: folders.append(args[1]) or store(*args))
+    boosting.fit(rows, EXACT)
+    assert [size // N_ROWS for size in sizes] == [8, 8]
+    assert not files.exists(rows.sparkSession, *folders)
+
+
+def test_the_trees_are_the_same_whether_or_not_the_shared_folder_is_mounted(rows, tmp_path, monkeypatch):
+    mounted, models, store = tmp_path / "100% shared", [], binning.with_bins_in
+    for folder in (files.make_folder(rows.sparkSession, str(mounted)), "hdfs://cluster/shared"):
+        monkeypatch.setattr(boosting, "with_bins_in", lambda blocks, _, folder=folder: store(blocks, folder))
+        models.append(boosting.fit(rows, replace(EXACT, subsample=0.8)))
+    assert len(list(mounted.iterdir())) == 1
+    assert models[0].nodes == models[1].nodes
+
+
+@pytest.mark.parametrize("bin_type", [np.uint8, np.uint16])
+def test_stored_bins_stay_readable_when_their_task_runs_again(spark, values, tmp_path, bin_type):
+    parts = np.split(values.astype(bin_type), [1, 700], axis=1)
+    blocks = spark.sparkContext.parallelize([((0, number), part, part[0]) for number, part in enumerate(parts)], 2)
+    stored = binning.with_bins_in(blocks, tmp_path.as_uri())
+    for (_, bins, _), part in zip(stored.collect() + stored.collect(), parts * 2, strict=True):
+        np.testing.assert_array_equal(binning.read_bins(bins), part, strict=True)
+
+
+def test_features_reach_python_as_one_column(rows, monkeypatch):
+    widths, send = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *args: widths.append(len(args[0].columns)) or send(*args))
+    binning.binned_blocks(rows, N_ROWS, binning.bin_edges(rows, 256), 0.0)
+    assert widths == [1, 1, 2]
