@@ -1,5 +1,6 @@
 """What keeps training cheap on large tables, and that none of it changes the trees."""
 
+import gc
 import pickle
 from dataclasses import replace
 
@@ -184,3 +185,24 @@ def test_features_reach_python_as_one_column(rows, monkeypatch):
     monkeypatch.setattr(type(rows), "mapInArrow", lambda *args: widths.append(len(args[0].columns)) or send(*args))
     binning.binned_blocks(rows, N_ROWS, binning.bin_edges(rows, 256), 0.0)
     assert widths == [1, 1, 2]
+
+
+def test_a_scan_leaves_imported_libraries_out_of_garbage_collection(spark):
+    def blocks(_):
+        n_tracked = len(gc.get_objects())
+        yield (0, 0), np.zeros((len(MODEL_FEATURES), 1), np.uint8), np.array([n_tracked / (gc.get_freeze_count() + 1)])
+
+    grower = growing.TreeGrower((1, 0), 1.0, 0, 2, row_share=1, feature_share=1, leaf_rows=1, min_gain=0)
+    (tracked_per_frozen,) = grower.grow(spark.sparkContext.parallelize([0], 1).flatMap(blocks)).value
+    assert tracked_per_frozen < 1
+
+
+def test_only_cuts_after_filled_bins_are_weighed(monkeypatch):
+    weighed, gains = [], growing.TreeGrower._gains
+    monkeypatch.setattr(growing.TreeGrower, "_gains", lambda *args: weighed.append(args[1].size) or gains(*args))
+    histograms = np.zeros((2, len(MODEL_FEATURES), 256), complex)
+    histograms[1, 3, [10, 90, 200]] = [1 + 2j, 2 + 2j, 40 + 4j]
+    grower = growing.TreeGrower((1, 0), 1.0, 1, 256, row_share=1, feature_share=1, leaf_rows=1, min_gain=0)
+    best = grower._best_splits(histograms, np.random.default_rng(0))
+    assert [part.tolist() for part in best] == [[1], [3], [90], [3 + 4j], [40 + 4j]]
+    assert weighed == [3]
