@@ -2,6 +2,7 @@
 
 import gc
 import pickle
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -206,3 +207,22 @@ def test_only_cuts_after_filled_bins_are_weighed(monkeypatch):
     best = grower._best_splits(histograms, np.random.default_rng(0))
     assert [part.tolist() for part in best] == [[1], [3], [90], [3 + 4j], [40 + 4j]]
     assert weighed == [3]
+
+
+@pytest.mark.parametrize(("depth", "n_bins"), [(8, 256), (9, 300)])
+def test_rows_find_their_deep_leaves_in_less_memory_than_a_block_takes(spark, depth, n_bins):
+    shape = (len(MODEL_FEATURES), binning.BLOCK_ROWS)
+    bins = np.random.default_rng(2).integers(0, n_bins, shape, np.min_scalar_type(n_bins - 1))
+    grower = growing.TreeGrower((1, 0), 1.0, depth, n_bins, row_share=1, feature_share=0.5, leaf_rows=90, min_gain=2e6)
+    tree = grower.grow(spark.sparkContext.parallelize([((0, 0), bins, bins.sum(axis=0, dtype=float))], 1))
+    walked, row = np.zeros(shape[1], int), np.arange(shape[1])
+    for _ in range(depth):
+        is_above = bins[tree.slot[walked], row] > tree.cut[walked]
+        walked = np.where(tree.splits[walked], 2 * walked + 1 + is_above, walked)
+    assert walked.min() < 2**depth - 1 <= walked.max()
+
+    tracemalloc.start()
+    leaves, (_, peak) = tree.leaves_of(bins), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(leaves, walked)
+    assert peak < 20 * binning.BLOCK_ROWS
