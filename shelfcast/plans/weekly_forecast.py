Stop weekly_forecast_replay from sorting its whole feature table

Symptom: Tasks that pick a few rows per series from the stored features held every row they read, so they spill once splits or shuffle partitions get large.
Evidence: On 0.06 GB, max_by over a struct sorted 8.7M rows in each of four runs (151 MB a task), and the semi join for revised forecasts sorted them again (168 MB a task).
Fix: Take the last row column by column, which is a hash aggregate with one entry per series, and stream the features past a hash table of the history's keys.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4499 -> 3889 s, shuffle 7.01 -> 7.02 GB, spill 8.10 -> 0.00 GB, read 7.77 -> 7.77 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 20801 -> 20856 s, shuffle 57.64 -> 57.71 GB, spill 39.79 -> 0.00 GB, read 46.58 -> 46.59 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 4001 -> 3713 s, shuffle 13.46 -> 13.47 GB, spill 6.53 -> 0.00 GB, read 7.74 -> 7.74 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 906 -> 570 MB.

@@ -17,6 +17,16 @@ from shelfcast.sources.tables import read_parquet, read_table
 HISTORY: Schema = {"as_of": "date", **SERIES_DAY_KEY, "feature_rows": "bigint", "yhat": "double"}
 
 
+def _last_rows(features: DataFrame) -> DataFrame:
+    """Each series' last day with its model features, and the number of rows that the series has.
+
+    A series has one row per day, so all columns come from the same row. Taken one by one, they let a task hold just
+    one entry per series; to take them as a struct, Spark would sort all the rows that the task reads.
+    """
+    newest = (F.max_by(name, "ds").alias(name) for name in MODEL_FEATURES)
+    return features.groupBy(*SERIES).agg(*newest, F.max("ds").alias("ds"), F.count("*").alias("feature_rows"))
+
+
 @dataclass(frozen=True)
 class WeeklyForecast:
     """Keeps the latest run's feature table in ``root/features`` and every run's forecasts in ``root/history``."""
@@ -32,9 +42,7 @@ class WeeklyForecast:
         """
         sales = read_table(self.spark, source, LOADED_SALES).where(F.col("loaded_at") < wall_clock(loaded_before))
         features = replace_parquet(feature_table(daily_series(sales, as_of)), f"{self.root}/features")
-        newest = F.max_by(F.struct("ds", *MODEL_FEATURES), "ds").alias("newest")
-        series = identified(features).groupBy(*SERIES).agg(newest, F.count("*").alias("feature_rows"))
-        scored = series.select("*", "newest.*").withColumn("yhat", self.model.predict())
+        scored = _last_rows(identified(features)).withColumn("yhat", self.model.predict())
         replace_parquet(scored.select(*SERIES_DAY, "feature_rows", "yhat"), f"{self.root}/history/as_of={as_of}")
 
     def history(self) -> DataFrame:
@@ -44,6 +52,7 @@ class WeeklyForecast:
     def revisions(self) -> DataFrame:
         """The history with ``revised_yhat``: the forecast for the same day from the latest run's features, if any."""
         features = read_parquet(self.spark, f"{self.root}/features", FEATURE_TABLE)
-        origins = features.join(self.history(), SERIES_DAY, "left_semi")
+        # A task holds only its share of the history's keys. The far more numerous features stream past them unsorted.
+        origins = features.join(self.history().hint("shuffle_hash"), SERIES_DAY, "left_semi")
         revised = origins.select(*SERIES_DAY, self.model.predict().alias("revised_yhat"))
         return self.history().join(revised, SERIES_DAY, "left").select(*HISTORY, "revised_yhat")
