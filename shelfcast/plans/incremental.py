@@ -17,7 +17,7 @@ from shelfcast.operators.frames import overlay, same_key
 from shelfcast.schema import FEATURE_TABLE, FORECAST_RUNS, LOOKBACK_DAYS, SERIES, SERIES_DAY, SERIES_DAY_KEY, Schema
 from shelfcast.sources.batch_log import BatchLog
 from shelfcast.sources.merged_table import MergedTable, by_month
-from shelfcast.sources.staging import stage
+from shelfcast.sources.staging import scratch_scope, stage, stage_and_measure
 
 STORED_PANEL: Schema = {**SERIES_DAY_KEY, **panel.TOTALS, "first_load": "int", "last_load": "int"}
 
@@ -33,6 +33,10 @@ def _add_loads(stored: DataFrame, totals: DataFrame) -> DataFrame:
     return panel.add_totals(stored.unionByName(totals), *loads)
 
 
+def _loaded_before(sales: DataFrame, moment: datetime | None) -> DataFrame:
+    return sales.where(F.col("loaded_at") < wall_clock(moment)) if moment else sales
+
+
 class StoredPanel:
     """The daily panel of all sale days, stored as additive totals so that a load only writes its own."""
 
@@ -48,15 +52,23 @@ class StoredPanel:
         """Add, as one load, the rows that were loaded after all earlier loads, and before a moment if one is given.
 
         Each load notes how far it reached, so ``loaded_at`` must be the time at which a row really arrived.
+        A later load is a small part of the sales, so it is set aside in one scan. The first is read where it lies.
         """
         self.log.recover()
         reached = datetime.fromisoformat(note) if (note := self.log.last_note()) else None
-        new = loaded_sales.where(F.col("loaded_at") >= wall_clock(reached)) if reached else loaded_sales
-        if loaded_before is None and (latest := new.agg(F.max("loaded_at").cast("string")).first()[0]):
-            loaded_before = datetime.fromisoformat(latest) + timedelta(microseconds=1)
-        if loaded_before and not (reached and loaded_before <= reached):
-            in_load = F.col("loaded_at") < wall_clock(loaded_before)
-            self.merge(new.where(in_load), self.log.count(), loaded_before.isoformat())
+        if reached and loaded_before and loaded_before <= reached:
+            return
+        new, last_arrival = _loaded_before(loaded_sales, loaded_before), F.max("loaded_at").cast("string")
+        with scratch_scope(new.sparkSession):
+            if reached:
+                unseen = new.where(F.col("loaded_at") >= wall_clock(reached))
+                new, latest = stage_and_measure(unseen, "new-sales", last_arrival)
+            else:
+                latest = None if loaded_before else new.agg(last_arrival).first()[0]
+            if loaded_before is None and latest:
+                loaded_before = datetime.fromisoformat(latest) + timedelta(microseconds=1)
+            if loaded_before:
+                self.merge(_loaded_before(new, loaded_before), self.log.count(), loaded_before.isoformat())
 
     def totals(self) -> DataFrame:
         """The stored totals, of which a series-day can have several."""
@@ -97,9 +109,13 @@ def _feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return different.select(*row, "new.reaches_back", change_type.alias("change_type"))
 
 
-def _features_of(totals: DataFrame) -> DataFrame:
-    days = panel.panel_from_totals(panel.add_totals(panel.series_partitions(totals, totals.count())))
-    days = days.sortWithinPartitions(windows.series_day_code())
+def _days_of(totals: DataFrame, n_rows: int) -> DataFrame:
+    """The panel that so many totals add up to, laid out for windows over each series."""
+    days = panel.panel_from_totals(panel.add_totals(panel.series_partitions(totals, n_rows)))
+    return days.sortWithinPartitions(windows.series_day_code())
+
+
+def _features_of(days: DataFrame) -> DataFrame:
     return feature_table(days.withColumn("reaches_back", F.lag("ds", max(LAGS)).over(windows.by_day())))
 
 
@@ -109,10 +125,11 @@ def _of_series(rows: DataFrame, touched: DataFrame, *conditions: Column) -> Data
     return joined.select("rows.*", "since")
 
 
-def _totals_around_changes(totals: DataFrame, touched: DataFrame, recent_from: date) -> DataFrame:
-    """The totals of each touched series from as many rows before ``since`` as its longest lag spans, or more."""
+def _days_around_changes(totals: DataFrame, touched: DataFrame, recent_from: date) -> DataFrame:
+    """The panel of each touched series from as many rows before ``since`` as its longest lag spans, or more."""
     is_before = F.col("ds") < F.col("since")
-    recent = stage(_of_series(totals.where(F.col("ds") >= recent_from), touched), "recent-totals")
+    recent = _of_series(totals.where(F.col("ds") >= recent_from), touched)
+    recent, n_recent = stage_and_measure(recent, "recent-totals", F.count("*"))
     supplied = recent.where(is_before).groupBy(*SERIES).agg(F.count_distinct("ds").alias("n_days"))
     supplied = supplied.where(F.col("n_days") >= max(LAGS)).alias("supplied")
     lacking = touched.alias("touched").join(supplied, same_key("touched", "supplied", SERIES), "left_anti")
@@ -120,7 +137,8 @@ def _totals_around_changes(totals: DataFrame, touched: DataFrame, recent_from: d
     older = _of_series(totals.where(F.col("ds") < recent_from), stage(lacking, "series-lacking-rows"))
     rows_back = F.dense_rank().over(Window.partitionBy(*SERIES, is_before).orderBy(F.desc("ds")))
     needed = older.withColumn("rows_back", rows_back).where(~is_before | (F.col("rows_back") <= max(LAGS)))
-    return recent.unionByName(stage(needed.drop("rows_back"), "older-totals"))
+    needed, n_needed = stage_and_measure(needed.drop("rows_back"), "older-totals", F.count("*"))
+    return _days_of(recent.unionByName(needed), n_recent + n_needed)
 
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -143,7 +161,8 @@ class StoredFeatures:
         """Write the table for the first time. Later calls do nothing."""
         if not self.log.count():
             self.panel.catch_up(loaded_sales, loaded_before)
-            self._append(_features_of(panel.days_in_lookback(self.panel.totals(), as_of)), F.lit(False), as_of)
+            days = panel.stored_by_series(panel.days_in_lookback(self.panel.read(), as_of))
+            self._append(_features_of(days), F.lit(False), as_of)
 
     def refresh(self, loaded_sales: DataFrame, as_of: date, loaded_before: datetime | None = None) -> DataFrame:
         """Make the table equal to a rebuild for any ``as_of``, and return the rows that this changed."""
@@ -153,7 +172,7 @@ class StoredFeatures:
         if note and note["as_of"] <= as_of.isoformat():
             old, new = self._rows_affected(totals, as_of, date.fromisoformat(note["as_of"]), note["loads"])
         else:
-            old, new = self.log.read(), _features_of(totals)
+            old, new = self.log.read(), _features_of(_days_of(totals, totals.count()))
         changes = stage(_feature_changes(old, new), "feature-changes")
         self._append(changes, F.col("change_type").eqNullSafe("delete"), as_of)
         return changes.where(F.col("change_type").isNotNull()).drop("reaches_back")
@@ -175,7 +194,7 @@ class StoredFeatures:
         recent = _of_series(stored.where(~expires & (F.col("ds") >= recent_from)), touched, is_affected)
         older = _of_series(stored.where(~expires & (F.col("ds") < recent_from)), changed_long_ago, is_affected)
         old = recent.unionByName(older).drop("since").unionByName(stored.where(expires))
-        return old, _of_series(_features_of(_totals_around_changes(totals, touched, recent_from)), touched, is_affected)
+        return old, _of_series(_features_of(_days_around_changes(totals, touched, recent_from)), touched, is_affected)
 
     def _append(self, rows: DataFrame, is_deleted: Column, as_of: date) -> None:
         number, note = self.log.count(), {"as_of": as_of.isoformat(), "loads": self.panel.log.count()}
