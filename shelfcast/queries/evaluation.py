@@ -12,10 +12,10 @@ from shelfcast.operators.features import is_newest
 from shelfcast.operators.forecast_runs import newest_per_day
 from shelfcast.operators.labels import forward_label, placeholder_label
 from shelfcast.operators.panel import identified
-from shelfcast.operators.splits import holdout_only, split_by_date
+from shelfcast.operators.splits import holdout_only, may_be_held_out, split_by_date
 from shelfcast.plans import model_jobs
 from shelfcast.queries.snapshot import AS_OF, Snapshot
-from shelfcast.schema import HOLDOUT_DAYS, LABEL, SERIES_DAY, WMAPE_THRESHOLD, Schema
+from shelfcast.schema import HOLDOUT_DAYS, LABEL, MODEL_FEATURES, SERIES_DAY, WMAPE_THRESHOLD, Schema
 from shelfcast.sources.staging import stage
 from shelfcast.sources.tables import summary_frame
 
@@ -38,6 +38,13 @@ def _holdout_scores(data: Snapshot) -> DataFrame:
     return diagnostics.scored(data.holdout(forward_label), model)
 
 
+def _series_ends(marked: DataFrame) -> DataFrame:
+    """All that gating and forecasting need: the rows that can be in the holdout, and each series' newest."""
+    in_tail = may_be_held_out(F.col(LABEL).isNotNull() & ~F.isnan(LABEL))
+    ends = marked.withColumn("in_tail", in_tail).where("in_tail OR is_newest")
+    return ends.select("ds", *MODEL_FEATURES, LABEL, "is_newest")
+
+
 def quality_gate(
     spark: SparkSession,
     data_dir: str,
@@ -81,7 +88,7 @@ def model_registry_lifecycle(
     models, registry, steps = data.models(), Registry(spark, data.output("registry")), []
     registry.adopt(versions(models).withColumn("is_default", F.lit(False)))
     marks = {LABEL: placeholder_label(), "is_newest": is_newest()}
-    rows = stage(identified(data.features()).withColumns(marks), "features")
+    rows = stage(_series_ends(identified(data.features()).withColumns(marks)), "features")
     holdout, newest = split_by_date(rows.dropna(subset=LABEL)).holdout, stage(rows.where("is_newest"), "newest")
 
     def record(action: str, **outcome) -> None:

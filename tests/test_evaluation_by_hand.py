@@ -5,8 +5,10 @@ from statistics import correlation
 
 import pytest
 
+from shelfcast.queries import evaluation
 from shelfcast.queries.catalog import QUERIES
 from shelfcast.schema import MODEL_FEATURES
+from shelfcast.sources.staging import stage
 from tests.by_hand import (
     FORWARD_HOLDOUT,
     FORWARD_TRAIN,
@@ -169,3 +171,26 @@ def test_model_registry_lifecycle(query):
         (4, "unpin", None, None, None, 3, 32, 3, 3, 302 + 16 + 16),
     ]
     assert_rows(query("model_registry_lifecycle", saved_models=models), expected)
+
+
+def test_the_lifecycle_stores_only_the_end_of_each_series(query, monkeypatch):
+    staged = {}
+    monkeypatch.setattr(evaluation, "stage", lambda rows, purpose: staged.setdefault(purpose, stage(rows, purpose)))
+    query("model_registry_lifecycle")
+    assert staged["features"].count() == 3 * (len(PLACEHOLDER_HOLDOUT) + 1)
+
+
+def test_the_lifecycle_gates_on_the_last_labelled_days_of_awkward_sales(spark, tmp_path):
+    # Made-up sales whose labels end on day 48, long before their rows do, so days 34 to 48 are held out.
+    rows = [sold(t, 2 if t < 50 else None) for t in range(100)]
+    rows += [sold(t, 1 if t < 50 else math.nan, sku="K2") for t in range(100)] * 2
+    rows += [sold(t, 9, sku="ended") for t in range(-60, 0)] + [sold(t, 9, store=None) for t in range(100)]
+    models = [model_row(10, 1, base=5.0), model_row(31, None, base=7.0)]
+    steps = evaluation.model_registry_lifecycle(spark, tables(tmp_path, pos_daily=rows, saved_models=models), on(99))
+    expected = [("pin", None, 3, 15), ("register", 0.5, 3, 15), ("unpin", None, 3, 15)]
+    assert_rows(steps.select("action", "wmape", "n_series", "total_yhat"), expected)
+
+
+def test_the_lifecycle_registers_nothing_without_sales(spark, tmp_path):
+    steps = evaluation.model_registry_lifecycle(spark, tables(tmp_path, saved_models=[MODEL, model_row(31, None)]))
+    assert_rows(steps.where("action = 'register'"), [(2, "register", 31, math.nan, None, 2, 20, 2, 0, 0)])
