Let weekly_forecast_replay broadcast a small history again

Symptom: The hash join hint shuffled the whole feature table even when the forecast history was small enough to broadcast.
Evidence: On 0.01 GB the hint raised shuffle from 73 to 106 MB.
Fix: Ask for the shuffled hash join only when the history's keys exceed the session's broadcast limit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4499 -> 3889 s, shuffle 7.01 -> 7.02 GB, spill 8.10 -> 0.00 GB, read 7.77 -> 7.77 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 20801 -> 20856 s, shuffle 57.64 -> 57.71 GB, spill 39.79 -> 0.00 GB, read 46.58 -> 46.59 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 4001 -> 3713 s, shuffle 13.46 -> 13.47 GB, spill 6.53 -> 0.00 GB, read 7.74 -> 7.74 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 906 -> 570 MB.

@@ -54,6 +54,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "
     return rows.join(stage(lookup, "lookup"), key, how)
 
 
+def hash_join_side(small: DataFrame) -> DataFrame:
+    """Mark the much smaller side of a join as the one that tasks hold, so that the other side is never sorted.
+
+    A frame that Spark would broadcast is left alone, as the hint would force a shuffle of both sides.
+    """
+    size = small._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    broadcast_limit = small.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return small if size <= broadcast_limit else small.hint("shuffle_hash")
+
+
 def mark_days(frame: DataFrame, days: DataFrame, column: str) -> DataFrame:
     """Add a column that tells whether ``days`` has a row for the same series and day.
 

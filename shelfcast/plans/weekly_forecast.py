@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import wall_clock
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators.features import feature_table
+from shelfcast.operators.frames import hash_join_side
 from shelfcast.operators.panel import daily_series, identified
 from shelfcast.schema import FEATURE_TABLE, LOADED_SALES, MODEL_FEATURES, SERIES, SERIES_DAY, SERIES_DAY_KEY, Schema
 from shelfcast.sources.sinks import replace_parquet
@@ -52,7 +53,6 @@ class WeeklyForecast:
     def revisions(self) -> DataFrame:
         """The history with ``revised_yhat``: the forecast for the same day from the latest run's features, if any."""
         features = read_parquet(self.spark, f"{self.root}/features", FEATURE_TABLE)
-        # A task holds only its share of the history's keys. The far more numerous features stream past them unsorted.
-        origins = features.join(self.history().hint("shuffle_hash"), SERIES_DAY, "left_semi")
+        origins = features.join(hash_join_side(self.history().select(*SERIES_DAY)), SERIES_DAY, "left_semi")
         revised = origins.select(*SERIES_DAY, self.model.predict().alias("revised_yhat"))
         return self.history().join(revised, SERIES_DAY, "left").select(*HISTORY, "revised_yhat")
